@@ -19,7 +19,7 @@ from shelfwise.functions.ordering import fill_rate_pct
 from shelfwise.functions.stats import describe
 from shelfwise.operators import catalogs, forecast, ledger, profiling, quality, weekly
 from shelfwise.plans import stages
-from shelfwise.sources import sinks, tables
+from shelfwise.sources import sinks, tables, text, workbooks
 
 
 # ---------------------------------------------------------------- shared inputs
@@ -386,3 +386,47 @@ def catalog_key_conflicts(spark: SparkSession, base: str) -> DataFrame:
 
 def price_cost_issues(spark: SparkSession, base: str) -> DataFrame:
     return catalogs.price_cost_issues(tables.products(spark, base))
+
+
+# ---------------------------------------------------------------- raw text extracts
+
+
+def sales_text_scan(spark: SparkSession, base: str) -> DataFrame:
+    return text.scan_sales_text(tables.read_table(spark, base, schemas.SALES_TEXT))
+
+
+def sales_text_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    return text.quarantine(tables.read_table(spark, base, schemas.SALES_TEXT))
+
+
+def weekly_sales_from_text(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    """The weekly stage fed from raw extracts; rejected lines are not counted."""
+    daily = text.scan_sales_text(tables.read_table(spark, base, schemas.SALES_TEXT))
+    table = weekly.weekly_table(daily, tables.products(spark, base), tables.stores(spark, base))
+    root = sinks.work_folder(spark, "from_text", base, work_dir)
+    path = f"{root}/weekly-{table.semanticHash() & 0xFFFFFFFF:08x}"
+    sinks.write_once(table, path)
+    return spark.read.parquet(path).select(*schemas.WEEKLY_COLUMNS)
+
+
+# ---------------------------------------------------------------- catalog workbooks
+
+
+def _cells(spark: SparkSession, base: str) -> DataFrame:
+    return workbooks.workbook_cells(tables.read_table(spark, base, schemas.WORKBOOKS))
+
+
+def workbook_cells(spark: SparkSession, base: str) -> DataFrame:
+    return _cells(spark, base)
+
+
+def workbook_products(spark: SparkSession, base: str) -> DataFrame:
+    return workbooks.workbook_products(_cells(spark, base))
+
+
+def workbook_stores(spark: SparkSession, base: str) -> DataFrame:
+    return workbooks.workbook_stores(_cells(spark, base))
+
+
+def workbook_inventory(spark: SparkSession, base: str) -> DataFrame:
+    return workbooks.workbook_inventory(_cells(spark, base))
