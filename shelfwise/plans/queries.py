@@ -20,6 +20,7 @@ from shelfwise.functions.stats import describe
 from shelfwise.operators import catalogs, forecast, ledger, profiling, quality, weekly
 from shelfwise.plans import stages
 from shelfwise.sources import sinks, tables, text, workbooks
+from shelfwise.streaming import weekly as streaming
 
 
 # ---------------------------------------------------------------- shared inputs
@@ -430,3 +431,23 @@ def workbook_stores(spark: SparkSession, base: str) -> DataFrame:
 
 def workbook_inventory(spark: SparkSession, base: str) -> DataFrame:
     return workbooks.workbook_inventory(_cells(spark, base))
+
+
+# ---------------------------------------------------------------- incremental weekly units
+
+
+def weekly_sales_incremental(
+    spark: SparkSession, base: str, cutoff: str = "2019-05-01 00:00:00", work_dir: str | None = None
+) -> DataFrame:
+    """Store weekly units of rows loaded before ``cutoff``, then merge the later ones.
+
+    Rerunning is safe: rows already merged are recognized by their source
+    file and load time and are not counted again.
+    """
+    sales = tables.sales(spark, base)
+    root = sinks.work_folder(spark, "incremental", f"{base}|{cutoff}", work_dir)
+    table_dir = f"{root}/weekly_units"
+    at = F.lit(cutoff).cast("timestamp_ntz")
+    streaming.merge_weekly(spark, table_dir, sales.where(F.col("loaded_at") < at))
+    streaming.merge_weekly(spark, table_dir, sales.where(F.col("loaded_at") >= at))
+    return streaming.read_weekly(spark, table_dir)
