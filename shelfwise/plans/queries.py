@@ -17,7 +17,7 @@ from shelfwise import schemas
 from shelfwise.functions.dates import PRIOR_SUNDAY
 from shelfwise.functions.ordering import fill_rate_pct
 from shelfwise.functions.stats import describe
-from shelfwise.operators import catalogs, forecast, ledger, profiling, quality, weekly
+from shelfwise.operators import approx, catalogs, forecast, learned, ledger, planning, profiling, quality, series, weekly
 from shelfwise.plans import stages
 from shelfwise.sources import sinks, tables, text, workbooks
 from shelfwise.streaming import weekly as streaming
@@ -451,3 +451,55 @@ def weekly_sales_incremental(
     streaming.merge_weekly(spark, table_dir, sales.where(F.col("loaded_at") < at))
     streaming.merge_weekly(spark, table_dir, sales.where(F.col("loaded_at") >= at))
     return streaming.read_weekly(spark, table_dir)
+
+
+# ---------------------------------------------------------------- series across stores
+
+
+def weekly_units_by_region(spark: SparkSession, base: str) -> DataFrame:
+    regions = catalogs.store_regions(tables.stores(spark, base))
+    return series.weekly_units_by_region(tables.sales(spark, base), regions)
+
+
+def sku_weekly_units(spark: SparkSession, base: str) -> DataFrame:
+    return series.sku_weekly_units(tables.sales(spark, base))
+
+
+def pair_week_gaps(spark: SparkSession, base: str) -> DataFrame:
+    return series.pair_week_gaps(_weekly_units(spark, base))
+
+
+# ---------------------------------------------------------------- approximate answers
+
+
+def approx_sku_caps(spark: SparkSession, base: str) -> DataFrame:
+    rows = _weekly_table(spark, base).where(F.col("sku_id").isNotNull())
+    caps = approx.approx_nearest_rank(rows, ["sku_id"], "weekly_units", {"cap": quality.CAP_QUANTILE})
+    return caps.select("sku_id", F.col("n").alias("n_rows"), F.col("cap").cast("bigint").alias("cap"))
+
+
+def approx_units_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    q = approx.approx_nearest_rank(
+        tables.sales(spark, base), [], "units", {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+    )
+    return q.select("n", *[F.col(k).cast("int").alias(k) for k in ("p50", "p95", "p99")])
+
+
+def approx_distinct_counts(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_distinct_counts(tables.sales(spark, base))
+
+
+# ---------------------------------------------------------------- beyond the baseline
+
+
+def learned_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Learned and baseline forecasts for the held-out latest 12 weeks of every pair."""
+    hist = capped_history(spark, base)
+    first_held_out = F.array_min(ledger.horizon_array(hist))
+    return learned.fit_and_forecast(hist, first_held_out)
+
+
+def ideal_inventory_plan(spark: SparkSession, base: str) -> DataFrame:
+    """Ideal stock per store and product on each of the next twelve Mondays."""
+    params = ledger.product_parameters(tables.products(spark, base, file_order=True))
+    return planning.ideal_inventory_plan(capped_history(spark, base), params)
