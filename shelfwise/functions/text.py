@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 
+# Python code of this module runs on executors; ship it by value so that
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @pandas_udf(StringType())
 def _nfc_casefold(values: pd.Series) -> pd.Series:
     return values.map(
