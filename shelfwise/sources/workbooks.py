@@ -16,12 +16,11 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
-import sys
-
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
