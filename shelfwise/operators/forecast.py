@@ -22,10 +22,13 @@ def history(clean: DataFrame, value: str = "weekly_units") -> DataFrame:
     """One capped value per (store_id, sku_id, week) with non-null keys.
 
     Catalog keys listed twice repeat rows of the clean table; the copies
-    carry the same value, so they collapse to one.
+    carry the same value, so they collapse to one. Rows are hash-partitioned
+    by pair first: that one shuffle serves both this de-duplication and the
+    per-pair windows and aggregates that follow.
     """
     return (
         clean.where(F.col("store_id").isNotNull() & F.col("sku_id").isNotNull() & F.col("week").isNotNull())
+        .repartition(*PAIR)
         .groupBy("store_id", "sku_id", "week")
         .agg(F.max(value).cast("double").alias(value))
     )

@@ -151,19 +151,38 @@ def low_coverage_count(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- forecast and ledger
+#
+# Everything downstream of the clean stage reads the stored stage tables of
+# the replenishment chain. The daily log is then scanned once per chain run
+# (by the weekly stage) rather than once per report, and every report over
+# the forecast or the ledger reuses the same stored history and ledger.
 
 
-def baseline_forecast(spark: SparkSession, base: str) -> DataFrame:
-    return forecast.baseline_forecast(capped_history(spark, base))
+def _stored(spark: SparkSession, base: str, work_dir: str | None) -> dict[str, str]:
+    return stages.replenishment_chain(spark, base, _work_root(spark, base, work_dir))
 
 
-def horizon_weeks(spark: SparkSession, base: str) -> DataFrame:
-    return ledger.horizon_weeks(capped_history(spark, base))
+def clean_history(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    """One capped value per pair and week, from the stored clean table."""
+    return forecast.history(spark.read.parquet(_stored(spark, base, work_dir)["clean"]))
 
 
-def planning_grid(spark: SparkSession, base: str) -> DataFrame:
+def stored_ledger(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    """The stored ledger of the replenishment chain (computed once, then reused)."""
+    return spark.read.parquet(_stored(spark, base, work_dir)["ledger"]).select(*schemas.LEDGER_COLUMNS)
+
+
+def baseline_forecast(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    return forecast.baseline_forecast(clean_history(spark, base, work_dir))
+
+
+def horizon_weeks(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    return ledger.horizon_weeks(clean_history(spark, base, work_dir))
+
+
+def planning_grid(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     return ledger.planning_grid(
-        capped_history(spark, base),
+        clean_history(spark, base, work_dir),
         tables.products(spark, base, file_order=True),
         tables.stock(spark, base, file_order=True),
     )
@@ -185,32 +204,38 @@ def ledger_product_parameters(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def policy_kpis(spark: SparkSession, base: str) -> DataFrame:
-    return ledger.policy_kpis(ledger_table(spark, base))
+def policy_kpis(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    return ledger.policy_kpis(stored_ledger(spark, base, work_dir))
 
 
-def ledger_kpis_by_sku(spark: SparkSession, base: str) -> DataFrame:
-    rows = ledger_table(spark, base)
-    sums = ledger.totals(rows, ["sku_id"])
-    stores = rows.groupBy("sku_id").agg(F.count_distinct("store_id").alias("n_pairs"))
-    return sums.join(stores, "sku_id").select(
-        "sku_id", "n_pairs", "demand", "sold", "waste", "profit", "fill_rate_pct"
+def ledger_kpis_by_sku(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    rows = stored_ledger(spark, base, work_dir)
+    sums = rows.groupBy("sku_id").agg(
+        F.count_distinct("store_id").alias("n_pairs"),
+        F.sum("demand").alias("demand"),
+        F.sum("sold").alias("sold"),
+        F.sum("waste").alias("waste"),
+        F.sum("profit").alias("profit"),
     )
+    return sums.withColumn("fill_rate_pct", fill_rate_pct(F.col("sold"), F.col("demand")))
 
 
-def ledger_kpis_by_region(spark: SparkSession, base: str) -> DataFrame:
-    rows = ledger_table(spark, base)
+def ledger_kpis_by_region(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    rows = stored_ledger(spark, base, work_dir)
     regions = catalogs.store_regions(tables.stores(spark, base))
     tagged = rows.join(regions, "store_id", "left")
-    sums = ledger.totals(tagged, ["region"])
-    n_stores = tagged.groupBy("region").agg(F.count_distinct("store_id").alias("n_stores"))
-    return sums.join(n_stores, sums["region"].eqNullSafe(n_stores["region"])).select(
-        sums["region"], "n_stores", "demand", "sold", "waste", "profit", "fill_rate_pct"
+    sums = tagged.groupBy("region").agg(
+        F.count_distinct("store_id").alias("n_stores"),
+        F.sum("demand").alias("demand"),
+        F.sum("sold").alias("sold"),
+        F.sum("waste").alias("waste"),
+        F.sum("profit").alias("profit"),
     )
+    return sums.withColumn("fill_rate_pct", fill_rate_pct(F.col("sold"), F.col("demand")))
 
 
-def ledger_weekly_totals(spark: SparkSession, base: str) -> DataFrame:
-    rows = ledger_table(spark, base)
+def ledger_weekly_totals(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    rows = stored_ledger(spark, base, work_dir)
     sums = rows.groupBy("week").agg(
         F.sum("order_qty").cast("bigint").alias("orders"),
         F.sum("closing_stock").alias("closing_stock"),
@@ -222,8 +247,8 @@ def ledger_weekly_totals(spark: SparkSession, base: str) -> DataFrame:
     return sums.withColumn("fill_rate_pct", fill_rate_pct(F.col("sold"), F.col("demand")))
 
 
-def ledger_pair_totals(spark: SparkSession, base: str) -> DataFrame:
-    rows = ledger_table(spark, base)
+def ledger_pair_totals(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    rows = stored_ledger(spark, base, work_dir)
     sums = rows.groupBy("store_id", "sku_id").agg(
         F.sum("order_qty").cast("bigint").alias("orders"),
         F.max_by("closing_stock", "week").alias("final_stock"),
@@ -235,9 +260,9 @@ def ledger_pair_totals(spark: SparkSession, base: str) -> DataFrame:
     return sums.withColumn("fill_rate_pct", fill_rate_pct(F.col("sold"), F.col("demand")))
 
 
-def forecast_accuracy(spark: SparkSession, base: str) -> DataFrame:
+def forecast_accuracy(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """Baseline error per product over rows with a full four-row window."""
-    hist = capped_history(spark, base)
+    hist = clean_history(spark, base, work_dir)
     scored = hist.select(
         "sku_id", "weekly_units",
         forecast.rolling_forecast(F.col("weekly_units")).alias("forecast"),
@@ -253,14 +278,16 @@ def forecast_accuracy(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def forecast_window_sweep(spark: SparkSession, base: str, windows: tuple[int, ...] = (2, 4, 8, 12)) -> DataFrame:
+def forecast_window_sweep(
+    spark: SparkSession, base: str, windows: tuple[int, ...] = (2, 4, 8, 12), work_dir: str | None = None
+) -> DataFrame:
     """Business totals of the ordering rule for each forecast window length.
 
     All windows share one pass: the forecasts of every window are computed in
     the same window operator, gathered per pair once, and the fold runs once
     per window on the same per-pair row.
     """
-    hist = capped_history(spark, base)
+    hist = clean_history(spark, base, work_dir)
     series = ledger.pair_series(hist, ledger.horizon_array(hist), windows)
     pairs = ledger.attach_parameters(
         series,
@@ -285,18 +312,15 @@ def forecast_window_sweep(spark: SparkSession, base: str, windows: tuple[int, ..
     )
 
 
-def dormant_pairs(spark: SparkSession, base: str) -> DataFrame:
+def dormant_pairs(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """History pairs without any row in the horizon, with what the rule still ordered."""
-    hist = capped_history(spark, base)
+    hist = clean_history(spark, base, work_dir)
     horizon = ledger.horizon_array(hist)
     per_pair = hist.groupBy("store_id", "sku_id").agg(
         F.max("week").alias("last_week"),
         F.count_if(F.array_contains(horizon, F.col("week"))).alias("_in_horizon"),
     ).where(F.col("_in_horizon") == 0).drop("_in_horizon")
-    rows = ledger.fifo_ledger(
-        hist, tables.products(spark, base, file_order=True), tables.stock(spark, base, file_order=True)
-    )
-    sums = rows.groupBy("store_id", "sku_id").agg(
+    sums = stored_ledger(spark, base, work_dir).groupBy("store_id", "sku_id").agg(
         F.sum("order_qty").cast("bigint").alias("orders"),
         F.sum("waste").alias("waste"),
         F.sum("profit").alias("profit"),
@@ -492,14 +516,14 @@ def approx_distinct_counts(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- beyond the baseline
 
 
-def learned_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
+def learned_demand_forecast(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """Learned and baseline forecasts for the held-out latest 12 weeks of every pair."""
-    hist = capped_history(spark, base)
+    hist = clean_history(spark, base, work_dir)
     first_held_out = F.array_min(ledger.horizon_array(hist))
     return learned.fit_and_forecast(hist, first_held_out)
 
 
-def ideal_inventory_plan(spark: SparkSession, base: str) -> DataFrame:
+def ideal_inventory_plan(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """Ideal stock per store and product on each of the next twelve Mondays."""
     params = ledger.product_parameters(tables.products(spark, base, file_order=True))
-    return planning.ideal_inventory_plan(capped_history(spark, base), params)
+    return planning.ideal_inventory_plan(clean_history(spark, base, work_dir), params)

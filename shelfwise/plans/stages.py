@@ -30,7 +30,7 @@ def _stage_path(root: str, name: str, df: DataFrame) -> str:
     return f"{root.rstrip('/')}/{name}-{df.semanticHash() & 0xFFFFFFFF:08x}"
 
 
-def _run(name: str, root: str, df: DataFrame, overwrite: bool) -> str:
+def _run(name: str, root: str, df: DataFrame, overwrite: bool) -> tuple[str, bool]:
     path = _stage_path(root, name, df)
     started = time.time()
     log.info("stage %s start %s -> %s", name, time.strftime("%Y-%m-%d %H:%M:%S"), path)
@@ -39,7 +39,7 @@ def _run(name: str, root: str, df: DataFrame, overwrite: bool) -> str:
         "stage %s end %s (%s, %.1fs)", name, time.strftime("%Y-%m-%d %H:%M:%S"),
         "written" if written else "skipped", time.time() - started,
     )
-    return path
+    return path, written
 
 
 def weekly_stage(
@@ -47,8 +47,8 @@ def weekly_stage(
 ) -> str:
     """Roll the daily log up to weeks, add catalog attributes, store it."""
     table = weekly.weekly_table(tables.sales(spark, base), tables.products(spark, base), tables.stores(spark, base))
-    path = _run("weekly", root, table, overwrite)
-    if report:
+    path, written = _run("weekly", root, table, overwrite)
+    if report and written:
         stored = spark.read.parquet(path)
         row = stored.agg(F.count("*").alias("n"), F.min("week").alias("first"), F.max("week").alias("last")).first()
         log.info("weekly: %s rows, columns %s, weeks %s to %s", row["n"], stored.columns, row["first"], row["last"])
@@ -63,8 +63,8 @@ def clean_stage(
     stored = spark.read.parquet(weekly_path)
     caps = quality.sku_caps(stored)
     clean = quality.winsorize(stored, caps)
-    path = _run("clean", root, clean, overwrite)
-    if report:
+    path, written = _run("clean", root, clean, overwrite)
+    if report and written:
         from shelfwise.functions.stats import describe
         from shelfwise.operators.profiling import weekly_overview
 
@@ -86,8 +86,8 @@ def ledger_stage(
     rows = ledger.fifo_ledger(
         hist, tables.products(spark, base, file_order=True), tables.stock(spark, base, file_order=True)
     )
-    path = _run("ledger", root, rows, overwrite)
-    if report:
+    path, written = _run("ledger", root, rows, overwrite)
+    if report and written:
         log.info("policy totals: %s", ledger.policy_kpis(spark.read.parquet(path)).first().asDict())
     return path
 

@@ -57,8 +57,8 @@ def test_forecast_counts_rows_not_weeks(spark):
     assert got == [1.0, 1.0, 1.0, 1.0, 6.0, 7.5]
 
 
-def test_ledger_matches_lot_queue_replay(spark, sf001):
-    grid = Q.planning_grid(spark, sf001).collect()
+def test_ledger_matches_lot_queue_replay(spark, sf001, scratch_dir):
+    grid = Q.planning_grid(spark, sf001, work_dir=scratch_dir).collect()
     series = defaultdict(list)
     params = {}
     for r in grid:
@@ -74,7 +74,7 @@ def test_ledger_matches_lot_queue_replay(spark, sf001):
             expected[key + (week,)] = values
     got = {
         (r.store_id, r.sku_id, r.week): (r.order_qty, r.sold, r.waste, r.closing_stock, r.profit)
-        for r in Q.ledger_table(spark, sf001).collect()
+        for r in Q.stored_ledger(spark, sf001, work_dir=scratch_dir).collect()
     }
     assert len(got) == len(grid) == len(expected)
     mismatched = [k for k in expected if any(abs(a - b) > 1e-6 for a, b in zip(expected[k], got[k]))]
@@ -91,3 +91,10 @@ def test_ledger_properties(spark, sf001):
         | (F.col("waste") < 0) | (F.col("closing_stock") < -1e-9) | (F.col("order_qty") < 0)
     )
     assert bad.count() == 0
+
+
+def test_stored_chain_equals_direct_ledger(spark, sf001, scratch_dir):
+    stored = Q.replenishment_chain(spark, sf001, work_dir=scratch_dir)
+    direct = Q.ledger_table(spark, sf001)
+    assert stored.count() == direct.count()
+    assert stored.exceptAll(direct).count() == 0
