@@ -100,7 +100,7 @@ def read_text_files(spark, path: str) -> DataFrame:
     are exact; a file cannot be split without losing them. The split into
     lines runs as column expressions. A final newline adds no empty line.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.split(F.col("value"), "\n", -1).alias("_lines"),
     )

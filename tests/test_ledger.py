@@ -98,3 +98,57 @@ def test_stored_chain_equals_direct_ledger(spark, sf001, scratch_dir):
     direct = Q.ledger_table(spark, sf001)
     assert stored.count() == direct.count()
     assert stored.exceptAll(direct).count() == 0
+
+
+def test_reports_agree_with_ledger_rows(spark, sf001, scratch_dir):
+    rows = Q.stored_ledger(spark, sf001, work_dir=scratch_dir).collect()
+    demand = sum(r.demand for r in rows)
+    sold = sum(r.sold for r in rows)
+    kpi = Q.policy_kpis(spark, sf001, work_dir=scratch_dir).first()
+    assert kpi.demand == pytest.approx(demand) and kpi.sold == pytest.approx(sold)
+    assert kpi.profit == pytest.approx(sum(r.profit for r in rows))
+    assert kpi.fill_rate_pct == pytest.approx(100 * sold / max(1.0, demand))
+    sweep = {r.window: r for r in Q.forecast_window_sweep(spark, sf001, work_dir=scratch_dir).collect()}
+    assert set(sweep) == {2, 4, 8, 12}
+    assert sweep[4].profit == pytest.approx(kpi.profit) and sweep[4].waste == pytest.approx(kpi.waste)
+    assert sweep[4].orders == sum(r.order_qty for r in rows)
+    by_week = Q.ledger_weekly_totals(spark, sf001, work_dir=scratch_dir).collect()
+    assert sum(r.orders for r in by_week) == sweep[4].orders
+    by_sku = Q.ledger_kpis_by_sku(spark, sf001, work_dir=scratch_dir).collect()
+    assert sum(r.profit for r in by_sku) == pytest.approx(kpi.profit)
+    by_region = Q.ledger_kpis_by_region(spark, sf001, work_dir=scratch_dir).collect()
+    assert sum(r.demand for r in by_region) == pytest.approx(demand)
+    pairs = Q.ledger_pair_totals(spark, sf001, work_dir=scratch_dir).collect()
+    last = {}
+    for r in rows:
+        key = (r.store_id, r.sku_id)
+        if key not in last or r.week > last[key].week:
+            last[key] = r
+    assert {(p.store_id, p.sku_id): p.final_stock for p in pairs} == {k: v.closing_stock for k, v in last.items()}
+
+
+def test_dormant_pairs_have_no_demand_in_horizon(spark, sf001, scratch_dir):
+    dormant = {(r.store_id, r.sku_id) for r in Q.dormant_pairs(spark, sf001, work_dir=scratch_dir).collect()}
+    assert dormant
+    rows = Q.stored_ledger(spark, sf001, work_dir=scratch_dir).collect()
+    for r in rows:
+        if (r.store_id, r.sku_id) in dormant:
+            assert r.demand == 0 and r.forecast == 1.0
+
+
+def test_product_parameters_defaults(spark):
+    from shelfwise.operators.ledger import with_parameter_defaults
+
+    df = spark.createDataFrame(
+        [(1, None, None, 0, None), (2, 5.0, 3.0, 8, 6), (3, 4.0, None, 15, 0), (4, 4.0, 1.0, 14, 1), (5, 1.0, 1.0, 1, 2)],
+        "sku_id bigint, price double, unit_cost double, shelf_life_days int, pack_size int",
+    )
+    got = {r.sku_id: (r.pack_size, r.shelf_life_days, r.life_weeks, r.price, r.unit_cost)
+           for r in with_parameter_defaults(df).collect()}
+    assert got == {
+        1: (1, 7, 1, 0.0, 0.0),
+        2: (6, 8, 2, 5.0, 3.0),
+        3: (1, 15, 3, 4.0, 0.0),
+        4: (1, 14, 2, 4.0, 1.0),
+        5: (2, 1, 1, 1.0, 1.0),
+    }
