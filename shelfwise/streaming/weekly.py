@@ -30,6 +30,7 @@ from shelfwise.sources import sinks
 
 UNITS = "units"
 MARK = "mark"
+WRITERS_PER_WEEK = 4
 
 SALES_STREAM_SCHEMA = (
     "store_id bigint, sku_id bigint, sale_date date, units int, "
@@ -104,8 +105,11 @@ def merge_weekly(spark: SparkSession, table_dir: str, rows: DataFrame) -> int:
             F.sum("weekly_units").cast("bigint").alias("weekly_units"),
             F.max("loaded_hwm").alias("loaded_hwm"),
         ).select(*_STORED)
+        # A few tasks per week folder: files stay few, and a week holding a
+        # large share of all rows is still written by several tasks.
+        salt = F.pmod(F.xxhash64("store_id", "sku_id", "source_file"), F.lit(WRITERS_PER_WEEK))
         (
-            merged.repartition("week")
+            merged.repartition("week", salt)
             .write.mode("overwrite" if exists else "errorifexists")
             .option("partitionOverwriteMode", "dynamic")
             .option("compression", "zstd")
