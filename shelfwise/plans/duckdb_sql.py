@@ -407,3 +407,10 @@ FROM wu w
 LEFT JOIN sku_catalog p ON w.sku_id = p.sku_id
 LEFT JOIN store_catalog s ON w.store_id = s.store_id
 """
+
+FORECAST_ERROR_BY_HORIZON_WEEK = "WITH" + _CLEAN + """,
+horizon AS (SELECT DISTINCT week FROM history ORDER BY week DESC LIMIT 12)
+SELECT week, CAST(count(*) AS BIGINT) AS n_rows, avg(abs(forecast - weekly_units)) AS mae,
+       avg(forecast - weekly_units) AS bias, sum(weekly_units) AS actual_total, sum(forecast) AS forecast_total
+FROM forecast WHERE n_prev = 4 AND week IN (SELECT week FROM horizon) GROUP BY week
+"""

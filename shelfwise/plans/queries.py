@@ -527,3 +527,55 @@ def ideal_inventory_plan(spark: SparkSession, base: str, work_dir: str | None =
     """Ideal stock per store and product on each of the next twelve Mondays."""
     params = ledger.product_parameters(tables.products(spark, base, file_order=True))
     return planning.ideal_inventory_plan(clean_history(spark, base, work_dir), params)
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def waste_by_shelf_life(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    """Ledger totals per product shelf life in weeks: where weekly ordering wastes most.
+
+    Short-lived products lose whatever the weekly order overshoots, so waste
+    and profit per shelf life show which products the rule serves badly.
+    """
+    rows = stored_ledger(spark, base, work_dir)
+    params = ledger.product_parameters(tables.products(spark, base, file_order=True))
+    tagged = rows.join(params.select("sku_id", "life_weeks"), "sku_id", "left").withColumn(
+        "life_weeks", F.coalesce("life_weeks", F.lit(1))
+    )
+    sums = tagged.groupBy("life_weeks").agg(
+        F.count_distinct("sku_id").alias("n_skus"),
+        F.sum("order_qty").cast("bigint").alias("orders"),
+        F.sum("demand").alias("demand"),
+        F.sum("sold").alias("sold"),
+        F.sum("waste").alias("waste"),
+        F.sum("profit").alias("profit"),
+    )
+    return sums.select(
+        F.col("life_weeks").cast("int").alias("life_weeks"), "n_skus", "orders", "demand", "sold", "waste", "profit",
+        F.when(F.col("orders") > 0, F.lit(100.0) * F.col("waste") / F.col("orders")).alias("waste_pct_of_orders"),
+        fill_rate_pct(F.col("sold"), F.col("demand")).alias("fill_rate_pct"),
+    )
+
+
+def forecast_error_by_week(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    """Baseline forecast error per horizon week, over rows with a full four-row window.
+
+    Shows whether the four-week mean tracks demand evenly across the replay
+    or drifts in particular weeks (holidays, promotions).
+    """
+    hist = clean_history(spark, base, work_dir)
+    horizon = ledger.horizon_array(hist)
+    scored = hist.select(
+        "week", "weekly_units",
+        forecast.rolling_forecast(F.col("weekly_units")).alias("forecast"),
+        forecast.has_full_window(F.col("weekly_units")).alias("_full"),
+    ).where(F.col("_full") & F.array_contains(horizon, F.col("week")))
+    err = F.col("forecast") - F.col("weekly_units")
+    return scored.groupBy("week").agg(
+        F.count("*").alias("n_rows"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.avg(err).alias("bias"),
+        F.sum("weekly_units").alias("actual_total"),
+        F.sum("forecast").alias("forecast_total"),
+    )

@@ -152,3 +152,11 @@ def test_product_parameters_defaults(spark):
         4: (1, 14, 2, 4.0, 1.0),
         5: (2, 1, 1, 1.0, 1.0),
     }
+
+
+def test_waste_by_shelf_life_adds_up(spark, sf001, scratch_dir):
+    kpi = Q.policy_kpis(spark, sf001, work_dir=scratch_dir).first()
+    parts = Q.waste_by_shelf_life(spark, sf001, work_dir=scratch_dir).collect()
+    assert sum(r.waste for r in parts) == pytest.approx(kpi.waste)
+    assert sum(r.profit for r in parts) == pytest.approx(kpi.profit)
+    assert all(r.life_weeks >= 1 for r in parts)
