@@ -23,6 +23,41 @@ def nearest_rank_position(n: Column, q: float) -> Column:
     return F.floor((n - F.lit(1)).cast("double") * F.lit(q) + F.lit(0.5))
 
 
+def histogram(df: DataFrame, keys: list[str], value: str, weight: str | None = None) -> DataFrame:
+    """Count per group and distinct value (nulls included as a value).
+
+    Returns ``keys``, ``value`` and ``_c``. A partial aggregate: each task
+    combines its rows before the shuffle, so the output has one row per
+    distinct value per group however the input is skewed.
+    """
+    w = F.col(weight) if weight else F.lit(1)
+    return df.groupBy(*keys, value).agg(F.sum(w).cast("bigint").alias("_c"))
+
+
+def _ranked(hist: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Histogram rows with running counts of non-null values.
+
+    Adds ``_cn`` (the row's count when its value is not null, else 0),
+    ``_cum`` (running ``_cn`` in value order), ``_n`` (non-null values in the
+    group) and ``_sv`` (their sum). Windows run over distinct values only.
+    """
+    by_group = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    running = by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cn = F.when(F.col(value).isNotNull(), F.col("_c")).otherwise(F.lit(0))
+    return hist.withColumn("_cn", cn).select(
+        *keys, value, "_c", "_cn",
+        F.sum("_cn").over(running).alias("_cum"),
+        F.sum("_cn").over(by_group).alias("_n"),
+        F.sum(F.col(value) * F.col("_cn")).over(by_group).alias("_sv"),
+    )
+
+
+def _at(position: Column, value: str) -> Column:
+    """Aggregate picking the histogram value whose count range covers ``position``."""
+    covers = (F.col("_cum") - F.col("_cn") <= position) & (position < F.col("_cum"))
+    return F.max(F.when(covers, F.col(value)))
+
+
 def grouped_positions(
     df: DataFrame,
     keys: list[str],
@@ -35,40 +70,19 @@ def grouped_positions(
     ``positions`` maps an output name to a function of the group's non-null
     count ``n`` giving a position. Returns ``keys``, ``n`` (weighted when
     ``weight`` names a column of row multiplicities) and one column per
-    position. Nulls are ignored; a group with only nulls gets ``n = 0`` and
-    null values. With no keys the result is one row over the whole input.
+    position. Nulls are ignored. With no keys the result is one row over the
+    whole input (``n = 0`` and null values when there are no values).
     """
-    w = F.col(weight) if weight else F.lit(1)
-    hist = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.sum(w).cast("bigint").alias("_c"))
-    )
-    by_group = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    running = by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.select(
-        *keys,
-        value,
-        "_c",
-        F.sum("_c").over(running).alias("_cum"),
-        F.sum("_c").over(by_group).alias("_n"),
-    )
-    picks = []
-    for name, position in positions.items():
-        pos = position(F.col("_n"))
-        covers = (F.col("_cum") - F.col("_c") <= pos) & (pos < F.col("_cum"))
-        picks.append(F.max(F.when(covers, F.col(value))).alias(name))
-    result = hist.groupBy(*keys).agg(F.max("_n").alias("n"), *picks)
-    if keys:
-        return result
-    # An input without non-null values still yields its one summary row.
-    empty = df.sparkSession.range(1).select(
-        F.lit(0).cast("bigint").alias("n"),
-        *[F.lit(None).cast(df.schema[value].dataType).alias(k) for k in positions],
-    )
-    return result.unionByName(empty).agg(
-        F.max("n").alias("n"), *[F.max(k).alias(k) for k in positions]
-    )
+    return positions_from_histogram(histogram(df, keys, value, weight), keys, value, positions)
+
+
+def positions_from_histogram(
+    hist: DataFrame, keys: list[str], value: str, positions: dict[str, Callable[[Column], Column]]
+) -> DataFrame:
+    """As ``grouped_positions``, from a histogram made by ``histogram``."""
+    ranked = _ranked(hist, keys, value)
+    picks = [_at(position(F.col("_n")), value).alias(name) for name, position in positions.items()]
+    return ranked.groupBy(*keys).agg(F.coalesce(F.max("_n"), F.lit(0)).cast("bigint").alias("n"), *picks)
 
 
 def grouped_quantiles(
@@ -79,42 +93,55 @@ def grouped_quantiles(
     weight: str | None = None,
 ) -> DataFrame:
     """Exact nearest-rank quantiles of ``value`` per group of ``keys``."""
-    positions = {name: (lambda n, q=q: nearest_rank_position(n, q)) for name, q in quantiles.items()}
-    return grouped_positions(df, keys, value, positions, weight)
-
-
-def exact_median(df: DataFrame, value: str) -> Column:
-    """Scalar median of ``value``: the middle value, or the mean of the two middle ones."""
-    mid = grouped_positions(
-        df, [], value,
-        {
-            "lo": lambda n: F.floor((n - F.lit(1)) / F.lit(2)),
-            "hi": lambda n: F.ceil((n - F.lit(1)) / F.lit(2)),
-        },
-    )
-    return mid.select(((F.col("lo") + F.col("hi")) / F.lit(2.0)).alias("median")).scalar()
+    return positions_from_histogram(histogram(df, keys, value, weight), keys, value, quantile_positions(quantiles))
+
+
+def quantile_positions(quantiles: dict[str, float]) -> dict[str, Callable[[Column], Column]]:
+    return {name: (lambda n, q=q: nearest_rank_position(n, q)) for name, q in quantiles.items()}
 
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 
-def describe(df: DataFrame, value: str) -> DataFrame:
-    """One row: count, null_count, mean, std, min, nearest-rank quartiles, max."""
-    moments = df.agg(
-        F.count(value).alias("count"),
-        F.count_if(F.col(value).isNull()).alias("null_count"),
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("std"),
+def histogram_summary(
+    hist: DataFrame, value: str, quantiles: dict[str, float], median: bool = False
+) -> DataFrame:
+    """One row of statistics from a histogram with no group keys.
+
+    count, null_count, mean, std (sample), min, max, the nearest-rank
+    ``quantiles`` and, with ``median``, the interpolated median. The
+    histogram has one row per distinct value, so the whole summary costs one
+    pass over the input plus work on distinct values. The deviation is
+    summed around the mean rather than taken from a difference of large sums.
+    """
+    ranked = _ranked(hist, [], value)
+    n = F.col("_n")
+    mean = F.col("_sv") / n
+    picks = [_at(nearest_rank_position(n, q), value).alias(k) for k, q in quantiles.items()]
+    if median:
+        picks += [
+            _at(F.floor((n - F.lit(1)) / F.lit(2)), value).alias("_lo"),
+            _at(F.ceil((n - F.lit(1)) / F.lit(2)), value).alias("_hi"),
+        ]
+    row = ranked.agg(
+        F.coalesce(F.max("_n"), F.lit(0)).cast("bigint").alias("count"),
+        F.coalesce(F.sum(F.when(F.col(value).isNull(), F.col("_c"))), F.lit(0)).cast("bigint").alias("null_count"),
+        F.max(mean).alias("mean"),
+        F.sum(F.col("_cn") * F.pow(F.col(value) - mean, 2)).alias("_ss"),
         F.min(value).alias("min"),
         F.max(value).alias("max"),
+        *picks,
     )
-    quart = grouped_quantiles(df, [], value, QUARTILES)
-    return moments.select(
-        "count", "null_count", "mean", "std", "min",
-        quart.select(F.struct(*QUARTILES).alias("s")).scalar().alias("_q"),
-        "max",
-    ).select(
-        "count", "null_count", "mean", "std", "min",
-        *[F.col(f"_q.{k}").alias(k) for k in QUARTILES],
-        "max",
-    )
+    cols = [
+        "count", "null_count", "mean",
+        F.when(F.col("count") > 1, F.sqrt(F.col("_ss") / (F.col("count") - 1))).alias("std"),
+        "min", *quantiles, "max",
+    ]
+    if median:
+        cols.append(((F.col("_lo") + F.col("_hi")) / F.lit(2.0)).alias("median"))
+    return row.select(*cols)
+
+
+def describe(df: DataFrame, value: str, weight: str | None = None) -> DataFrame:
+    """One row: count, null_count, mean, std, min, nearest-rank quartiles, max."""
+    return histogram_summary(histogram(df, [], value, weight), value, QUARTILES)

@@ -56,7 +56,9 @@ def approx_nearest_rank(
     else:
         # One group: the sketch is a single row, attached as a scalar.
         row = sketch.select(F.struct(*sketch.columns).alias("s")).scalar()
-        joined = values.select(value, *[row[c].alias(c) for c in sketch.columns])
+        joined = values.select(value, row.alias("_sketch")).select(
+            value, *[F.col(f"_sketch.{c}").alias(c) for c in sketch.columns]
+        )
     probed = joined.groupBy(*keys, "n", *[f"_a_{k}" for k in names]).agg(*probes)
     picks = []
     for k, q in quantiles.items():

@@ -67,11 +67,12 @@ def product_parameters(products: DataFrame) -> DataFrame:
     return with_parameter_defaults(last)
 
 
-def with_parameter_defaults(df: DataFrame) -> DataFrame:
+def with_parameter_defaults(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Apply the defaults for unlisted products and null or zero values."""
     days = ordering.effective_shelf_life_days(F.col("shelf_life_days"))
     return df.select(
         "sku_id",
+        *(keep or []),
         ordering.effective_pack(F.col("pack_size")).alias("pack_size"),
         days.alias("shelf_life_days"),
         ordering.shelf_life_weeks(days).alias("life_weeks"),

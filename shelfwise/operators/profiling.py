@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.stats import exact_median, grouped_quantiles
+from shelfwise.functions.stats import histogram, histogram_summary
 
 
 def distinct_with_null(*cols: str) -> Column:
@@ -40,24 +40,12 @@ def null_counts(df: DataFrame) -> DataFrame:
 
 
 def units_distribution(sales: DataFrame, value: str = "units") -> DataFrame:
-    """mean, median, sample std, min, max and nearest-rank p95 and p99 of units."""
-    moments = sales.agg(
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("std"),
-        F.min(value).alias("min"),
-        F.max(value).alias("max"),
-    )
-    tails = grouped_quantiles(sales, [], value, {"p95": 0.95, "p99": 0.99})
-    tail_row = tails.select(F.struct("p95", "p99")).scalar()
-    return moments.select(
-        "mean",
-        exact_median(sales, value).alias("median"),
-        "std",
-        "min",
-        "max",
-        tail_row["p95"].alias("p95"),
-        tail_row["p99"].alias("p99"),
-    )
+    """mean, median, sample std, min, max and nearest-rank p95 and p99 of units.
+
+    All from one histogram of units: a single pass over the log.
+    """
+    summary = histogram_summary(histogram(sales, [], value), value, {"p95": 0.95, "p99": 0.99}, median=True)
+    return summary.select("mean", "median", "std", "min", "max", "p95", "p99")
 
 
 def weekly_overview(weekly: DataFrame) -> DataFrame:
@@ -87,28 +75,24 @@ def table_sizes(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def pair_census(sales: DataFrame, stock: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    """Distinct pairs in sales and in stock against the catalogs' possible pairs."""
-    sales_pairs = sales.agg(distinct_with_null("store_id", "sku_id")).scalar()
-    stock_pairs = stock.agg(distinct_with_null("store_id", "sku_id")).scalar()
-    n_skus = products.agg(F.count_distinct("sku_id")).scalar()
-    n_stores = stores.agg(F.count_distinct("store_id")).scalar()
-    possible = n_skus * n_stores
-
-    def pct(x: Column) -> Column:
-        return F.when(possible > 0, F.lit(100.0) * x / possible)
-
-    return (
-        sales.sparkSession.range(1)
-        .select(
-            sales_pairs.alias("sales_pairs"),
-            stock_pairs.alias("stock_pairs"),
-            possible.cast("bigint").alias("possible_pairs"),
-        )
-        .select(
-            "sales_pairs", "stock_pairs", "possible_pairs",
-            pct(F.col("sales_pairs")).alias("sales_pct"),
-            pct(F.col("stock_pairs")).alias("stock_pct"),
-        )
+    """Distinct pairs in sales and in stock against the catalogs' possible pairs.
+
+    Four independent one-row aggregates combined as scalars, each computed
+    once.
+    """
+    counts = sales.sparkSession.range(1).select(
+        sales.agg(distinct_with_null("store_id", "sku_id")).scalar().alias("sales_pairs"),
+        stock.agg(distinct_with_null("store_id", "sku_id")).scalar().alias("stock_pairs"),
+        products.agg(F.count_distinct("sku_id")).scalar().alias("_skus"),
+        stores.agg(F.count_distinct("store_id")).scalar().alias("_stores"),
+    ).select("sales_pairs", "stock_pairs", (F.col("_skus") * F.col("_stores")).cast("bigint").alias("possible_pairs"))
+
+    def pct(x: str) -> Column:
+        return F.when(F.col("possible_pairs") > 0, F.lit(100.0) * F.col(x) / F.col("possible_pairs"))
+
+    return counts.select(
+        "sales_pairs", "stock_pairs", "possible_pairs",
+        pct("sales_pairs").alias("sales_pct"), pct("stock_pairs").alias("stock_pct"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.stats import describe, grouped_quantiles
+from shelfwise.functions.stats import describe, histogram, positions_from_histogram, quantile_positions
 
 CAP_QUANTILE = 0.995
 LOW_COVERAGE_PCT = 10.0
@@ -34,7 +34,16 @@ def sku_caps(weekly: DataFrame, q: float = CAP_QUANTILE, weight: str | None = No
     A null sku_id is a group of its own. The cap is always an observed value;
     groups of 101 rows or fewer are never clipped at ``q = 0.995``.
     """
-    caps = grouped_quantiles(weekly, ["sku_id"], "weekly_units", {"cap": q}, weight=weight)
+    return caps_from_histogram(units_histogram(weekly, weight), q)
+
+
+def units_histogram(weekly: DataFrame, weight: str | None = None) -> DataFrame:
+    """Weekly rows counted per product and weekly units value (``_c``)."""
+    return histogram(weekly, ["sku_id"], "weekly_units", weight)
+
+
+def caps_from_histogram(hist: DataFrame, q: float = CAP_QUANTILE) -> DataFrame:
+    caps = positions_from_histogram(hist, ["sku_id"], "weekly_units", quantile_positions({"cap": q}))
     return caps.select(
         "sku_id", F.col("n").cast("bigint").alias("n_rows"), F.col("cap").cast("bigint").alias("cap")
     )
@@ -53,14 +62,17 @@ def winsorize(weekly: DataFrame, caps: DataFrame, value: str = "weekly_units") -
     )
 
 
-def outlier_summary(weekly: DataFrame, caps: DataFrame) -> DataFrame:
-    """Rows strictly above their cap: ``n_rows``, ``n_above_cap``, ``pct_above_cap``."""
-    joined = weekly.join(caps.select("sku_id", F.col("cap").alias("_cap")), "sku_id", "left")
+def outlier_summary(hist: DataFrame, caps: DataFrame) -> DataFrame:
+    """Rows strictly above their cap: ``n_rows``, ``n_above_cap``, ``pct_above_cap``.
+
+    Works on the per-product histogram of weekly units, so the weekly rows are
+    read once for both the caps and the counts.
+    """
+    joined = hist.join(caps.select("sku_id", F.col("cap").alias("_cap")), "sku_id", "left")
+    above = F.col("sku_id").isNotNull() & (F.col("weekly_units") > F.col("_cap"))
     totals = joined.agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("sku_id").isNotNull() & (F.col("weekly_units") > F.col("_cap"))).alias(
-            "n_above_cap"
-        ),
+        F.coalesce(F.sum("_c"), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum(F.when(above, F.col("_c"))), F.lit(0)).cast("bigint").alias("n_above_cap"),
     )
     return totals.select(
         "n_rows",

@@ -125,17 +125,8 @@ def sku_caps(spark: SparkSession, base: str) -> DataFrame:
 def outlier_summary(spark: SparkSession, base: str) -> DataFrame:
     wu = _weekly_units(spark, base)
     weighted = quality.catalog_multiplicity(wu, tables.products(spark, base), tables.stores(spark, base))
-    caps = quality.sku_caps(weighted, weight="_mult")
-    joined = weighted.join(caps.select("sku_id", F.col("cap").alias("_cap")), "sku_id", "left")
-    above = F.col("sku_id").isNotNull() & (F.col("weekly_units") > F.col("_cap"))
-    totals = joined.agg(
-        F.coalesce(F.sum("_mult"), F.lit(0)).cast("bigint").alias("n_rows"),
-        F.coalesce(F.sum(F.when(above, F.col("_mult"))), F.lit(0)).cast("bigint").alias("n_above_cap"),
-    )
-    return totals.select(
-        "n_rows", "n_above_cap",
-        F.when(F.col("n_rows") > 0, F.lit(100.0) * F.col("n_above_cap") / F.col("n_rows")).alias("pct_above_cap"),
-    )
+    hist = quality.units_histogram(weighted, weight="_mult")
+    return quality.outlier_summary(hist, quality.caps_from_histogram(hist))
 
 
 def pair_coverage(spark: SparkSession, base: str) -> DataFrame:
@@ -196,10 +187,8 @@ def ledger_product_parameters(spark: SparkSession, base: str) -> DataFrame:
         ["price", "unit_cost", "shelf_life_days", "pack_size"],
     ).withColumn("listed", F.lit(True))
     sold = tables.sales(spark, base).select("sku_id").where(F.col("sku_id").isNotNull()).distinct()
-    everyone = sold.join(listed, "sku_id", "full")
-    params = ledger.with_parameter_defaults(everyone)
-    flags = everyone.select("sku_id", F.coalesce("listed", F.lit(False)).alias("listed"))
-    return flags.join(params, "sku_id").select(
+    everyone = sold.join(listed, "sku_id", "full").withColumn("listed", F.coalesce("listed", F.lit(False)))
+    return ledger.with_parameter_defaults(everyone, keep=["listed"]).select(
         "sku_id", "listed", "pack_size", "shelf_life_days", "life_weeks", "price", "unit_cost"
     )
 
@@ -346,7 +335,10 @@ def units_distribution(spark: SparkSession, base: str) -> DataFrame:
 
 
 def weekly_units_describe(spark: SparkSession, base: str) -> DataFrame:
-    return describe(_weekly_table(spark, base), "weekly_units")
+    """Weekly units of the enriched weekly table, counted with catalog multiplicity."""
+    wu = _weekly_units(spark, base)
+    weighted = quality.catalog_multiplicity(wu, tables.products(spark, base), tables.stores(spark, base))
+    return describe(weighted, "weekly_units", weight="_mult")
 
 
 def weekly_overview(spark: SparkSession, base: str) -> DataFrame:

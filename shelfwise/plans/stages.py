@@ -70,7 +70,8 @@ def clean_stage(
 
         log.info("weekly units: %s", describe(stored, "weekly_units").first().asDict())
         log.info("weekly overview: %s", weekly_overview(stored).first().asDict())
-        log.info("outliers: %s", quality.outlier_summary(stored, caps).first().asDict())
+        hist = quality.units_histogram(stored)
+        log.info("outliers: %s", quality.outlier_summary(hist, quality.caps_from_histogram(hist)).first().asDict())
         cov = quality.pair_coverage(stored)
         log.info("coverage: %s", quality.coverage_describe(cov).first().asDict())
         log.info("low coverage: %s", quality.low_coverage_count(cov).first().asDict())

@@ -23,7 +23,7 @@ from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Python code of this module runs on executors; ship it by value so that
@@ -142,16 +142,21 @@ def sheet_table(cells: DataFrame, sheet: str, columns: dict[str, tuple[str, str]
 
     ``columns`` maps an exact header text to (output name, type), where the
     type is ``string``, ``double``, ``int`` or ``bigint``. A blank or absent
-    cell is null; rows without any value do not appear.
+    cell is null; rows without any value do not appear. Each cell learns its
+    column's header from a window over the sheet's cells of that column, so
+    workbooks are decoded once.
     """
     own = cells.where(F.col("sheet") == sheet)
-    headers = own.where(F.col("row_no") == 1).select("file_name", "col_no", F.col("value").alias("_header"))
-    data = own.where(F.col("row_no") > 1).join(headers, ["file_name", "col_no"], "left")
-    picked = []
-    for header, (name, kind) in columns.items():
-        raw = F.max(F.when(F.col("_header") == header, F.col("value")))
-        picked.append(raw.alias(name))
-    rows = data.groupBy("file_name", "row_no").agg(*picked)
+    column = Window.partitionBy("file_name", "col_no")
+    with_header = own.select(
+        "file_name", "row_no", "value",
+        F.max(F.when(F.col("row_no") == 1, F.col("value"))).over(column).alias("_header"),
+    ).where(F.col("row_no") > 1)
+    picked = [
+        F.max(F.when(F.col("_header") == header, F.col("value"))).alias(name)
+        for header, (name, _) in columns.items()
+    ]
+    rows = with_header.groupBy("file_name", "row_no").agg(*picked)
     typed = [
         F.col(name) if kind == "string" else _number(F.col(name), kind).alias(name)
         for name, kind in columns.values()

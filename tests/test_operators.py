@@ -33,7 +33,7 @@ def test_nearest_rank_caps(spark, n, cap, clipped):
     got = {r.sku_id: (r.n_rows, r.cap) for r in caps.collect()}
     assert got[1] == (n, cap)
     assert got[None] == (1, 5)
-    summary = quality.outlier_summary(rows, caps).first()
+    summary = quality.outlier_summary(quality.units_histogram(rows), caps).first()
     assert summary.n_above_cap == clipped
     capped = quality.winsorize(rows, caps)
     assert capped.count() == n + 1
