@@ -99,8 +99,7 @@ def weekly_sales_with_stock(spark: SparkSession, base: str, work_dir: str | None
         tables.stores(spark, base), tables.stock(spark, base),
     )
     root = sinks.work_folder(spark, "exploration", base, work_dir)
-    path = f"{root}/weekly_with_stock-{table.semanticHash() & 0xFFFFFFFF:08x}"
-    sinks.write_once(table, path)
+    path, _ = sinks.write_once(table, f"{root}/weekly_with_stock-{table.semanticHash() & 0xFFFFFFFF:08x}")
     return spark.read.parquet(path)
 
 
@@ -421,8 +420,7 @@ def weekly_sales_from_text(spark: SparkSession, base: str, work_dir: str | None
     daily = text.scan_sales_text(tables.read_table(spark, base, schemas.SALES_TEXT))
     table = weekly.weekly_table(daily, tables.products(spark, base), tables.stores(spark, base))
     root = sinks.work_folder(spark, "from_text", base, work_dir)
-    path = f"{root}/weekly-{table.semanticHash() & 0xFFFFFFFF:08x}"
-    sinks.write_once(table, path)
+    path, _ = sinks.write_once(table, f"{root}/weekly-{table.semanticHash() & 0xFFFFFFFF:08x}")
     return spark.read.parquet(path).select(*schemas.WEEKLY_COLUMNS)
 
 

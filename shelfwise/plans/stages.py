@@ -5,7 +5,7 @@ clean   : weekly table    -> weekly units capped per product, with reports
 ledger  : clean table     -> replay of the ordering rule, with business totals
 
 Each stage writes zstd Parquet into its own folder and is skipped when a
-complete output (one with ``_SUCCESS``) for the same plan already exists.
+complete output (an attempt with ``_SUCCESS``) for the same plan exists.
 Folder names carry the semantic hash of the stage's plan, so an output made
 by different code or from different inputs is never mistaken for a finished
 stage. Every stage reads the stored output of the one before it, so a rerun
@@ -34,12 +34,12 @@ def _run(name: str, root: str, df: DataFrame, overwrite: bool) -> tuple[str, boo
     path = _stage_path(root, name, df)
     started = time.time()
     log.info("stage %s start %s -> %s", name, time.strftime("%Y-%m-%d %H:%M:%S"), path)
-    written = sinks.write_once(df, path, overwrite)
+    output, written = sinks.write_once(df, path, overwrite)
     log.info(
         "stage %s end %s (%s, %.1fs)", name, time.strftime("%Y-%m-%d %H:%M:%S"),
         "written" if written else "skipped", time.time() - started,
     )
-    return path, written
+    return output, written
 
 
 def weekly_stage(

@@ -1,15 +1,19 @@
 """Stage outputs: zstd Parquet written once, complete only with ``_SUCCESS``.
 
 Spark's file committer writes ``_SUCCESS`` after every task's output has been
-committed, so a folder without it is an interrupted write and is redone. A
-folder with it is kept and its computation skipped, which lets a chain of
-stages resume after a stop without repeating finished work.
+committed. A stage output folder holds one ``attempt-...`` subfolder per
+write; the latest attempt with ``_SUCCESS`` is the output, and an attempt
+without it (an interrupted write) is ignored and left in place. Nothing is
+ever deleted or overwritten, so a chain of stages can resume after a stop
+without repeating finished work and without touching earlier files.
 """
 
 from __future__ import annotations
 
 import hashlib
 import logging
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,18 +46,48 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     writer.parquet(path)
 
 
-def write_once(df: DataFrame, path: str, overwrite: bool = False) -> bool:
-    """Write ``df`` unless a complete output already exists; True if written."""
+def list_folders(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """Names of the subfolders of ``path`` starting with ``prefix`` (sorted)."""
+    if not path_exists(spark, path):
+        return []
+    hpath, fs = _hadoop_path(spark, path)
+    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+    return sorted(n for n in names if n.startswith(prefix))
+
+
+def new_version_name(prefix: str) -> str:
+    """A folder name that sorts after every earlier one with the same prefix."""
+    return f"{prefix}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def complete_attempt(spark: SparkSession, path: str) -> str | None:
+    """The latest fully written attempt under a stage folder, if any."""
+    for name in reversed(list_folders(spark, path, "attempt-")):
+        if is_complete(spark, f"{path.rstrip('/')}/{name}"):
+            return f"{path.rstrip('/')}/{name}"
+    return None
+
+
+def write_once(df: DataFrame, path: str, overwrite: bool = False) -> tuple[str, bool]:
+    """Write ``df`` under ``path`` unless a complete output exists.
+
+    Returns the folder holding the output and whether it was written now.
+    With ``overwrite`` a new attempt is written even if an earlier one is
+    complete; the newest complete attempt is the one read.
+    """
     spark = df.sparkSession
-    if not overwrite and is_complete(spark, path):
-        log.info("skip %s: complete output exists", path)
-        return False
-    write_parquet(df, path, "overwrite")
-    return True
+    if not overwrite:
+        done = complete_attempt(spark, path)
+        if done:
+            log.info("skip %s: complete output exists", done)
+            return done, False
+    attempt = f"{path.rstrip('/')}/{new_version_name('attempt-')}"
+    write_parquet(df, attempt, "errorifexists")
+    return attempt, True
 
 
 def require_complete(spark: SparkSession, path: str, what: str) -> None:
-    """Stop with an error when a stage's input is missing or incomplete."""
+    """Stop with an error when a stage's input folder is missing or incomplete."""
     if not is_complete(spark, path):
         raise FileNotFoundError(f"{what} input missing or incomplete: {path}")
 

@@ -1,23 +1,26 @@
 """Incremental weekly units: an upsert into a week-partitioned table.
 
-The stored table lives in ``table_dir``, partitioned by ``week``. Besides
-the weekly rows (``kind = 'units'``) every week folder holds one marker row
-per source file that contributed to it (``kind = 'mark'``), with the latest
-``loaded_at`` already merged from that file for that week.
+The stored table lives in ``table_dir``. Each merge writes one new folder
+``merge-<sequence>/`` holding, partitioned by ``week``, the complete new
+content of every week it touches: the weekly rows (``kind = 'units'``) and
+one marker row per source file that contributed to that week (``kind =
+'mark'``) with the latest ``loaded_at`` merged from it. The current table is,
+for every week, the partition from the newest complete merge that wrote it.
+Nothing is deleted or rewritten in place: a merge is complete when its folder
+has ``_SUCCESS``, so an interrupted merge is simply ignored and redone.
 
 A merge
 1. drops incoming rows already covered by a marker (same week and source
    file, loaded no later than the marker), so merging a file twice adds
    nothing;
 2. sums what is left per (store, product, week);
-3. rewrites only the touched week folders (dynamic partition overwrite) with
-   old and new units added up and markers advanced.
-
-Markers live in the same folder as the rows they describe, so every week
-folder is replaced together with its own bookkeeping. Late rows, even weeks
-after their sale day, simply touch an older week folder; nothing is dropped
-for lateness. The rows of one source file for one week must arrive in load
-order (whole files per batch satisfy this).
+3. adds the current rows and markers of the touched weeks and writes the
+   result as the touched weeks' new version.
+
+Late rows, even weeks after their sale day, simply touch an older week;
+nothing is dropped for lateness. The rows of one source file for one week
+must arrive in load order (whole files per batch satisfy this). Merges into
+one table must not run concurrently.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ from shelfwise.sources import sinks
 UNITS = "units"
 MARK = "mark"
 WRITERS_PER_WEEK = 4
+NULL_WEEK = "__HIVE_DEFAULT_PARTITION__"
 
 SALES_STREAM_SCHEMA = (
     "store_id bigint, sku_id bigint, sale_date date, units int, "
@@ -38,52 +42,73 @@ SALES_STREAM_SCHEMA = (
 )
 
 _STORED = ["kind", "store_id", "sku_id", "weekly_units", "source_file", "loaded_hwm", "week"]
+_EMPTY_SCHEMA = (
+    "kind string, store_id bigint, sku_id bigint, weekly_units bigint, "
+    "source_file string, loaded_hwm timestamp_ntz, week date"
+)
+
+
+def current_partitions(spark: SparkSession, table_dir: str) -> list[str]:
+    """Folders of the current version of every week (newest complete merge wins).
+
+    Only folder names are listed; the list is one entry per calendar week.
+    """
+    latest: dict[str, str] = {}
+    for merge in sinks.list_folders(spark, table_dir, "merge-"):
+        folder = f"{table_dir.rstrip('/')}/{merge}"
+        if not sinks.is_complete(spark, folder):
+            continue
+        for week in sinks.list_folders(spark, folder, "week="):
+            latest[week] = f"{folder}/{week}"
+    return [latest[w] for w in sorted(latest)]
+
+
+def _read_current(spark: SparkSession, table_dir: str, weeks: list[str] | None = None) -> DataFrame:
+    """Rows of the current version of the given weeks (all weeks by default), in one scan."""
+    paths = current_partitions(spark, table_dir)
+    if weeks is not None:
+        wanted = {f"week={w}" for w in weeks}
+        paths = [p for p in paths if p.rsplit("/", 1)[1] in wanted]
+    if not paths:
+        return spark.createDataFrame([], _EMPTY_SCHEMA)
+    label = F.regexp_extract(F.col("_metadata.file_path"), r"/week=([^/]+)/", 1)
+    week = F.when(label != NULL_WEEK, label).cast("date")
+    return spark.read.parquet(*paths).select(*_STORED[:-1], week.alias("week"))
 
 
 def read_weekly(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The weekly units rows of a stored table."""
+    """The weekly units rows of the current table."""
     return (
-        spark.read.parquet(table_dir)
+        _read_current(spark, table_dir)
         .where(F.col("kind") == UNITS)
-        .select("store_id", "sku_id", F.col("week").cast("date").alias("week"), "weekly_units")
+        .select("store_id", "sku_id", "week", "weekly_units")
     )
 
 
-def _week_filter(weeks: list) -> F.Column:
-    known = [w for w in weeks if w is not None]
-    cond = F.col("week").isin(known) if known else F.lit(False)
-    if any(w is None for w in weeks):
-        cond = cond | F.col("week").isNull()
-    return cond
-
-
 def merge_weekly(spark: SparkSession, table_dir: str, rows: DataFrame) -> int:
     """Merge daily sales ``rows`` into the stored weekly table; return weeks rewritten."""
     daily = rows.select(
         "store_id", "sku_id", week_monday(F.col("sale_date")).alias("week"),
         "units", "source_file", "loaded_at",
     )
-    exists = sinks.is_complete(spark, table_dir)
-    if exists:
-        marks = (
-            spark.read.parquet(table_dir)
-            .where(F.col("kind") == MARK)
-            .select(F.col("week").alias("_mw"), F.col("source_file").alias("_mf"), "loaded_hwm")
-        )
-        cond = daily["week"].eqNullSafe(marks["_mw"]) & (daily["source_file"] == marks["_mf"])
-        daily = daily.join(marks, cond, "left").where(
-            F.col("loaded_hwm").isNull() | (F.col("loaded_at") > F.col("loaded_hwm"))
-        ).select(*[c for c in daily.columns])
-    delta_units = daily.groupBy("store_id", "sku_id", "week").agg(
+    current = _read_current(spark, table_dir)
+    marks = current.where(F.col("kind") == MARK).select(
+        F.col("week").alias("_mw"), F.col("source_file").alias("_mf"), "loaded_hwm"
+    )
+    cond = daily["week"].eqNullSafe(marks["_mw"]) & (daily["source_file"] == marks["_mf"])
+    fresh = daily.join(marks, cond, "left").where(
+        F.col("loaded_hwm").isNull() | (F.col("loaded_at") > F.col("loaded_hwm"))
+    ).select(*daily.columns)
+    delta_units = fresh.groupBy("store_id", "sku_id", "week").agg(
         F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("weekly_units")
     )
-    delta_marks = daily.groupBy("week", "source_file").agg(F.max("loaded_at").alias("loaded_hwm"))
-    delta_marks = delta_marks.persist()
+    delta_marks = fresh.groupBy("week", "source_file").agg(F.max("loaded_at").alias("loaded_hwm")).persist()
     try:
-        # Distinct weeks of one batch: bounded by the calendar, not by the data.
+        # Distinct weeks of one merge: bounded by the calendar, not by the data.
         weeks = [r.week for r in delta_marks.select("week").distinct().collect()]
         if not weeks:
             return 0
+        labels = [NULL_WEEK if w is None else w.isoformat() for w in weeks]
         new = delta_units.select(
             F.lit(UNITS).alias("kind"), "store_id", "sku_id", "weekly_units",
             F.lit(None).cast("string").alias("source_file"),
@@ -95,26 +120,21 @@ def merge_weekly(spark: SparkSession, table_dir: str, rows: DataFrame) -> int:
                 "source_file", "loaded_hwm", "week",
             )
         )
-        if exists:
-            old = spark.read.parquet(table_dir).where(_week_filter(weeks)).select(
-                "kind", "store_id", "sku_id", "weekly_units", "source_file", "loaded_hwm",
-                F.col("week").cast("date").alias("week"),
-            )
-            new = old.unionByName(new)
-        merged = new.groupBy("kind", "week", "store_id", "sku_id", "source_file").agg(
+        combined = _read_current(spark, table_dir, labels).unionByName(new)
+        merged = combined.groupBy("kind", "week", "store_id", "sku_id", "source_file").agg(
             F.sum("weekly_units").cast("bigint").alias("weekly_units"),
             F.max("loaded_hwm").alias("loaded_hwm"),
         ).select(*_STORED)
         # A few tasks per week folder: files stay few, and a week holding a
         # large share of all rows is still written by several tasks.
         salt = F.pmod(F.xxhash64("store_id", "sku_id", "source_file"), F.lit(WRITERS_PER_WEEK))
+        target = f"{table_dir.rstrip('/')}/{sinks.new_version_name('merge-')}"
         (
             merged.repartition("week", salt)
-            .write.mode("overwrite" if exists else "errorifexists")
-            .option("partitionOverwriteMode", "dynamic")
+            .write.mode("errorifexists")
             .option("compression", "zstd")
             .partitionBy("week")
-            .parquet(table_dir)
+            .parquet(target)
         )
         return len(weeks)
     finally:

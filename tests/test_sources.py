@@ -131,14 +131,17 @@ def test_read_text_files_numbers_lines(spark, scratch_dir):
 
 def test_write_once_skips_complete_and_redoes_interrupted(spark, scratch_dir):
     path = os.path.join(scratch_dir, "out")
-    df = spark.range(5)
-    assert sinks.write_once(df, path) is True
-    assert sinks.write_once(spark.range(7), path) is False
-    assert spark.read.parquet(path).count() == 5
-    os.remove(os.path.join(path, "_SUCCESS"))  # as if the write had been interrupted
-    assert sinks.is_complete(spark, path) is False
-    assert sinks.write_once(spark.range(7), path) is True
-    assert spark.read.parquet(path).count() == 7
+    first, written = sinks.write_once(spark.range(5), path)
+    assert written
+    again, written = sinks.write_once(spark.range(7), path)
+    assert not written and again == first
+    assert spark.read.parquet(again).count() == 5
+    os.remove(os.path.join(first, "_SUCCESS"))  # as if the write had been interrupted
+    assert sinks.complete_attempt(spark, path) is None
+    redo, written = sinks.write_once(spark.range(7), path)
+    assert written and redo != first
+    assert spark.read.parquet(redo).count() == 7
+    assert os.path.exists(first)  # the interrupted attempt is left in place
 
 
 def test_chain_resumes_and_second_run_changes_nothing(spark, sf0001, scratch_dir):
@@ -146,12 +149,12 @@ def test_chain_resumes_and_second_run_changes_nothing(spark, sf0001, scratch_dir
     before = spark.read.parquet(first["ledger"]).collect()
     os.remove(os.path.join(first["ledger"], "_SUCCESS"))  # a stop during the ledger write
     second = stages.replenishment_chain(spark, sf0001, scratch_dir, report=False)
-    assert second == first
+    assert second["weekly"] == first["weekly"] and second["clean"] == first["clean"]
+    assert second["ledger"] != first["ledger"]
     after = spark.read.parquet(second["ledger"]).collect()
     assert sorted(map(tuple, after)) == sorted(map(tuple, before))
-    mtime = os.path.getmtime(os.path.join(second["weekly"], "_SUCCESS"))
-    stages.replenishment_chain(spark, sf0001, scratch_dir, report=False)
-    assert os.path.getmtime(os.path.join(second["weekly"], "_SUCCESS")) == mtime
+    third = stages.replenishment_chain(spark, sf0001, scratch_dir, report=False)
+    assert third == second
 
 
 def test_clean_stage_requires_weekly_input(spark, scratch_dir):
