@@ -30,7 +30,13 @@ def _stage_path(root: str, name: str, df: DataFrame) -> str:
     return f"{root.rstrip('/')}/{name}-{df.semanticHash() & 0xFFFFFFFF:08x}"
 
 
+SORT_KEYS = ["store_id", "sku_id", "week"]
+
+
 def _run(name: str, root: str, df: DataFrame, overwrite: bool) -> tuple[str, bool]:
+    # Rows sorted by pair and week inside each file compress better and give
+    # row groups tight min/max statistics for later filters on the keys.
+    df = df.sortWithinPartitions(*SORT_KEYS)
     path = _stage_path(root, name, df)
     started = time.time()
     log.info("stage %s start %s -> %s", name, time.strftime("%Y-%m-%d %H:%M:%S"), path)

@@ -46,6 +46,25 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     writer.parquet(path)
 
 
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (a manifest) through the cluster's file system."""
+    hpath, fs = _hadoop_path(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_small_text(spark: SparkSession, path: str) -> str:
+    hpath, fs = _hadoop_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def list_folders(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     """Names of the subfolders of ``path`` starting with ``prefix`` (sorted)."""
     if not path_exists(spark, path):

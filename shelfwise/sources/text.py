@@ -109,3 +109,12 @@ def read_text_files(spark, path: str) -> DataFrame:
     return exploded.where(~trailing).select(
         "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line"
     )
+
+
+def scan_sales_files(spark, path: str) -> DataFrame:
+    """Typed daily sales rows from a folder (or glob) of pipe-delimited extract files.
+
+    Each file's own header decides which field is which, so files with
+    different field orders or extra fields read correctly together.
+    """
+    return scan_sales_text(read_text_files(spark, path))

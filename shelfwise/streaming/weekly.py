@@ -1,13 +1,16 @@
 """Incremental weekly units: an upsert into a week-partitioned table.
 
 The stored table lives in ``table_dir``. Each merge writes one new folder
-``merge-<sequence>/`` holding, partitioned by ``week``, the complete new
-content of every week it touches: the weekly rows (``kind = 'units'``) and
-one marker row per source file that contributed to that week (``kind =
-'mark'``) with the latest ``loaded_at`` merged from it. The current table is,
-for every week, the partition from the newest complete merge that wrote it.
-Nothing is deleted or rewritten in place: a merge is complete when its folder
-has ``_SUCCESS``, so an interrupted merge is simply ignored and redone.
+``merge-<sequence>/`` holding, under ``data/`` partitioned by ``week``, the
+complete new content of every week it touches: the weekly rows (``kind =
+'units'``) and one marker row per source file that contributed to that week
+(``kind = 'mark'``) with the latest ``loaded_at`` merged from it. Its
+``manifest.json`` names, for every week of the table, the merge folder
+holding that week's current version (one entry per calendar week), so
+reading the current table opens one manifest however many merges came
+before. Nothing is deleted or rewritten in place: a merge is complete when
+``data/_SUCCESS`` exists, so an interrupted merge is simply ignored and
+redone.
 
 A merge
 1. drops incoming rows already covered by a marker (same week and source
@@ -25,6 +28,8 @@ one table must not run concurrently.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,19 +53,20 @@ _EMPTY_SCHEMA = (
 )
 
 
-def current_partitions(spark: SparkSession, table_dir: str) -> list[str]:
-    """Folders of the current version of every week (newest complete merge wins).
+def _latest_manifest(spark: SparkSession, table_dir: str) -> dict[str, str]:
+    """Week label -> merge folder name, from the newest complete merge."""
+    root = table_dir.rstrip("/")
+    for merge in reversed(sinks.list_folders(spark, root, "merge-")):
+        if sinks.is_complete(spark, f"{root}/{merge}/data"):
+            return json.loads(sinks.read_small_text(spark, f"{root}/{merge}/manifest.json"))
+    return {}
 
-    Only folder names are listed; the list is one entry per calendar week.
-    """
-    latest: dict[str, str] = {}
-    for merge in sinks.list_folders(spark, table_dir, "merge-"):
-        folder = f"{table_dir.rstrip('/')}/{merge}"
-        if not sinks.is_complete(spark, folder):
-            continue
-        for week in sinks.list_folders(spark, folder, "week="):
-            latest[week] = f"{folder}/{week}"
-    return [latest[w] for w in sorted(latest)]
+
+def current_partitions(spark: SparkSession, table_dir: str) -> list[str]:
+    """Folders of the current version of every week."""
+    root = table_dir.rstrip("/")
+    manifest = _latest_manifest(spark, root)
+    return [f"{root}/{merge}/data/week={week}" for week, merge in sorted(manifest.items())]
 
 
 def _read_current(spark: SparkSession, table_dir: str, weeks: list[str] | None = None) -> DataFrame:
@@ -120,6 +126,7 @@ def merge_weekly(spark: SparkSession, table_dir: str, rows: DataFrame) -> int:
                 "source_file", "loaded_hwm", "week",
             )
         )
+        manifest = _latest_manifest(spark, table_dir)
         combined = _read_current(spark, table_dir, labels).unionByName(new)
         merged = combined.groupBy("kind", "week", "store_id", "sku_id", "source_file").agg(
             F.sum("weekly_units").cast("bigint").alias("weekly_units"),
@@ -128,13 +135,16 @@ def merge_weekly(spark: SparkSession, table_dir: str, rows: DataFrame) -> int:
         # A few tasks per week folder: files stay few, and a week holding a
         # large share of all rows is still written by several tasks.
         salt = F.pmod(F.xxhash64("store_id", "sku_id", "source_file"), F.lit(WRITERS_PER_WEEK))
-        target = f"{table_dir.rstrip('/')}/{sinks.new_version_name('merge-')}"
+        merge = sinks.new_version_name("merge-")
+        target = f"{table_dir.rstrip('/')}/{merge}"
+        manifest.update({label: merge for label in labels})
+        sinks.write_small_text(spark, f"{target}/manifest.json", json.dumps(manifest, sort_keys=True))
         (
             merged.repartition("week", salt)
             .write.mode("errorifexists")
             .option("compression", "zstd")
             .partitionBy("week")
-            .parquet(target)
+            .parquet(f"{target}/data")
         )
         return len(weeks)
     finally:

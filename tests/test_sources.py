@@ -129,6 +129,16 @@ def test_read_text_files_numbers_lines(spark, scratch_dir):
     assert rows == [(1, "Loc|Sku|Fecha|Uni"), (2, "1|2|2019-05-06|3"), (3, ""), (4, "4|5|2019-05-07|1")]
 
 
+def test_scan_sales_files_with_different_field_orders(spark, scratch_dir):
+    # Made-up extract files for the test.
+    with open(os.path.join(scratch_dir, "a.txt"), "w") as f:
+        f.write("Loc|Sku|Fecha|Uni\n1|10|2019-05-06|3\n1|10|2019-05-06|x\n")
+    with open(os.path.join(scratch_dir, "b.txt"), "w") as f:
+        f.write("Fecha|Uni|Canal|Sku|Loc\r\n2019-05-07|4|web|10|1\r\n")
+    rows = sorted((r.store_id, r.sku_id, r.sale_date, r.units) for r in text.scan_sales_files(spark, scratch_dir).collect())
+    assert rows == [(1, 10, datetime.date(2019, 5, 6), 3), (1, 10, datetime.date(2019, 5, 7), 4)]
+
+
 def test_write_once_skips_complete_and_redoes_interrupted(spark, scratch_dir):
     path = os.path.join(scratch_dir, "out")
     first, written = sinks.write_once(spark.range(5), path)
