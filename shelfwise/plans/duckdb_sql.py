@@ -5,8 +5,9 @@ Each constant is a complete query over views named after the input tables
 ``sales_text_lines``). The test suite runs them in DuckDB and compares the
 rows with the Spark jobs. They restate the rules independently of the
 Spark code: nearest-rank positions through ``row_number``, distinct counts
-with explicit null handling, and so on. Jobs whose answer depends on the
-order rows are stored in (the later catalog listing wins) have no entry.
+with explicit null handling, the ledger as a recursive query, and so on.
+Where the later catalog listing wins, rows are numbered in scan order, which
+matches stored order for single-row-group files such as the small catalogs.
 """
 
 # Weekly units per store, product and Monday week.
@@ -414,3 +415,144 @@ SELECT week, CAST(count(*) AS BIGINT) AS n_rows, avg(abs(forecast - weekly_units
        avg(forecast - weekly_units) AS bias, sum(weekly_units) AS actual_total, sum(forecast) AS forecast_total
 FROM forecast WHERE n_prev = 4 AND week IN (SELECT week FROM horizon) GROUP BY week
 """
+
+# The ledger as a recursive query over horizon weeks, tracking units received
+# so far (as a list, for the expiry look-back) and units gone. Catalog rows
+# are numbered in scan order, which for these single-row-group files is the
+# order they are stored in; the later listing wins.
+_LEDGER = _CLEAN + """,
+horizon AS (
+    SELECT week, CAST(row_number() OVER (ORDER BY week) AS INTEGER) AS idx
+    FROM (SELECT DISTINCT week FROM history ORDER BY week DESC LIMIT 12)
+),
+pairs AS (SELECT DISTINCT store_id, sku_id FROM history),
+numbered_products AS (SELECT *, row_number() OVER () AS rn FROM sku_catalog),
+products AS (
+    SELECT sku_id, price, unit_cost, shelf_life_days, pack_size FROM (
+        SELECT *, row_number() OVER (PARTITION BY sku_id ORDER BY rn DESC) AS k FROM numbered_products
+        WHERE sku_id IS NOT NULL
+    ) WHERE k = 1
+),
+numbered_stock AS (SELECT *, row_number() OVER () AS rn FROM store_stock),
+stock AS (
+    SELECT store_id, sku_id, opening_stock FROM (
+        SELECT *, row_number() OVER (PARTITION BY store_id, sku_id ORDER BY rn DESC) AS k FROM numbered_stock
+    ) WHERE k = 1
+),
+grid AS (
+    SELECT p.store_id, p.sku_id, h.idx, h.week,
+           COALESCE(f.forecast, 1.0) AS forecast, COALESCE(f.weekly_units, 0.0) AS demand,
+           CAST(COALESCE(NULLIF(pr.pack_size, 0), 1) AS INTEGER) AS pack_size,
+           CAST(greatest(1, ceil(COALESCE(NULLIF(pr.shelf_life_days, 0), 7) / 7.0)) AS INTEGER) AS life_weeks,
+           COALESCE(pr.price, 0.0) AS price, COALESCE(pr.unit_cost, 0.0) AS unit_cost,
+           COALESCE(s.opening_stock, 0.0) AS opening_stock
+    FROM pairs p CROSS JOIN horizon h
+    LEFT JOIN forecast f ON f.store_id = p.store_id AND f.sku_id = p.sku_id AND f.week = h.week
+    LEFT JOIN products pr ON pr.sku_id = p.sku_id
+    LEFT JOIN stock s ON s.store_id = p.store_id AND s.sku_id = p.sku_id
+),
+replay AS (
+    SELECT store_id, sku_id, 0 AS idx, [greatest(opening_stock, 0.0)] AS received, CAST(0 AS DOUBLE) AS gone,
+           CAST(NULL AS DATE) AS week, CAST(NULL AS DOUBLE) AS forecast, CAST(NULL AS BIGINT) AS order_qty,
+           CAST(NULL AS DOUBLE) AS demand, CAST(NULL AS DOUBLE) AS sold, CAST(NULL AS DOUBLE) AS waste,
+           CAST(NULL AS DOUBLE) AS price, CAST(NULL AS DOUBLE) AS unit_cost
+    FROM grid WHERE idx = 1
+    UNION ALL
+    SELECT r.store_id, r.sku_id, g.idx, list_append(r.received, r.received[-1] + o.q), r.gone + s.sold + w.waste,
+           g.week, g.forecast, o.q, g.demand, s.sold, w.waste, g.price, g.unit_cost
+    FROM replay r
+    JOIN grid g ON g.store_id = r.store_id AND g.sku_id = r.sku_id AND g.idx = r.idx + 1,
+    LATERAL (SELECT CAST(ceil(greatest(0.0, g.forecast - (r.received[-1] - r.gone)) / g.pack_size) * g.pack_size
+                         AS BIGINT) AS q) o,
+    LATERAL (SELECT least(greatest(g.demand, 0.0), r.received[-1] + o.q - r.gone) AS sold) s,
+    LATERAL (SELECT CASE WHEN g.idx >= g.life_weeks
+                         THEN greatest(0.0, list_append(r.received, r.received[-1] + o.q)[g.idx - g.life_weeks + 2]
+                                            - r.gone - s.sold)
+                         ELSE 0.0 END AS waste) w
+),
+ledger AS (
+    SELECT store_id, sku_id, week, round_even(forecast, 2) AS forecast, order_qty, demand, sold, waste,
+           received[-1] - gone AS closing_stock,
+           round_even(sold * (price - unit_cost) - waste * unit_cost, 2) AS profit
+    FROM replay WHERE idx > 0
+)"""
+
+LEDGER = "WITH RECURSIVE" + _LEDGER + "\nSELECT * FROM ledger"
+
+PLANNING_GRID = "WITH RECURSIVE" + _LEDGER + """
+SELECT store_id, sku_id, week, forecast, demand, opening_stock, pack_size, life_weeks, price, unit_cost FROM grid
+"""
+
+POLICY_TOTALS = "WITH RECURSIVE" + _LEDGER + """
+SELECT COALESCE(sum(demand), 0.0) AS demand, COALESCE(sum(sold), 0.0) AS sold,
+       COALESCE(sum(waste), 0.0) AS waste, COALESCE(sum(profit), 0.0) AS profit,
+       100.0 * COALESCE(sum(sold), 0.0) / greatest(1.0, COALESCE(sum(demand), 0.0)) AS fill_rate_pct
+FROM ledger
+"""
+
+LEDGER_TOTALS_BY_PRODUCT = "WITH RECURSIVE" + _LEDGER + """
+SELECT sku_id, CAST(count(DISTINCT store_id) AS BIGINT) AS n_pairs, sum(demand) AS demand, sum(sold) AS sold,
+       sum(waste) AS waste, sum(profit) AS profit, 100.0 * sum(sold) / greatest(1.0, sum(demand)) AS fill_rate_pct
+FROM ledger GROUP BY sku_id
+"""
+
+LEDGER_TOTALS_BY_REGION = "WITH RECURSIVE" + _LEDGER + "," + _REGIONS + """
+SELECT r.region, CAST(count(DISTINCT l.store_id) AS BIGINT) AS n_stores, sum(demand) AS demand, sum(sold) AS sold,
+       sum(waste) AS waste, sum(profit) AS profit, 100.0 * sum(sold) / greatest(1.0, sum(demand)) AS fill_rate_pct
+FROM ledger l LEFT JOIN store_regions r ON l.store_id = r.store_id GROUP BY r.region
+"""
+
+LEDGER_TOTALS_BY_WEEK = "WITH RECURSIVE" + _LEDGER + """
+SELECT week, CAST(sum(order_qty) AS BIGINT) AS orders, sum(closing_stock) AS closing_stock, sum(demand) AS demand,
+       sum(sold) AS sold, sum(waste) AS waste, sum(profit) AS profit,
+       100.0 * sum(sold) / greatest(1.0, sum(demand)) AS fill_rate_pct
+FROM ledger GROUP BY week
+"""
+
+LEDGER_TOTALS_BY_PAIR = "WITH RECURSIVE" + _LEDGER + """
+SELECT store_id, sku_id, CAST(sum(order_qty) AS BIGINT) AS orders, arg_max(closing_stock, week) AS final_stock,
+       sum(demand) AS demand, sum(sold) AS sold, sum(waste) AS waste, sum(profit) AS profit,
+       100.0 * sum(sold) / greatest(1.0, sum(demand)) AS fill_rate_pct
+FROM ledger GROUP BY store_id, sku_id
+"""
+
+DORMANT_PAIRS = "WITH RECURSIVE" + _LEDGER + """
+SELECT h.store_id, h.sku_id, max(h.week) AS last_week,
+       (SELECT CAST(sum(order_qty) AS BIGINT) FROM ledger l WHERE l.store_id = h.store_id AND l.sku_id = h.sku_id) AS orders,
+       (SELECT sum(waste) FROM ledger l WHERE l.store_id = h.store_id AND l.sku_id = h.sku_id) AS waste,
+       (SELECT sum(profit) FROM ledger l WHERE l.store_id = h.store_id AND l.sku_id = h.sku_id) AS profit
+FROM history h GROUP BY h.store_id, h.sku_id
+HAVING count(*) FILTER (WHERE h.week IN (SELECT week FROM horizon)) = 0
+"""
+
+PRODUCT_PARAMETERS = """
+WITH numbered AS (SELECT *, row_number() OVER () AS rn FROM sku_catalog),
+last_row AS (
+    SELECT sku_id, price, unit_cost, shelf_life_days, pack_size FROM (
+        SELECT *, row_number() OVER (PARTITION BY sku_id ORDER BY rn DESC) AS k FROM numbered WHERE sku_id IS NOT NULL
+    ) WHERE k = 1
+),
+everyone AS (
+    SELECT sku_id FROM store_sales_daily WHERE sku_id IS NOT NULL
+    UNION SELECT sku_id FROM last_row
+)
+SELECT e.sku_id, l.sku_id IS NOT NULL AS listed,
+       CAST(COALESCE(NULLIF(l.pack_size, 0), 1) AS INTEGER) AS pack_size,
+       CAST(COALESCE(NULLIF(l.shelf_life_days, 0), 7) AS INTEGER) AS shelf_life_days,
+       CAST(greatest(1, ceil(COALESCE(NULLIF(l.shelf_life_days, 0), 7) / 7.0)) AS INTEGER) AS life_weeks,
+       COALESCE(l.price, 0.0) AS price, COALESCE(l.unit_cost, 0.0) AS unit_cost
+FROM everyone e LEFT JOIN last_row l ON e.sku_id = l.sku_id
+"""
+
+WASTE_BY_SHELF_LIFE = "WITH RECURSIVE" + _LEDGER + """,
+lives AS (
+    SELECT sku_id, CAST(greatest(1, ceil(COALESCE(NULLIF(shelf_life_days, 0), 7) / 7.0)) AS INTEGER) AS life_weeks
+    FROM products
+),
+tagged AS (SELECT l.*, COALESCE(v.life_weeks, 1) AS life_weeks FROM ledger l LEFT JOIN lives v ON l.sku_id = v.sku_id)
+SELECT life_weeks, CAST(count(DISTINCT sku_id) AS BIGINT) AS n_skus, CAST(sum(order_qty) AS BIGINT) AS orders,
+       sum(demand) AS demand, sum(sold) AS sold, sum(waste) AS waste, sum(profit) AS profit,
+       CASE WHEN sum(order_qty) > 0 THEN 100.0 * sum(waste) / sum(order_qty) END AS waste_pct_of_orders,
+       100.0 * sum(sold) / greatest(1.0, sum(demand)) AS fill_rate_pct
+FROM tagged GROUP BY life_weeks
+"""
