@@ -18,6 +18,15 @@ FORECAST_WINDOW = 4
 FORECAST_OFFSET = 1.0
 
 
+def history_rows(clean: DataFrame) -> DataFrame:
+    """Clean rows with non-null store, product and week (copies not collapsed).
+
+    Enough for anything that needs only the set of history weeks or pairs,
+    such as the replay horizon, without the shuffle that ``history`` makes.
+    """
+    return clean.where(F.col("store_id").isNotNull() & F.col("sku_id").isNotNull() & F.col("week").isNotNull())
+
+
 def history(clean: DataFrame, value: str = "weekly_units") -> DataFrame:
     """One capped value per (store_id, sku_id, week) with non-null keys.
 
@@ -27,7 +36,7 @@ def history(clean: DataFrame, value: str = "weekly_units") -> DataFrame:
     per-pair windows and aggregates that follow.
     """
     return (
-        clean.where(F.col("store_id").isNotNull() & F.col("sku_id").isNotNull() & F.col("week").isNotNull())
+        history_rows(clean)
         .repartition(*PAIR)
         .groupBy("store_id", "sku_id", "week")
         .agg(F.max(value).cast("double").alias(value))

@@ -224,13 +224,16 @@ def fifo_ledger(
     stock: DataFrame,
     horizon: int = HORIZON_WEEKS,
     window: int = FORECAST_WINDOW,
+    weeks: Column | None = None,
 ) -> DataFrame:
     """The ledger of the ordering rule for every history pair and horizon week.
 
     ``hist`` holds one capped weekly value per pair and week;
     ``products`` and ``stock`` are the catalogs read with file positions.
+    ``weeks`` may give the horizon (see ``horizon_array``) computed from a
+    cheaper source of the same weeks; by default it is taken from ``hist``.
     """
-    series = pair_series(hist, horizon_array(hist, horizon), (window,))
+    series = pair_series(hist, weeks if weeks is not None else horizon_array(hist, horizon), (window,))
     pairs = attach_parameters(series, product_parameters(products), opening_stock(stock))
     return ledger_rows(pairs, f"forecasts_{window}")
 
@@ -241,9 +244,10 @@ def planning_grid(
     stock: DataFrame,
     horizon: int = HORIZON_WEEKS,
     window: int = FORECAST_WINDOW,
+    weeks: Column | None = None,
 ) -> DataFrame:
     """The inputs of the ledger, one row per history pair and horizon week."""
-    series = pair_series(hist, horizon_array(hist, horizon), (window,))
+    series = pair_series(hist, weeks if weeks is not None else horizon_array(hist, horizon), (window,))
     pairs = attach_parameters(series, product_parameters(products), opening_stock(stock))
     zipped = F.arrays_zip(
         F.col("weeks").alias("week"),

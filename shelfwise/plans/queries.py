@@ -10,7 +10,7 @@ lazy DataFrame; nothing is collected. Jobs that store tables write under
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise import schemas
@@ -157,6 +157,12 @@ def clean_history(spark: SparkSession, base: str, work_dir: str | None = None) -
     return forecast.history(spark.read.parquet(_stored(spark, base, work_dir)["clean"]))
 
 
+def horizon(spark: SparkSession, base: str, work_dir: str | None = None) -> Column:
+    """The replay horizon as a scalar array, from the stored clean table's weeks."""
+    clean = spark.read.parquet(_stored(spark, base, work_dir)["clean"])
+    return ledger.horizon_array(forecast.history_rows(clean))
+
+
 def stored_ledger(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """The stored ledger of the replenishment chain (computed once, then reused)."""
     return spark.read.parquet(_stored(spark, base, work_dir)["ledger"]).select(*schemas.LEDGER_COLUMNS)
@@ -167,7 +173,8 @@ def baseline_forecast(spark: SparkSession, base: str, work_dir: str | None = Non
 
 
 def horizon_weeks(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
-    return ledger.horizon_weeks(clean_history(spark, base, work_dir))
+    clean = spark.read.parquet(_stored(spark, base, work_dir)["clean"])
+    return ledger.horizon_weeks(forecast.history_rows(clean))
 
 
 def planning_grid(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
@@ -175,6 +182,7 @@ def planning_grid(spark: SparkSession, base: str, work_dir: str | None = None) -
         clean_history(spark, base, work_dir),
         tables.products(spark, base, file_order=True),
         tables.stock(spark, base, file_order=True),
+        weeks=horizon(spark, base, work_dir),
     )
 
 
@@ -276,7 +284,7 @@ def forecast_window_sweep(
     per window on the same per-pair row.
     """
     hist = clean_history(spark, base, work_dir)
-    series = ledger.pair_series(hist, ledger.horizon_array(hist), windows)
+    series = ledger.pair_series(hist, horizon(spark, base, work_dir), windows)
     pairs = ledger.attach_parameters(
         series,
         ledger.product_parameters(tables.products(spark, base, file_order=True)),
@@ -303,10 +311,10 @@ def forecast_window_sweep(
 def dormant_pairs(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """History pairs without any row in the horizon, with what the rule still ordered."""
     hist = clean_history(spark, base, work_dir)
-    horizon = ledger.horizon_array(hist)
+    weeks = horizon(spark, base, work_dir)
     per_pair = hist.groupBy("store_id", "sku_id").agg(
         F.max("week").alias("last_week"),
-        F.count_if(F.array_contains(horizon, F.col("week"))).alias("_in_horizon"),
+        F.count_if(F.array_contains(weeks, F.col("week"))).alias("_in_horizon"),
     ).where(F.col("_in_horizon") == 0).drop("_in_horizon")
     sums = stored_ledger(spark, base, work_dir).groupBy("store_id", "sku_id").agg(
         F.sum("order_qty").cast("bigint").alias("orders"),
@@ -509,7 +517,7 @@ def approx_distinct_counts(spark: SparkSession, base: str) -> DataFrame:
 def learned_demand_forecast(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """Learned and baseline forecasts for the held-out latest 12 weeks of every pair."""
     hist = clean_history(spark, base, work_dir)
-    first_held_out = F.array_min(ledger.horizon_array(hist))
+    first_held_out = F.array_min(horizon(spark, base, work_dir))
     return learned.fit_and_forecast(hist, first_held_out)
 
 
@@ -555,12 +563,12 @@ def forecast_error_by_week(spark: SparkSession, base: str, work_dir: str | None
     or drifts in particular weeks (holidays, promotions).
     """
     hist = clean_history(spark, base, work_dir)
-    horizon = ledger.horizon_array(hist)
+    weeks = horizon(spark, base, work_dir)
     scored = hist.select(
         "week", "weekly_units",
         forecast.rolling_forecast(F.col("weekly_units")).alias("forecast"),
         forecast.has_full_window(F.col("weekly_units")).alias("_full"),
-    ).where(F.col("_full") & F.array_contains(horizon, F.col("week")))
+    ).where(F.col("_full") & F.array_contains(weeks, F.col("week")))
     err = F.col("forecast") - F.col("weekly_units")
     return scored.groupBy("week").agg(
         F.count("*").alias("n_rows"),

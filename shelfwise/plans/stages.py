@@ -89,9 +89,12 @@ def ledger_stage(
 ) -> str:
     """Replay the ordering rule over the stored clean table, store the ledger."""
     sinks.require_complete(spark, clean_path, "clean")
-    hist = forecast.history(spark.read.parquet(clean_path))
+    clean = spark.read.parquet(clean_path)
     rows = ledger.fifo_ledger(
-        hist, tables.products(spark, base, file_order=True), tables.stock(spark, base, file_order=True)
+        forecast.history(clean),
+        tables.products(spark, base, file_order=True),
+        tables.stock(spark, base, file_order=True),
+        weeks=ledger.horizon_array(forecast.history_rows(clean)),
     )
     path, written = _run("ledger", root, rows, overwrite)
     if report and written:
