@@ -148,8 +148,20 @@ def low_coverage_count(spark: SparkSession, base: str) -> DataFrame:
 # the forecast or the ledger reuses the same stored history and ledger.
 
 
+_STORED_STAGES: dict[tuple[int, str, str], dict[str, str]] = {}
+
+
 def _stored(spark: SparkSession, base: str, work_dir: str | None) -> dict[str, str]:
-    return stages.replenishment_chain(spark, base, _work_root(spark, base, work_dir))
+    """Folders of the complete stored stages, running the chain if needed.
+
+    A complete stage output is never modified afterwards, so the folders are
+    remembered for the session instead of being re-checked by every report.
+    """
+    root = _work_root(spark, base, work_dir)
+    key = (id(spark), base, root)
+    if key not in _STORED_STAGES:
+        _STORED_STAGES[key] = stages.replenishment_chain(spark, base, root)
+    return _STORED_STAGES[key]
 
 
 def clean_history(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
