@@ -38,7 +38,6 @@ from shelfwise.sources import sinks
 
 UNITS = "units"
 MARK = "mark"
-WRITERS_PER_WEEK = 4
 NULL_WEEK = "__HIVE_DEFAULT_PARTITION__"
 
 SALES_STREAM_SCHEMA = (
@@ -132,15 +131,15 @@ def merge_weekly(spark: SparkSession, table_dir: str, rows: DataFrame) -> int:
             F.sum("weekly_units").cast("bigint").alias("weekly_units"),
             F.max("loaded_hwm").alias("loaded_hwm"),
         ).select(*_STORED)
-        # A few tasks per week folder: files stay few, and a week holding a
-        # large share of all rows is still written by several tasks.
-        salt = F.pmod(F.xxhash64("store_id", "sku_id", "source_file"), F.lit(WRITERS_PER_WEEK))
+        # Rebalancing by week lets adaptive execution size the write tasks by
+        # bytes: small weeks share a task and few files, while a week holding
+        # a large share of all rows is split across several tasks.
         merge = sinks.new_version_name("merge-")
         target = f"{table_dir.rstrip('/')}/{merge}"
         manifest.update({label: merge for label in labels})
         sinks.write_small_text(spark, f"{target}/manifest.json", json.dumps(manifest, sort_keys=True))
         (
-            merged.repartition("week", salt)
+            merged.hint("rebalance", "week")
             .write.mode("errorifexists")
             .option("compression", "zstd")
             .partitionBy("week")
