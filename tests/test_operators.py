@@ -134,3 +134,28 @@ def test_ideal_plan_covers_every_pair_and_whole_packs(spark, sf001, scratch_dir)
         | (F.dayofweek("monday") != 2)
     )
     assert bad.count() == 0
+
+
+def test_ideal_plan_matches_brute_force(spark, sf0001, scratch_dir):
+    import math
+    import statistics
+
+    hist = Q.clean_history(spark, sf0001, work_dir=scratch_dir).collect()
+    params = {r.sku_id: r.pack_size for r in Q.ledger_product_parameters(spark, sf0001).collect()}
+    series = {}
+    for r in hist:
+        series.setdefault((r.store_id, r.sku_id), []).append((r.week, r.weekly_units))
+    last_week = max(r.week for r in hist)
+    plan = {(r.store_id, r.sku_id, r.week_ahead): r for r in Q.ideal_inventory_plan(spark, sf0001, work_dir=scratch_dir).collect()}
+    for key, rows in series.items():
+        values = [v for _, v in sorted(rows, reverse=True)]
+        level = max(0.0, sum(values[:4]) / len(values[:4]))
+        spread = statistics.stdev(values[:12]) if len(values[:12]) > 1 else 0.0
+        pack = params.get(key[1], 1)
+        ideal = math.ceil((level + 1.645 * spread) / pack) * pack
+        for ahead in range(1, 13):
+            got = plan[key + (ahead,)]
+            assert got.monday == last_week + datetime.timedelta(days=7 * ahead)
+            assert got.expected_demand == pytest.approx(level)
+            assert got.safety_stock == pytest.approx(1.645 * spread)
+            assert got.ideal_stock == ideal
