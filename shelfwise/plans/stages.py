@@ -16,11 +16,14 @@ from __future__ import annotations
 
 import logging
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.stats import describe
 from shelfwise.operators import forecast, ledger, quality, weekly
+from shelfwise.operators.profiling import weekly_overview
 from shelfwise.sources import sinks, tables
 
 log = logging.getLogger("shelfwise")
@@ -33,6 +36,14 @@ def _stage_path(root: str, name: str, df: DataFrame) -> str:
 SORT_KEYS = ["store_id", "sku_id", "week"]
 
 
+def _log_rows(reports: dict[str, DataFrame]) -> None:
+    """Compute one-row reports as concurrent Spark jobs and log them in order."""
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        rows = {name: pool.submit(lambda df=df: df.first()) for name, df in reports.items()}
+        for name, row in rows.items():
+            log.info("%s: %s", name, row.result().asDict())
+
+
 def _run(name: str, root: str, df: DataFrame, overwrite: bool) -> tuple[str, bool]:
     # Rows sorted by pair and week inside each file compress better and give
     # row groups tight min/max statistics for later filters on the keys.
@@ -71,16 +82,15 @@ def clean_stage(
     clean = quality.winsorize(stored, caps)
     path, written = _run("clean", root, clean, overwrite)
     if report and written:
-        from shelfwise.functions.stats import describe
-        from shelfwise.operators.profiling import weekly_overview
-
-        log.info("weekly units: %s", describe(stored, "weekly_units").first().asDict())
-        log.info("weekly overview: %s", weekly_overview(stored).first().asDict())
         hist = quality.units_histogram(stored)
-        log.info("outliers: %s", quality.outlier_summary(hist, quality.caps_from_histogram(hist)).first().asDict())
         cov = quality.pair_coverage(stored)
-        log.info("coverage: %s", quality.coverage_describe(cov).first().asDict())
-        log.info("low coverage: %s", quality.low_coverage_count(cov).first().asDict())
+        _log_rows({
+            "weekly units": describe(stored, "weekly_units"),
+            "weekly overview": weekly_overview(stored),
+            "outliers": quality.outlier_summary(hist, quality.caps_from_histogram(hist)),
+            "coverage": quality.coverage_describe(cov),
+            "low coverage": quality.low_coverage_count(cov),
+        })
     return path
 
 
