@@ -556,3 +556,18 @@ SELECT life_weeks, CAST(count(DISTINCT sku_id) AS BIGINT) AS n_skus, CAST(sum(or
        100.0 * sum(sold) / greatest(1.0, sum(demand)) AS fill_rate_pct
 FROM tagged GROUP BY life_weeks
 """
+
+
+def _window_totals(window: int) -> str:
+    """Ledger totals with the forecast averaging ``window`` previous rows."""
+    body = _LEDGER.replace(
+        "ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING", f"ROWS BETWEEN {window} PRECEDING AND 1 PRECEDING"
+    ).replace("OVER w4 = 4 THEN", f"OVER w4 = {window} THEN")
+    return f"""(WITH RECURSIVE{body}
+    SELECT CAST({window} AS INTEGER) AS window, CAST(sum(order_qty) AS BIGINT) AS orders, sum(demand) AS demand,
+           sum(sold) AS sold, sum(waste) AS waste, sum(profit) AS profit,
+           100.0 * sum(sold) / greatest(1.0, sum(demand)) AS fill_rate_pct
+    FROM ledger)"""
+
+
+FORECAST_WINDOW_TOTALS = "\nUNION ALL\n".join(_window_totals(w) for w in (2, 4, 8, 12))
