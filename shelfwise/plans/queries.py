@@ -436,10 +436,13 @@ def sales_text_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 
 def weekly_sales_from_text(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
-    """The weekly stage fed from raw extracts; rejected lines are not counted."""
-    daily = text.scan_sales_text(tables.read_table(spark, base, schemas.SALES_TEXT))
+    """The weekly stage fed from raw extracts; rejected lines are stored aside, not counted."""
+    lines = tables.read_table(spark, base, schemas.SALES_TEXT)
+    daily = text.scan_sales_text(lines)
     table = weekly.weekly_table(daily, tables.products(spark, base), tables.stores(spark, base))
     root = sinks.work_folder(spark, "from_text", base, work_dir)
+    rejected = text.quarantine(lines)
+    sinks.write_once(rejected, f"{root}/quarantine-{rejected.semanticHash() & 0xFFFFFFFF:08x}")
     path, _ = sinks.write_once(table, f"{root}/weekly-{table.semanticHash() & 0xFFFFFFFF:08x}")
     return spark.read.parquet(path).select(*schemas.WEEKLY_COLUMNS)
 
