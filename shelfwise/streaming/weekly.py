@@ -61,16 +61,19 @@ def _latest_manifest(spark: SparkSession, table_dir: str) -> dict[str, str]:
     return {}
 
 
-def current_partitions(spark: SparkSession, table_dir: str) -> list[str]:
+def current_partitions(spark: SparkSession, table_dir: str, manifest: dict[str, str] | None = None) -> list[str]:
     """Folders of the current version of every week."""
     root = table_dir.rstrip("/")
-    manifest = _latest_manifest(spark, root)
+    if manifest is None:
+        manifest = _latest_manifest(spark, root)
     return [f"{root}/{merge}/data/week={week}" for week, merge in sorted(manifest.items())]
 
 
-def _read_current(spark: SparkSession, table_dir: str, weeks: list[str] | None = None) -> DataFrame:
+def _read_current(
+    spark: SparkSession, table_dir: str, weeks: list[str] | None = None, manifest: dict[str, str] | None = None
+) -> DataFrame:
     """Rows of the current version of the given weeks (all weeks by default), in one scan."""
-    paths = current_partitions(spark, table_dir)
+    paths = current_partitions(spark, table_dir, manifest)
     if weeks is not None:
         wanted = {f"week={w}" for w in weeks}
         paths = [p for p in paths if p.rsplit("/", 1)[1] in wanted]
@@ -90,13 +93,26 @@ def read_weekly(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
+def _labels(weeks: list) -> list[str]:
+    return [NULL_WEEK if w is None else w.isoformat() for w in weeks]
+
+
 def merge_weekly(spark: SparkSession, table_dir: str, rows: DataFrame) -> int:
-    """Merge daily sales ``rows`` into the stored weekly table; return weeks rewritten."""
+    """Merge daily sales ``rows`` into the stored weekly table; return weeks rewritten.
+
+    Only the weeks the incoming rows fall in are read and rewritten, so the
+    cost of a merge follows the size of the batch, not of the table.
+    """
     daily = rows.select(
         "store_id", "sku_id", week_monday(F.col("sale_date")).alias("week"),
         "units", "source_file", "loaded_at",
     )
-    current = _read_current(spark, table_dir)
+    # Distinct weeks of one batch: bounded by the calendar, not by the data.
+    incoming = _labels([r.week for r in daily.select("week").distinct().collect()])
+    if not incoming:
+        return 0
+    manifest = _latest_manifest(spark, table_dir)
+    current = _read_current(spark, table_dir, incoming, manifest)
     marks = current.where(F.col("kind") == MARK).select(
         F.col("week").alias("_mw"), F.col("source_file").alias("_mf"), "loaded_hwm"
     )
@@ -109,11 +125,9 @@ def merge_weekly(spark: SparkSession, table_dir: str, rows: DataFrame) -> int:
     )
     delta_marks = fresh.groupBy("week", "source_file").agg(F.max("loaded_at").alias("loaded_hwm")).persist()
     try:
-        # Distinct weeks of one merge: bounded by the calendar, not by the data.
-        weeks = [r.week for r in delta_marks.select("week").distinct().collect()]
-        if not weeks:
+        labels = _labels([r.week for r in delta_marks.select("week").distinct().collect()])
+        if not labels:
             return 0
-        labels = [NULL_WEEK if w is None else w.isoformat() for w in weeks]
         new = delta_units.select(
             F.lit(UNITS).alias("kind"), "store_id", "sku_id", "weekly_units",
             F.lit(None).cast("string").alias("source_file"),
@@ -125,19 +139,19 @@ def merge_weekly(spark: SparkSession, table_dir: str, rows: DataFrame) -> int:
                 "source_file", "loaded_hwm", "week",
             )
         )
-        manifest = _latest_manifest(spark, table_dir)
-        combined = _read_current(spark, table_dir, labels).unionByName(new)
+        combined = _read_current(spark, table_dir, labels, manifest).unionByName(new)
         merged = combined.groupBy("kind", "week", "store_id", "sku_id", "source_file").agg(
             F.sum("weekly_units").cast("bigint").alias("weekly_units"),
             F.max("loaded_hwm").alias("loaded_hwm"),
         ).select(*_STORED)
-        # Rebalancing by week lets adaptive execution size the write tasks by
-        # bytes: small weeks share a task and few files, while a week holding
-        # a large share of all rows is split across several tasks.
         merge = sinks.new_version_name("merge-")
         target = f"{table_dir.rstrip('/')}/{merge}"
+        manifest = dict(manifest)
         manifest.update({label: merge for label in labels})
         sinks.write_small_text(spark, f"{target}/manifest.json", json.dumps(manifest, sort_keys=True))
+        # Rebalancing by week lets adaptive execution size the write tasks by
+        # bytes: small weeks share a task and few files, while a week holding
+        # a large share of all rows is split across several tasks.
         (
             merged.hint("rebalance", "week")
             .write.mode("errorifexists")
@@ -145,7 +159,7 @@ def merge_weekly(spark: SparkSession, table_dir: str, rows: DataFrame) -> int:
             .partitionBy("week")
             .parquet(f"{target}/data")
         )
-        return len(weeks)
+        return len(labels)
     finally:
         delta_marks.unpersist()
 
