@@ -114,12 +114,16 @@ def require_complete(spark: SparkSession, path: str, what: str) -> None:
 def work_folder(spark: SparkSession, job: str, inputs: str, work_dir: str | None = None) -> str:
     """Folder for a job's stored outputs.
 
-    Defaults to a subfolder of the cluster's shared checkpoint folder, named
-    after the job and a digest of its input location, so runs over different
-    inputs never share outputs.
+    Defaults to a subfolder of the cluster's shared checkpoint folder (or,
+    if none is configured, of the warehouse folder), named after the job and
+    a digest of its input location, so runs over different inputs never
+    share outputs.
     """
     root = work_dir or checkpoint_root(spark)
     if not root:
-        raise ValueError("no work_dir given and spark.checkpoint.dir is unset")
+        # The warehouse folder is the other location a cluster keeps on shared
+        # storage; used only when no checkpoint folder is configured.
+        root = spark.conf.get("spark.sql.warehouse.dir")
+        log.warning("spark.checkpoint.dir is unset; storing job outputs under %s", root)
     digest = hashlib.sha1(inputs.encode()).hexdigest()[:12]
     return f"{root.rstrip('/')}/shelfwise/{job}-{digest}"

@@ -172,3 +172,10 @@ def test_clean_stage_requires_weekly_input(spark, scratch_dir):
 
     with pytest.raises(FileNotFoundError):
         stages.clean_stage(spark, os.path.join(scratch_dir, "missing"), scratch_dir)
+
+
+def test_work_folder_falls_back_to_warehouse(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "checkpoint_root", lambda session: None)
+    folder = sinks.work_folder(spark, "job", "/some/tables")
+    assert folder.startswith(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/shelfwise/job-")
+    assert sinks.work_folder(spark, "job", "/some/tables", "/given").startswith("/given/shelfwise/job-")
