@@ -150,8 +150,12 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def replay(pairs: DataFrame, forecasts: str = f"forecasts_{FORECAST_WINDOW}") -> Column:
-    """The fold: an ``array<struct>`` of ledger rows for one pair's horizon."""
+def replay(forecasts: str = f"forecasts_{FORECAST_WINDOW}") -> Column:
+    """The fold: an ``array<struct>`` of ledger rows for one pair's horizon.
+
+    Evaluated on rows made by ``attach_parameters``; ``forecasts`` names the
+    forecast array to order against.
+    """
     weeks = F.col("weeks")
     demands = F.col("demands")
     fcs = F.col(forecasts)
@@ -214,7 +218,7 @@ def replay(pairs: DataFrame, forecasts: str = f"forecasts_{FORECAST_WINDOW}") ->
 def ledger_rows(pairs: DataFrame, forecasts: str = f"forecasts_{FORECAST_WINDOW}") -> DataFrame:
     """Explode the per-pair fold into one ledger row per pair and horizon week."""
     return pairs.where(F.size("weeks") > 0).select(
-        "store_id", "sku_id", F.inline(replay(pairs, forecasts))
+        "store_id", "sku_id", F.inline(replay(forecasts))
     )
 
 

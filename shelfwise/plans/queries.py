@@ -303,7 +303,7 @@ def forecast_window_sweep(
         ledger.opening_stock(tables.stock(spark, base, file_order=True)),
     )
     runs = F.explode(
-        F.array(*[F.struct(F.lit(w).alias("window"), ledger.replay(pairs, f"forecasts_{w}").alias("rows")) for w in windows])
+        F.array(*[F.struct(F.lit(w).alias("window"), ledger.replay(f"forecasts_{w}").alias("rows")) for w in windows])
     )
     exploded = pairs.where(F.size("weeks") > 0).select(runs.alias("run")).select(
         F.col("run.window").alias("window"), F.inline("run.rows")
