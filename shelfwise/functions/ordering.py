@@ -49,3 +49,12 @@ def margin_pct(price: Column, cost: Column) -> Column:
         price.isNotNull() & (price != 0) & cost.isNotNull(),
         (price - cost) / price * F.lit(100.0),
     )
+
+
+def money_total(amounts: Column) -> Column:
+    """Sum of amounts already rounded to cents, rounded to cents again.
+
+    The exact sum of two-decimal amounts has two decimals; rounding removes
+    the floating-point noise that the order of summation leaves behind.
+    """
+    return F.round(F.sum(amounts), 2)

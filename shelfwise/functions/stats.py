@@ -101,6 +101,7 @@ def quantile_positions(quantiles: dict[str, float]) -> dict[str, Callable[[Colum
 
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+STAT_DECIMALS = 9
 
 
 def histogram_summary(
@@ -132,9 +133,13 @@ def histogram_summary(
         F.max(value).alias("max"),
         *picks,
     )
+    # Means and deviations are reported to nine decimals: beyond that the
+    # digits depend on the order of floating-point summation.
     cols = [
-        "count", "null_count", "mean",
-        F.when(F.col("count") > 1, F.sqrt(F.col("_ss") / (F.col("count") - 1))).alias("std"),
+        "count", "null_count", F.round("mean", STAT_DECIMALS).alias("mean"),
+        F.round(
+            F.when(F.col("count") > 1, F.sqrt(F.col("_ss") / (F.col("count") - 1))), STAT_DECIMALS
+        ).alias("std"),
         "min", *quantiles, "max",
     ]
     if median:

@@ -273,7 +273,7 @@ def totals(ledger: DataFrame, keys: list[str]) -> DataFrame:
         F.coalesce(F.sum("demand"), F.lit(0.0)).alias("demand"),
         F.coalesce(F.sum("sold"), F.lit(0.0)).alias("sold"),
         F.coalesce(F.sum("waste"), F.lit(0.0)).alias("waste"),
-        F.coalesce(F.sum("profit"), F.lit(0.0)).alias("profit"),
+        F.coalesce(ordering.money_total(F.col("profit")), F.lit(0.0)).alias("profit"),
     )
     return sums.withColumn("fill_rate_pct", ordering.fill_rate_pct(F.col("sold"), F.col("demand")))
 

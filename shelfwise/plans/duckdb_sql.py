@@ -134,7 +134,8 @@ PAIR_COVERAGE = "WITH" + _COVERAGE + "\nSELECT * FROM coverage"
 
 COVERAGE_DESCRIPTION = "WITH" + _COVERAGE + """,
 q AS """ + _nearest_rank("SELECT coverage_pct FROM coverage", "coverage_pct", {"q25": 0.25, "q50": 0.5, "q75": 0.75}) + """
-SELECT CAST(count(*) AS BIGINT) AS count, avg(coverage_pct) AS mean, stddev_samp(coverage_pct) AS std,
+SELECT CAST(count(*) AS BIGINT) AS count, round(avg(coverage_pct), 9) AS mean,
+       round(stddev_samp(coverage_pct), 9) AS std,
        min(coverage_pct) AS min, (SELECT q25 FROM q) AS q25, (SELECT q50 FROM q) AS q50,
        (SELECT q75 FROM q) AS q75, max(coverage_pct) AS max
 FROM coverage
@@ -175,7 +176,7 @@ SALES_NULL_COUNTS = "\nUNION ALL\n".join(
 UNITS_DISTRIBUTION = "WITH q AS " + _nearest_rank(
     "SELECT units FROM store_sales_daily", "units", {"p95": 0.95, "p99": 0.99}
 ) + """
-SELECT avg(units) AS mean, median(units) AS median, stddev_samp(units) AS std,
+SELECT round(avg(units), 9) AS mean, median(units) AS median, round(stddev_samp(units), 9) AS std,
        min(units) AS min, max(units) AS max,
        CAST((SELECT p95 FROM q) AS INTEGER) AS p95, CAST((SELECT p99 FROM q) AS INTEGER) AS p99
 FROM store_sales_daily
@@ -185,7 +186,8 @@ WEEKLY_UNITS_DESCRIPTION = "WITH" + _WEEKLY_TABLE + """,
 q AS """ + _nearest_rank("SELECT weekly_units FROM weekly", "weekly_units", {"q25": 0.25, "q50": 0.5, "q75": 0.75}) + """
 SELECT CAST(count(weekly_units) AS BIGINT) AS count,
        CAST(count(*) FILTER (WHERE weekly_units IS NULL) AS BIGINT) AS null_count,
-       avg(weekly_units) AS mean, stddev_samp(weekly_units) AS std, CAST(min(weekly_units) AS BIGINT) AS min,
+       round(avg(weekly_units), 9) AS mean, round(stddev_samp(weekly_units), 9) AS std,
+       CAST(min(weekly_units) AS BIGINT) AS min,
        CAST((SELECT q25 FROM q) AS BIGINT) AS q25, CAST((SELECT q50 FROM q) AS BIGINT) AS q50,
        CAST((SELECT q75 FROM q) AS BIGINT) AS q75, CAST(max(weekly_units) AS BIGINT) AS max
 FROM weekly
@@ -485,33 +487,33 @@ SELECT store_id, sku_id, week, forecast, demand, opening_stock, pack_size, life_
 
 POLICY_TOTALS = "WITH RECURSIVE" + _LEDGER + """
 SELECT COALESCE(sum(demand), 0.0) AS demand, COALESCE(sum(sold), 0.0) AS sold,
-       COALESCE(sum(waste), 0.0) AS waste, COALESCE(sum(profit), 0.0) AS profit,
+       COALESCE(sum(waste), 0.0) AS waste, COALESCE(round(sum(profit), 2), 0.0) AS profit,
        100.0 * COALESCE(sum(sold), 0.0) / greatest(1.0, COALESCE(sum(demand), 0.0)) AS fill_rate_pct
 FROM ledger
 """
 
 LEDGER_TOTALS_BY_PRODUCT = "WITH RECURSIVE" + _LEDGER + """
 SELECT sku_id, CAST(count(DISTINCT store_id) AS BIGINT) AS n_pairs, sum(demand) AS demand, sum(sold) AS sold,
-       sum(waste) AS waste, sum(profit) AS profit, 100.0 * sum(sold) / greatest(1.0, sum(demand)) AS fill_rate_pct
+       sum(waste) AS waste, round(sum(profit), 2) AS profit, 100.0 * sum(sold) / greatest(1.0, sum(demand)) AS fill_rate_pct
 FROM ledger GROUP BY sku_id
 """
 
 LEDGER_TOTALS_BY_REGION = "WITH RECURSIVE" + _LEDGER + "," + _REGIONS + """
 SELECT r.region, CAST(count(DISTINCT l.store_id) AS BIGINT) AS n_stores, sum(demand) AS demand, sum(sold) AS sold,
-       sum(waste) AS waste, sum(profit) AS profit, 100.0 * sum(sold) / greatest(1.0, sum(demand)) AS fill_rate_pct
+       sum(waste) AS waste, round(sum(profit), 2) AS profit, 100.0 * sum(sold) / greatest(1.0, sum(demand)) AS fill_rate_pct
 FROM ledger l LEFT JOIN store_regions r ON l.store_id = r.store_id GROUP BY r.region
 """
 
 LEDGER_TOTALS_BY_WEEK = "WITH RECURSIVE" + _LEDGER + """
 SELECT week, CAST(sum(order_qty) AS BIGINT) AS orders, sum(closing_stock) AS closing_stock, sum(demand) AS demand,
-       sum(sold) AS sold, sum(waste) AS waste, sum(profit) AS profit,
+       sum(sold) AS sold, sum(waste) AS waste, round(sum(profit), 2) AS profit,
        100.0 * sum(sold) / greatest(1.0, sum(demand)) AS fill_rate_pct
 FROM ledger GROUP BY week
 """
 
 LEDGER_TOTALS_BY_PAIR = "WITH RECURSIVE" + _LEDGER + """
 SELECT store_id, sku_id, CAST(sum(order_qty) AS BIGINT) AS orders, arg_max(closing_stock, week) AS final_stock,
-       sum(demand) AS demand, sum(sold) AS sold, sum(waste) AS waste, sum(profit) AS profit,
+       sum(demand) AS demand, sum(sold) AS sold, sum(waste) AS waste, round(sum(profit), 2) AS profit,
        100.0 * sum(sold) / greatest(1.0, sum(demand)) AS fill_rate_pct
 FROM ledger GROUP BY store_id, sku_id
 """
@@ -520,7 +522,7 @@ DORMANT_PAIRS = "WITH RECURSIVE" + _LEDGER + """
 SELECT h.store_id, h.sku_id, max(h.week) AS last_week,
        (SELECT CAST(sum(order_qty) AS BIGINT) FROM ledger l WHERE l.store_id = h.store_id AND l.sku_id = h.sku_id) AS orders,
        (SELECT sum(waste) FROM ledger l WHERE l.store_id = h.store_id AND l.sku_id = h.sku_id) AS waste,
-       (SELECT sum(profit) FROM ledger l WHERE l.store_id = h.store_id AND l.sku_id = h.sku_id) AS profit
+       (SELECT round(sum(profit), 2) FROM ledger l WHERE l.store_id = h.store_id AND l.sku_id = h.sku_id) AS profit
 FROM history h GROUP BY h.store_id, h.sku_id
 HAVING count(*) FILTER (WHERE h.week IN (SELECT week FROM horizon)) = 0
 """
@@ -551,7 +553,7 @@ lives AS (
 ),
 tagged AS (SELECT l.*, COALESCE(v.life_weeks, 1) AS life_weeks FROM ledger l LEFT JOIN lives v ON l.sku_id = v.sku_id)
 SELECT life_weeks, CAST(count(DISTINCT sku_id) AS BIGINT) AS n_skus, CAST(sum(order_qty) AS BIGINT) AS orders,
-       sum(demand) AS demand, sum(sold) AS sold, sum(waste) AS waste, sum(profit) AS profit,
+       sum(demand) AS demand, sum(sold) AS sold, sum(waste) AS waste, round(sum(profit), 2) AS profit,
        CASE WHEN sum(order_qty) > 0 THEN 100.0 * sum(waste) / sum(order_qty) END AS waste_pct_of_orders,
        100.0 * sum(sold) / greatest(1.0, sum(demand)) AS fill_rate_pct
 FROM tagged GROUP BY life_weeks
@@ -565,7 +567,7 @@ def _window_totals(window: int) -> str:
     ).replace("OVER w4 = 4 THEN", f"OVER w4 = {window} THEN")
     return f"""(WITH RECURSIVE{body}
     SELECT CAST({window} AS INTEGER) AS window, CAST(sum(order_qty) AS BIGINT) AS orders, sum(demand) AS demand,
-           sum(sold) AS sold, sum(waste) AS waste, sum(profit) AS profit,
+           sum(sold) AS sold, sum(waste) AS waste, round(sum(profit), 2) AS profit,
            100.0 * sum(sold) / greatest(1.0, sum(demand)) AS fill_rate_pct
     FROM ledger)"""
 

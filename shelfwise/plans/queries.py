@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwise import schemas
 from shelfwise.functions.dates import PRIOR_SUNDAY
-from shelfwise.functions.ordering import fill_rate_pct
+from shelfwise.functions.ordering import fill_rate_pct, money_total
 from shelfwise.functions.stats import describe
 from shelfwise.operators import approx, catalogs, forecast, learned, ledger, planning, profiling, quality, series, weekly
 from shelfwise.plans import stages
@@ -223,7 +223,7 @@ def ledger_kpis_by_sku(spark: SparkSession, base: str, work_dir: str | None = No
         F.sum("demand").alias("demand"),
         F.sum("sold").alias("sold"),
         F.sum("waste").alias("waste"),
-        F.sum("profit").alias("profit"),
+        money_total(F.col("profit")).alias("profit"),
     )
     return sums.withColumn("fill_rate_pct", fill_rate_pct(F.col("sold"), F.col("demand")))
 
@@ -237,7 +237,7 @@ def ledger_kpis_by_region(spark: SparkSession, base: str, work_dir: str | None =
         F.sum("demand").alias("demand"),
         F.sum("sold").alias("sold"),
         F.sum("waste").alias("waste"),
-        F.sum("profit").alias("profit"),
+        money_total(F.col("profit")).alias("profit"),
     )
     return sums.withColumn("fill_rate_pct", fill_rate_pct(F.col("sold"), F.col("demand")))
 
@@ -250,7 +250,7 @@ def ledger_weekly_totals(spark: SparkSession, base: str, work_dir: str | None =
         F.sum("demand").alias("demand"),
         F.sum("sold").alias("sold"),
         F.sum("waste").alias("waste"),
-        F.sum("profit").alias("profit"),
+        money_total(F.col("profit")).alias("profit"),
     )
     return sums.withColumn("fill_rate_pct", fill_rate_pct(F.col("sold"), F.col("demand")))
 
@@ -263,7 +263,7 @@ def ledger_pair_totals(spark: SparkSession, base: str, work_dir: str | None = No
         F.sum("demand").alias("demand"),
         F.sum("sold").alias("sold"),
         F.sum("waste").alias("waste"),
-        F.sum("profit").alias("profit"),
+        money_total(F.col("profit")).alias("profit"),
     )
     return sums.withColumn("fill_rate_pct", fill_rate_pct(F.col("sold"), F.col("demand")))
 
@@ -313,7 +313,7 @@ def forecast_window_sweep(
         F.sum("demand").alias("demand"),
         F.sum("sold").alias("sold"),
         F.sum("waste").alias("waste"),
-        F.sum("profit").alias("profit"),
+        money_total(F.col("profit")).alias("profit"),
     )
     return sums.withColumn("fill_rate_pct", fill_rate_pct(F.col("sold"), F.col("demand"))).select(
         F.col("window").cast("int").alias("window"), "orders", "demand", "sold", "waste", "profit", "fill_rate_pct"
@@ -331,7 +331,7 @@ def dormant_pairs(spark: SparkSession, base: str, work_dir: str | None = None) -
     sums = stored_ledger(spark, base, work_dir).groupBy("store_id", "sku_id").agg(
         F.sum("order_qty").cast("bigint").alias("orders"),
         F.sum("waste").alias("waste"),
-        F.sum("profit").alias("profit"),
+        money_total(F.col("profit")).alias("profit"),
     )
     return per_pair.join(sums, ["store_id", "sku_id"]).select(
         "store_id", "sku_id", "last_week", "orders", "waste", "profit"
@@ -562,7 +562,7 @@ def waste_by_shelf_life(spark: SparkSession, base: str, work_dir: str | None = N
         F.sum("demand").alias("demand"),
         F.sum("sold").alias("sold"),
         F.sum("waste").alias("waste"),
-        F.sum("profit").alias("profit"),
+        money_total(F.col("profit")).alias("profit"),
     )
     return sums.select(
         F.col("life_weeks").cast("int").alias("life_weeks"), "n_skus", "orders", "demand", "sold", "waste", "profit",
