@@ -127,6 +127,22 @@ def _can_link(size: str, place: str, other_size: str, other_place: str, percent:
     return (F.col(size) - F.col(place) >= needed) & (F.col(other_size) - F.col(other_place) >= needed)
 
 
+def promising(pairs: DataFrame, rare: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose overlap can still reach the threshold once their ``rare`` n-grams are counted.
+
+    Beyond the rare ones, two sets have no more in common than either has left.
+    """
+    of = lambda x: rare.select("shingle", F.col("key").alias(x), F.col("size").alias(f"size_{x}"))
+    left = F.ceil(percent * F.greatest("size_a", "size_b") / 100.0 - 1e-6) - 1
+    needed = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100.0 + percent) - 1e-6)
+    return (
+        pairs.join(of("a"), "a").join(of("b"), ["b", "shingle"])
+        .groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("common"))
+        .filter(F.col("common") + left >= needed)
+        .select("a", "b")
+    )
+
+
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose n-gram sets are similar enough."""
     one, two = (sets.select(F.col("key").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
@@ -178,13 +194,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         rare_shingles(docs, width, percent)
         .withColumn("typical", F.first(F.struct("key", "size", "place")).over(meeting.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("next", F.lead("key").over(meeting))
-        .filter("key <> typical.key or key <> next")
+        # Of a set sent by several partitions, one row; none of an n-gram that one set alone has.
+        .filter("(next is null or key <> next) and (next is not null or key <> typical.key)")
         .select("shingle", "key", "size", "place", *[F.col(f"typical.{c}").alias(f"typical_{c}") for c in ("key", "size", "place")])
     )
     shared = staged(shared, "shared-shingles")
 
-    first = members.groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    sample = first.join(shared.select("key").distinct(), "key").select("doc_id")
+    first = members.filter("key is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets in _sets(batches, width):
@@ -193,8 +209,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                 "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
             })
 
-    texts = with_ids(docs.select("doc_id", "text"), sample).select("text")
-    sets = staged(texts.mapInArrow(whole_sets, "key long, shingles array<long>").dropDuplicates(["key"]), "shingle-sets")
+    def similar(pairs: DataFrame) -> DataFrame:
+        pairs = staged(promising(pairs, shared, percent), "promising-pairs")
+        keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+        texts = with_ids(docs.select("doc_id", "text"), first.join(keys, "key")).select("text")
+        return linked(pairs, texts.mapInArrow(whole_sets, "key long, shingles array<long>").dropDuplicates(["key"]), percent)
 
     # Each set against the typical one it shares most rare n-grams with.
     tried = staged(
@@ -205,7 +224,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .select(F.greatest("key", "typical").alias("a"), F.least("key", "typical").alias("b")).distinct(),
         "typical-pairs",
     )
-    links = staged(linked(tried, sets, percent), "typical-links")
+    links = staged(similar(tried), "typical-links")
     roots = connected(links)
 
     # What is left: pairs that meet in an n-gram and aren't connected yet.
@@ -223,10 +242,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .select(F.greatest("key", "other_key").alias("a"), F.least("key", "other_key").alias("b"))
         .distinct().join(tried, ["a", "b"], "left_anti")
     )
-    roots = connected(links.union(linked(staged(left, "unconnected-pairs"), sets, percent)))
+    roots = connected(links.union(similar(staged(left, "unconnected-pairs"))))
 
     by_root = (
-        first.filter("key is not null").join(roots, F.col("key") == F.col("node"), "left")
+        first.join(roots, F.col("key") == F.col("node"), "left")
         .select("key", "doc_id", F.coalesce("root", "key").alias("root"))
     )
     smallest = by_root.groupBy("root").agg(F.min("doc_id").alias("component_id"))
