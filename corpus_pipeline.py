@@ -19,8 +19,7 @@ from shelfwise.llm.staging import staged, without_ids
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
-    model = train_on(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = train_on(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return without_ids(docs, quality_scores(docs, model).filter(f"score < {LEAST_QUALITY}"))
 
 

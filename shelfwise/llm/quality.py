@@ -24,7 +24,7 @@ DIMENSIONS = 8
 #: Characters (bytes of UTF-8) in a run.
 RUNS = (3, 5)
 #: Labelled documents used for training, at most this many of each label.
-MOST_EXAMPLES = 1500
+MOST_EXAMPLES = 600
 EPOCHS = 8
 RATE = 0.5
 
@@ -99,18 +99,19 @@ def train(texts: list[str | None], labels: list[int], seed: int = 0) -> QualityM
     return QualityModel((table @ (out[1] - out[0])).astype(np.float32), float(bias[1] - bias[0]))
 
 
-def train_on(labelled: DataFrame, most: int = MOST_EXAMPLES) -> QualityModel:
-    """Train on the whole texts of at most ``most`` rows of each label (doc_id, text, quality 0 or 1).
+def train_on(docs: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES) -> QualityModel:
+    """Train on the whole texts of at most ``most`` documents of each label.
 
-    The rows are those with the smallest hash of ``doc_id``, so reruns agree.
-    Rows without text or label are passed over; with no rows left, every text scores 0.5.
+    ``docs`` has doc_id and text, ``labels`` doc_id and quality (0 or 1). The
+    labels used are those with the smallest hash of ``doc_id``, so reruns
+    agree. Other labels, null ones and those without a text are passed over;
+    with none left, every text scores 0.5.
     """
-    usable = labelled.filter("text is not null and quality in (0, 1)").select("doc_id", "text", F.col("quality").cast("int"))
-    luck = F.xxhash64("doc_id")
-    rows = []
-    for label in (0, 1):
-        rows += usable.filter(F.col("quality") == label).orderBy(luck, "doc_id").limit(most).select("text", "quality").collect()
-    return train([r[0] for r in rows], [r[1] for r in rows])
+    of = lambda label: labels.filter(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    chosen = of(0).union(of(1)).select("doc_id", F.col("quality").cast("int").alias("_label"))
+    rows = docs.filter("text is not null").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "_label").collect()
+    rows.sort(key=lambda r: (r[0], r[1]))
+    return train([r[1] for r in rows], [r[2] for r in rows])
 
 
 def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -96,6 +96,6 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out")
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").filter(~held_out).select("doc_id", "quality")
-    return quality_scores(docs, train_on(docs.join(labels, "doc_id"))).select(
+    return quality_scores(docs, train_on(docs, labels)).select(
         "doc_id", held_out, "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted")
     )

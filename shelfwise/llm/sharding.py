@@ -8,7 +8,7 @@ text) are subdivided by document id. Whole ranges then fill the shards.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -26,16 +26,13 @@ def _text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
-def _range_of(key: Column, splitters: list[int]) -> Column:
-    """How many splitters are at most ``key``, by binary search."""
-    if not splitters:
-        return F.lit(0)
-    bounds = F.array(*[F.lit(s).cast("long") for s in splitters])
-    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(splitters).bit_length()))])
-    return F.aggregate(
-        steps, F.lit(0),
-        lambda at, step: F.when((at + step <= len(splitters)) & (F.get(bounds, at + step - 1) <= key), at + step).otherwise(at),
+def _ranges(spark: SparkSession, splitters: list[int]) -> DataFrame:
+    """The ranges between ``splitters``, once for each value of a key's leading bits that they hold."""
+    edges = [-(1 << 63), *splitters, 1 << 63]
+    ranges = spark.createDataFrame(
+        [(i, low, high - 1) for i, (low, high) in enumerate(zip(edges, edges[1:]))], "_range int, _low long, _high long"
     )
+    return ranges.withColumn("_lead", F.explode(F.sequence(F.shiftright("_low", 52), F.shiftright("_high", 52))))
 
 
 def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
@@ -57,30 +54,33 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     )
     sizes = staged(keyed.select("doc_id", "size", "_key"), "shard-sizes")
     total = sizes.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    ranges = shards * RANGES_PER_SHARD
-    share = max(1.0, total / ranges)
+    n_ranges = shards * RANGES_PER_SHARD
+    share = max(1.0, total / n_ranges)
 
     # A key is drawn with probability size / (share / samples), several times if above one.
     draws = F.col("size") * SAMPLES_PER_RANGE / share
     luck = F.pmod(F.xxhash64("doc_id", "_key", F.lit("sample")), F.lit(1 << 20)) / float(1 << 20)
     drawn = sizes.select("_key", F.floor(draws + luck).cast("long").alias("times")).filter("times > 0")
-    points = [i / ranges for i in range(1, ranges)]
+    points = [i / n_ranges for i in range(1, n_ranges)]
     found = drawn.agg(F.percentile("_key", points, F.col("times")).alias("at")).first()["at"]
     splitters = sorted({int(at) for at in found or []})
 
-    def in_cells(rows: DataFrame, parts: DataFrame | None = None) -> DataFrame:
-        rows = rows.withColumn("_range", _range_of(F.col("_key"), splitters))
-        if parts is None:
-            return rows
+    ranges = F.broadcast(_ranges(docs.sparkSession, splitters))
+
+    def in_ranges(rows: DataFrame) -> DataFrame:
+        here = (F.shiftright("_key", 52) == F.col("_lead")) & F.col("_key").between(F.col("_low"), F.col("_high"))
+        return rows.join(ranges, here).drop("_low", "_high", "_lead")
+
+    def in_cells(rows: DataFrame) -> DataFrame:
         part = F.pmod(F.xxhash64("doc_id"), F.col("_parts")).cast("int")
-        return rows.join(F.broadcast(parts), "_range").withColumn("_part", part).drop("_parts")
+        return in_ranges(rows).join(F.broadcast(parts), "_range").withColumn("_part", part).drop("_parts")
 
     overfull = F.greatest(F.lit(1), F.ceil(F.sum("size") / (2 * share))).alias("_parts")
-    parts = staged(in_cells(sizes).groupBy("_range").agg(overfull), "shard-ranges")
+    parts = staged(in_ranges(sizes).groupBy("_range").agg(overfull), "shard-ranges")
     in_order = Window.orderBy("_range", "_part").rowsBetween(Window.unboundedPreceding, -1)
     before = lambda c, w: F.coalesce(F.sum(c).over(w), F.lit(0))
     cells = (
-        in_cells(sizes, parts)
+        in_cells(sizes)
         .groupBy("_range", "_part")
         .agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
         .withColumn("middle", before("bytes", in_order) + F.col("bytes") / 2)
@@ -92,7 +92,7 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     cells = F.broadcast(staged(cells, "shard-cells"))
     in_cell = Window.partitionBy("_range", "_part").orderBy("_key", "doc_id")
     return (
-        in_cells(keyed, parts)
+        in_cells(keyed)
         .withColumn("_place", F.row_number().over(in_cell))
         .join(cells, ["_range", "_part"])
         .select(*kept, "size", "text_crc32", "shard", (F.col("first") + F.col("_place") - 1).cast("long").alias("slot"))

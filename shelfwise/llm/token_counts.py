@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 #: How texts split into pre-tokens.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A trie that reaches this many nodes is replaced by a new one; counts stay the same.
-MOST_NODES = 300_000
+MOST_NODES = 600_000
 #: Longer pre-tokens (bytes) are scored the same way but not kept.
 LONGEST_KEPT = 48
 
@@ -38,46 +38,67 @@ def piece_scores(path: str) -> dict[bytes, float]:
 
 
 class PieceCounts(dict):
-    """Number of pieces of each pre-token, found when first asked for."""
+    """Number of pieces of each pre-token, found when first asked for.
+
+    The trie is flat: ``children`` leads from a node and a byte to the next
+    node, and two lists have each node's best score and, for that, its fewest pieces.
+    """
 
     def __init__(self, scores: dict[bytes, float]):
         super().__init__()
-        self.scores = scores
-        self.longest = max(map(len, scores))
-        self.root: dict = {}
-        self.nodes = 0
+        # Every ending of a piece, with a score where it is a piece itself.
+        self.endings: dict[bytes, float | None] = dict.fromkeys(p[i:] for p in scores for i in range(1, len(p)))
+        self.endings |= scores
+        self._plant()
+
+    def _plant(self) -> None:
+        self.clear()
+        self.children: dict[int, int] = {}
+        self.best, self.fewest = [0.0], [0]
 
     def __missing__(self, word: str) -> int:
-        if self.nodes > MOST_NODES:
-            self.clear()
-            self.root, self.nodes = {}, 0
+        if len(self.best) > MOST_NODES:
+            self._plant()
         data = word.encode()
-        node = self.root if len(data) <= LONGEST_KEPT else None
-        # Of each prefix: its best score and, for that, the fewest pieces.
-        path = [(0.0, 0)]
-        for end in range(1, len(data) + 1):
+        if len(data) > LONGEST_KEPT:
+            return self._score_prefixes(data, [0.0], [0])
+        children, best, fewest = self.children, self.best, self.fewest
+        node, path = 0, [0]
+        for byte in data:
+            node = children.get(node << 8 | byte)
             if node is None:
-                path.append(self._best(data, end, path))
-                continue
-            child = node.get(data[end - 1])
-            if child is None:
-                child = node[data[end - 1]] = {-1: self._best(data, end, path)}
-                self.nodes += 1
-            node = child
-            path.append(node[-1])
-        pieces = -path[-1][1]
-        if node is not None:
-            self[word] = pieces
-        return pieces
-
-    def _best(self, data: bytes, end: int, path: list[tuple[float, int]]) -> tuple[float, int]:
-        scores, found = self.scores, (-math.inf, 0)
-        for start in range(max(0, end - self.longest), end):
-            score = scores.get(data[start:end])
-            if score is not None:
-                before = path[start]
-                found = max(found, (before[0] + score, before[1] - 1))
-        return found
+                break
+            path.append(node)
+        if node is None:
+            # From here on no earlier pre-token had this prefix.
+            known = len(path)
+            scores, pieces = [best[n] for n in path], [fewest[n] for n in path]
+            self._score_prefixes(data, scores, pieces)
+            node = path[-1]
+            for end in range(known, len(data) + 1):
+                children[node << 8 | data[end - 1]] = node = len(best)
+                best.append(scores[end])
+                fewest.append(pieces[end])
+        self[word] = fewest[node]
+        return fewest[node]
+
+    def _score_prefixes(self, data: bytes, scores: list[float], pieces: list[int]) -> int:
+        """Extend the scores of the first prefixes of ``data`` to all; return the pieces of the whole."""
+        ending = self.endings.get
+        for end in range(len(scores), len(data) + 1):
+            top, least = -math.inf, 0
+            for start in range(end - 1, -1, -1):
+                score = ending(data[start:end], 0)
+                if score is None:
+                    continue
+                if score == 0:
+                    break  # no piece ends like this, so none that starts earlier does
+                score += scores[start]
+                if score > top or score == top and pieces[start] + 1 < least:
+                    top, least = score, pieces[start] + 1
+            scores.append(top)
+            pieces.append(least)
+        return pieces[-1]
 
 
 def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
