@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.staging import BROADCAST_IDS
+
 #: Weights of the sources in code-point order (no source last), starting over after the last.
 WEIGHTS = (5, 2, 1)
 #: No source is repeated more often than this on average.
@@ -59,6 +61,8 @@ def with_copies(docs: DataFrame, weights=WEIGHTS, most: float = MOST_REPEATS, se
         [(s, totals[s], t, t / totals[s] if totals[s] else min(1.0, most)) for s, t in targets.items()],
         "_source string, source_size long, target double, _rate double",
     )
+    if len(targets) <= BROADCAST_IDS:  # so that a source with most of the rows isn't gathered
+        rates = F.broadcast(rates)
     luck = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     whole = F.floor("_rate")
     return (
