@@ -18,6 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.staging import staged
+
 #: Shorter lines are never dropped (code points after stripping).
 LEAST_LENGTH = 20
 #: A line is repeated when at least this many documents hold it.
@@ -117,9 +119,11 @@ def repeated_line_bitmaps(docs: DataFrame, least_length: int = LEAST_LENGTH, lea
     line; the bitmap ends with the last lost line, and lines beyond it stay.
     Null and empty texts have one empty line, which is never repeated.
     """
-    found = (
+    # Stored first: choosing the ranges and dealing the rows out both read them.
+    found = staged(
         docs.select("doc_id", "text").filter("doc_id is not null")
-        .mapInArrow(lambda it: _lines(it, least_length), "line long, doc_id long, places array<int>")
+        .mapInArrow(lambda it: _lines(it, least_length), "line long, doc_id long, places array<int>"),
+        "document-lines",
     )
     # Both columns set the ranges, so that a line of very many documents spans several.
     # The checkpoint fixes the ranges for the two looks at them below.
