@@ -99,7 +99,8 @@ def weekly_sales_with_stock(spark: SparkSession, base: str, work_dir: str | None
         tables.stores(spark, base), tables.stock(spark, base),
     )
     root = sinks.work_folder(spark, "exploration", base, work_dir)
-    path, _ = sinks.write_once(table, f"{root}/weekly_with_stock-{table.semanticHash() & 0xFFFFFFFF:08x}")
+    inputs = stages.table_paths(base, schemas.SALES, schemas.PRODUCTS, schemas.STORES, schemas.STOCK)
+    path, _ = sinks.write_once(table, stages.stage_path(spark, root, "weekly_with_stock", inputs))
     return spark.read.parquet(path)
 
 
@@ -148,20 +149,9 @@ def low_coverage_count(spark: SparkSession, base: str) -> DataFrame:
 # the forecast or the ledger reuses the same stored history and ledger.
 
 
-_STORED_STAGES: dict[tuple[int, str, str], dict[str, str]] = {}
-
-
 def _stored(spark: SparkSession, base: str, work_dir: str | None) -> dict[str, str]:
-    """Folders of the complete stored stages, running the chain if needed.
-
-    A complete stage output is never modified afterwards, so the folders are
-    remembered for the session instead of being re-checked by every report.
-    """
-    root = _work_root(spark, base, work_dir)
-    key = (id(spark), base, root)
-    if key not in _STORED_STAGES:
-        _STORED_STAGES[key] = stages.replenishment_chain(spark, base, root)
-    return _STORED_STAGES[key]
+    """Folders of the stored stages for the present tables, running what is missing."""
+    return stages.replenishment_chain(spark, base, _work_root(spark, base, work_dir))
 
 
 def clean_history(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
@@ -441,9 +431,10 @@ def weekly_sales_from_text(spark: SparkSession, base: str, work_dir: str | None
     daily = text.scan_sales_text(lines)
     table = weekly.weekly_table(daily, tables.products(spark, base), tables.stores(spark, base))
     root = sinks.work_folder(spark, "from_text", base, work_dir)
+    inputs = stages.table_paths(base, schemas.SALES_TEXT, schemas.PRODUCTS, schemas.STORES)
     rejected = text.quarantine(lines)
-    sinks.write_once(rejected, f"{root}/quarantine-{rejected.semanticHash() & 0xFFFFFFFF:08x}")
-    path, _ = sinks.write_once(table, f"{root}/weekly-{table.semanticHash() & 0xFFFFFFFF:08x}")
+    sinks.write_once(rejected, stages.stage_path(spark, root, "quarantine", inputs[:1]))
+    path, _ = sinks.write_once(table, stages.stage_path(spark, root, "weekly_from_text", inputs))
     return spark.read.parquet(path).select(*schemas.WEEKLY_COLUMNS)
 
 

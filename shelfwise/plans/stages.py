@@ -5,10 +5,10 @@ clean   : weekly table    -> weekly units capped per product, with reports
 ledger  : clean table     -> replay of the ordering rule, with business totals
 
 Each stage writes zstd Parquet into its own folder and is skipped when a
-complete output (an attempt with ``_SUCCESS``) for the same plan exists.
-Folder names carry the semantic hash of the stage's plan, so an output made
-by different code or from different inputs is never mistaken for a finished
-stage. Every stage reads the stored output of the one before it, so a rerun
+complete output (an attempt with ``_SUCCESS``) for the same inputs exists.
+Folder names carry a digest of the input files and of the version of the
+stage's rule, so a restart, in whatever process, finds what is finished, and an
+output made from other inputs or by an older rule is never mistaken for it. Every stage reads the stored output of the one before it, so a rerun
 after a stop resumes at the first unfinished stage.
 """
 
@@ -21,6 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise import schemas
 from shelfwise.functions.stats import describe
 from shelfwise.operators import forecast, ledger, quality, weekly
 from shelfwise.operators.profiling import weekly_overview
@@ -29,8 +30,17 @@ from shelfwise.sources import sinks, tables
 log = logging.getLogger("shelfwise")
 
 
-def _stage_path(root: str, name: str, df: DataFrame) -> str:
-    return f"{root.rstrip('/')}/{name}-{df.semanticHash() & 0xFFFFFFFF:08x}"
+#: Raise a stage's version when its rule changes: outputs of older ones are then not reused.
+VERSIONS = {"weekly": 1, "clean": 1, "ledger": 1, "weekly_with_stock": 1, "weekly_from_text": 1, "quarantine": 1}
+
+
+def stage_path(spark: SparkSession, root: str, name: str, inputs: list[str]) -> str:
+    """Folder of a stage's output for the present state of its ``inputs``."""
+    return f"{root.rstrip('/')}/{name}-{sinks.input_digest(spark, inputs, VERSIONS[name])}"
+
+
+def table_paths(base: str, *names: str) -> list[str]:
+    return [tables.table_path(base, name) for name in names]
 
 
 SORT_KEYS = ["store_id", "sku_id", "week"]
@@ -44,11 +54,11 @@ def _log_rows(reports: dict[str, DataFrame]) -> None:
             log.info("%s: %s", name, row.result().asDict())
 
 
-def _run(name: str, root: str, df: DataFrame, overwrite: bool) -> tuple[str, bool]:
+def _run(name: str, root: str, df: DataFrame, inputs: list[str], overwrite: bool) -> tuple[str, bool]:
     # Rows sorted by pair and week inside each file compress better and give
     # row groups tight min/max statistics for later filters on the keys.
     df = df.sortWithinPartitions(*SORT_KEYS)
-    path = _stage_path(root, name, df)
+    path = stage_path(df.sparkSession, root, name, inputs)
     started = time.time()
     log.info("stage %s start %s -> %s", name, time.strftime("%Y-%m-%d %H:%M:%S"), path)
     output, written = sinks.write_once(df, path, overwrite)
@@ -64,7 +74,7 @@ def weekly_stage(
 ) -> str:
     """Roll the daily log up to weeks, add catalog attributes, store it."""
     table = weekly.weekly_table(tables.sales(spark, base), tables.products(spark, base), tables.stores(spark, base))
-    path, written = _run("weekly", root, table, overwrite)
+    path, written = _run("weekly", root, table, table_paths(base, schemas.SALES, schemas.PRODUCTS, schemas.STORES), overwrite)
     if report and written:
         stored = spark.read.parquet(path)
         row = stored.agg(F.count("*").alias("n"), F.min("week").alias("first"), F.max("week").alias("last")).first()
@@ -80,7 +90,7 @@ def clean_stage(
     stored = spark.read.parquet(weekly_path)
     caps = quality.sku_caps(stored)
     clean = quality.winsorize(stored, caps)
-    path, written = _run("clean", root, clean, overwrite)
+    path, written = _run("clean", root, clean, [weekly_path], overwrite)
     if report and written:
         hist = quality.units_histogram(stored)
         cov = quality.pair_coverage(stored)
@@ -106,7 +116,7 @@ def ledger_stage(
         tables.stock(spark, base, file_order=True),
         weeks=ledger.horizon_array(forecast.history_rows(clean)),
     )
-    path, written = _run("ledger", root, rows, overwrite)
+    path, written = _run("ledger", root, rows, [clean_path, *table_paths(base, schemas.PRODUCTS, schemas.STOCK)], overwrite)
     if report and written:
         log.info("policy totals: %s", ledger.policy_kpis(spark.read.parquet(path)).first().asDict())
     return path

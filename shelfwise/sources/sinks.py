@@ -74,6 +74,21 @@ def list_folders(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     return sorted(n for n in names if n.startswith(prefix))
 
 
+def input_digest(spark: SparkSession, paths: list[str], version: int) -> str:
+    """Digest of the files under ``paths`` (location, size, time of change) and a rule's ``version``.
+
+    It is the same in every process as long as no file changes.
+    """
+    found = [str(version)]
+    for path in paths:
+        hpath, fs = _hadoop_path(spark, path)
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            st = files.next()
+            found.append(f"{st.getPath()} {st.getLen()} {st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
+
 def new_version_name(prefix: str) -> str:
     """A folder name that sorts after every earlier one with the same prefix."""
     return f"{prefix}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

@@ -133,8 +133,10 @@ def _number(value: Column, kind: str) -> Column:
     as_double = value.try_cast("double")
     if kind == "double":
         return as_double
+    # Digits are read as they stand: a double would change ids above 2^53.
+    digits = value.rlike(r"^\s*[+-]?[0-9]+\s*$")
     whole = as_double.isNotNull() & (as_double == F.floor(as_double))
-    return F.when(whole, as_double.cast(kind))
+    return F.when(digits, value.try_cast(kind)).when(whole, as_double.cast(kind))
 
 
 def sheet_table(cells: DataFrame, sheet: str, columns: dict[str, tuple[str, str]]) -> DataFrame:

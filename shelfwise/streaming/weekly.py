@@ -3,27 +3,27 @@
 The stored table lives in ``table_dir``. Each merge writes one new folder
 ``merge-<sequence>/`` holding, under ``data/`` partitioned by ``week``, the
 complete new content of every week it touches: the weekly rows (``kind =
-'units'``) and one marker row per source file that contributed to that week
-(``kind = 'mark'``) with the latest ``loaded_at`` merged from it. Its
+'units'``) and one marker row for each load merged into that week (``kind =
+'mark'``): a source file, a load time and a fingerprint of the rows. Its
 ``manifest.json`` names, for every week of the table, the merge folder
-holding that week's current version (one entry per calendar week), so
-reading the current table opens one manifest however many merges came
-before. Nothing is deleted or rewritten in place: a merge is complete when
-``data/_SUCCESS`` exists, so an interrupted merge is simply ignored and
-redone.
+holding that week's current version (one entry per calendar week), and the
+last batch merged from each stream, so reading the current table opens one
+manifest however many merges came before. Nothing is deleted or rewritten in
+place: a merge is complete when ``data/_SUCCESS`` exists, so an interrupted
+merge is simply ignored and redone.
 
 A merge
-1. drops incoming rows already covered by a marker (same week and source
-   file, loaded no later than the marker), so merging a file twice adds
-   nothing;
+1. leaves out what was merged before: of a stream, a batch whose number was
+   already merged; otherwise the loads whose marker has the same fingerprint;
 2. sums what is left per (store, product, week);
 3. adds the current rows and markers of the touched weeks and writes the
    result as the touched weeks' new version.
 
-Late rows, even weeks after their sale day, simply touch an older week;
-nothing is dropped for lateness. The rows of one source file for one week
-must arrive in load order (whole files per batch satisfy this). Merges into
-one table must not run concurrently.
+The rows of one file and load time may come in several merges, in any order;
+each part counts. Without a stream, sending a part again must send the same
+rows, and two parts of a load must differ. Late rows, even weeks after their
+sale day, simply touch an older week. Merges into one table must not run
+concurrently.
 """
 
 from __future__ import annotations
@@ -45,32 +45,32 @@ SALES_STREAM_SCHEMA = (
     "source_file string, loaded_at timestamp_ntz"
 )
 
-_STORED = ["kind", "store_id", "sku_id", "weekly_units", "source_file", "loaded_hwm", "week"]
+_STORED = ["kind", "store_id", "sku_id", "weekly_units", "source_file", "loaded_at", "part", "week"]
 _EMPTY_SCHEMA = (
     "kind string, store_id bigint, sku_id bigint, weekly_units bigint, "
-    "source_file string, loaded_hwm timestamp_ntz, week date"
+    "source_file string, loaded_at timestamp_ntz, part string, week date"
 )
 
 
-def _latest_manifest(spark: SparkSession, table_dir: str) -> dict[str, str]:
-    """Week label -> merge folder name, from the newest complete merge."""
+def _latest_manifest(spark: SparkSession, table_dir: str) -> dict[str, dict]:
+    """Of the newest complete merge: ``weeks`` (label -> merge folder) and ``streams`` (name -> last batch)."""
     root = table_dir.rstrip("/")
     for merge in reversed(sinks.list_folders(spark, root, "merge-")):
         if sinks.is_complete(spark, f"{root}/{merge}/data"):
             return json.loads(sinks.read_small_text(spark, f"{root}/{merge}/manifest.json"))
-    return {}
+    return {"weeks": {}, "streams": {}}
 
 
-def current_partitions(spark: SparkSession, table_dir: str, manifest: dict[str, str] | None = None) -> list[str]:
+def current_partitions(spark: SparkSession, table_dir: str, manifest: dict[str, dict] | None = None) -> list[str]:
     """Folders of the current version of every week."""
     root = table_dir.rstrip("/")
     if manifest is None:
         manifest = _latest_manifest(spark, root)
-    return [f"{root}/{merge}/data/week={week}" for week, merge in sorted(manifest.items())]
+    return [f"{root}/{merge}/data/week={week}" for week, merge in sorted(manifest["weeks"].items())]
 
 
 def _read_current(
-    spark: SparkSession, table_dir: str, weeks: list[str] | None = None, manifest: dict[str, str] | None = None
+    spark: SparkSession, table_dir: str, weeks: list[str] | None = None, manifest: dict[str, dict] | None = None
 ) -> DataFrame:
     """Rows of the current version of the given weeks (all weeks by default), in one scan."""
     paths = current_partitions(spark, table_dir, manifest)
@@ -97,57 +97,55 @@ def _labels(weeks: list) -> list[str]:
     return [NULL_WEEK if w is None else w.isoformat() for w in weeks]
 
 
-def merge_weekly(spark: SparkSession, table_dir: str, rows: DataFrame) -> int:
+def merge_weekly(
+    spark: SparkSession, table_dir: str, rows: DataFrame, stream: str | None = None, batch: int = 0
+) -> int:
     """Merge daily sales ``rows`` into the stored weekly table; return weeks rewritten.
 
     Only the weeks the incoming rows fall in are read and rewritten, so the
-    cost of a merge follows the size of the batch, not of the table.
+    cost of a merge follows the size of the batch, not of the table. Batches
+    of a ``stream`` are told apart by their rising number ``batch``.
     """
+    manifest = _latest_manifest(spark, table_dir)
+    if stream is not None and manifest["streams"].get(stream, -1) >= batch:
+        return 0
     daily = rows.select(
         "store_id", "sku_id", week_monday(F.col("sale_date")).alias("week"),
-        "units", "source_file", "loaded_at",
-    )
-    # Distinct weeks of one batch: bounded by the calendar, not by the data.
-    incoming = _labels([r.week for r in daily.select("week").distinct().collect()])
-    if not incoming:
-        return 0
-    manifest = _latest_manifest(spark, table_dir)
-    current = _read_current(spark, table_dir, incoming, manifest)
-    marks = current.where(F.col("kind") == MARK).select(
-        F.col("week").alias("_mw"), F.col("source_file").alias("_mf"), "loaded_hwm"
-    )
-    cond = daily["week"].eqNullSafe(marks["_mw"]) & (daily["source_file"] == marks["_mf"])
-    fresh = daily.join(marks, cond, "left").where(
-        F.col("loaded_hwm").isNull() | (F.col("loaded_at") > F.col("loaded_hwm"))
-    ).select(*daily.columns)
-    delta_units = fresh.groupBy("store_id", "sku_id", "week").agg(
-        F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("weekly_units")
+        "sale_date", "units", "source_file", "loaded_at",
     )
-    delta_marks = fresh.groupBy("week", "source_file").agg(F.max("loaded_at").alias("loaded_hwm")).persist()
+    load = ["week", "source_file", "loaded_at"]
+    row_code = F.xxhash64("store_id", "sku_id", "sale_date", "units").cast("decimal(38,0)")
+    loads = daily.groupBy(*load).agg(F.concat_ws(":", F.count("*"), F.sum(row_code)).alias("part")).persist()
     try:
-        labels = _labels([r.week for r in delta_marks.select("week").distinct().collect()])
+        # Distinct weeks of one batch: bounded by the calendar, not by the data.
+        labels = _labels([r.week for r in loads.select("week").distinct().collect()])
+        fresh, marks = daily, loads
+        if stream is None and labels:
+            known = _read_current(spark, table_dir, labels, manifest).where(F.col("kind") == MARK)
+            known = known.select(*[F.col(c).alias(f"_{c}") for c in [*load, "part"]])
+            same = lambda df, columns: [df[c].eqNullSafe(known[f"_{c}"]) for c in columns]
+            marks = loads.join(known, same(loads, [*load, "part"]), "left_anti")
+            new = marks.select(*[F.col(c).alias(f"_{c}") for c in load])
+            fresh = daily.join(new, [daily[c].eqNullSafe(new[f"_{c}"]) for c in load], "left_semi")
+            labels = _labels([r.week for r in marks.select("week").distinct().collect()])
         if not labels:
             return 0
-        new = delta_units.select(
-            F.lit(UNITS).alias("kind"), "store_id", "sku_id", "weekly_units",
-            F.lit(None).cast("string").alias("source_file"),
-            F.lit(None).cast("timestamp_ntz").alias("loaded_hwm"), "week",
-        ).unionByName(
-            delta_marks.select(
-                F.lit(MARK).alias("kind"), F.lit(None).cast("bigint").alias("store_id"),
-                F.lit(None).cast("bigint").alias("sku_id"), F.lit(None).cast("bigint").alias("weekly_units"),
-                "source_file", "loaded_hwm", "week",
-            )
+        units = fresh.groupBy("store_id", "sku_id", "week").agg(
+            F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("weekly_units")
         )
-        combined = _read_current(spark, table_dir, labels, manifest).unionByName(new)
-        merged = combined.groupBy("kind", "week", "store_id", "sku_id", "source_file").agg(
-            F.sum("weekly_units").cast("bigint").alias("weekly_units"),
-            F.max("loaded_hwm").alias("loaded_hwm"),
+        combined = (
+            _read_current(spark, table_dir, labels, manifest)
+            .unionByName(units.withColumn("kind", F.lit(UNITS)), allowMissingColumns=True)
+            .unionByName(marks.withColumn("kind", F.lit(MARK)), allowMissingColumns=True)
+        )
+        merged = combined.groupBy("kind", "week", "store_id", "sku_id", "source_file", "loaded_at", "part").agg(
+            F.sum("weekly_units").cast("bigint").alias("weekly_units")
         ).select(*_STORED)
         merge = sinks.new_version_name("merge-")
         target = f"{table_dir.rstrip('/')}/{merge}"
-        manifest = dict(manifest)
-        manifest.update({label: merge for label in labels})
+        manifest["weeks"].update({label: merge for label in labels})
+        if stream is not None:
+            manifest["streams"][stream] = batch
         sinks.write_small_text(spark, f"{target}/manifest.json", json.dumps(manifest, sort_keys=True))
         # Rebalancing by week lets adaptive execution size the write tasks by
         # bytes: small weeks share a task and few files, while a week holding
@@ -161,7 +159,7 @@ def merge_weekly(spark: SparkSession, table_dir: str, rows: DataFrame) -> int:
         )
         return len(labels)
     finally:
-        delta_marks.unpersist()
+        loads.unpersist()
 
 
 def stream_weekly_units(
@@ -177,7 +175,7 @@ def stream_weekly_units(
     files first, and merges each micro-batch into ``table_dir`` with
     ``foreachBatch``. Progress lives in ``checkpoint_location``: a restart
     resumes after the last committed batch, and a batch replayed after a
-    crash is absorbed by the table's markers, so nothing is lost or counted
+    crash is known by its number, so nothing is lost or counted
     twice. Returns the weekly rows once all available files are merged.
     """
     source = (
@@ -186,7 +184,9 @@ def stream_weekly_units(
         .parquet(landing_dir)
     )
     query = (
-        source.writeStream.foreachBatch(lambda batch, _id: merge_weekly(batch.sparkSession, table_dir, batch))
+        source.writeStream.foreachBatch(
+            lambda rows, number: merge_weekly(rows.sparkSession, table_dir, rows, checkpoint_location, number)
+        )
         .option("checkpointLocation", checkpoint_location)
         .trigger(availableNow=True)
         .start()

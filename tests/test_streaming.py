@@ -47,6 +47,23 @@ def test_file_split_across_merges_is_counted_whole(spark, scratch_dir):
     assert W.read_weekly(spark, table).first().weekly_units == 6
 
 
+def test_parts_of_a_file_with_one_load_time_all_count_and_repeats_do_not(spark, scratch_dir):
+    table = f"{scratch_dir}/weekly"
+    at = T(2019, 5, 7, 2)
+    one, two = [_rows(spark, [(1, 10, D(2019, 5, 6), units, "f1", at)]) for units in (3, 5)]
+    for part in (one, two, one, two):
+        W.merge_weekly(spark, table, part)
+    assert W.read_weekly(spark, table).first().weekly_units == 8
+
+
+def test_equal_stream_batches_count_and_a_repeated_batch_does_not(spark, scratch_dir):
+    table = f"{scratch_dir}/weekly"
+    rows = _rows(spark, [(1, 10, D(2019, 5, 6), 3, "f1", T(2019, 5, 7, 2))])
+    for number in (0, 1, 1):
+        W.merge_weekly(spark, table, rows, "sales", number)
+    assert W.read_weekly(spark, table).first().weekly_units == 6
+
+
 def test_merged_table_equals_batch_for_any_cutoff(spark, sf0001, scratch_dir):
     sales = tables.sales(spark, sf0001)
     batch = weekly.weekly_units(sales)
