@@ -1,6 +1,8 @@
 import datetime
 import io
 import os
+import subprocess
+import sys
 import zipfile
 
 from shelfwise.plans import stages
@@ -179,3 +181,22 @@ def test_work_folder_falls_back_to_warehouse(spark, monkeypatch):
     folder = sinks.work_folder(spark, "job", "/some/tables")
     assert folder.startswith(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/shelfwise/job-")
     assert sinks.work_folder(spark, "job", "/some/tables", "/given").startswith("/given/shelfwise/job-")
+
+
+def test_a_second_process_writes_nothing_and_a_changed_log_is_read_anew(spark, sf0001, scratch_dir):
+    base, work = f"{scratch_dir}/tables", f"{scratch_dir}/work"
+    for name in ("store_sales_daily", "sku_catalog", "store_catalog"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{base}/{name}.parquet")
+    first = stages.weekly_stage(spark, base, work, report=False)
+    code = (
+        "import sys; from shelfwise.plans import stages; from shelfwise.session import build_session; "
+        "print('at', stages.weekly_stage(build_session('local[2]', 'second'), sys.argv[1], sys.argv[2], report=False))"
+    )
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    second = subprocess.run(
+        [sys.executable, "-c", code, base, work], cwd=root, env=os.environ | {"PYTHONPATH": root}, capture_output=True, text=True
+    )
+    assert f"at {first}" in second.stdout, second.stderr[-2000:]
+
+    spark.read.parquet(f"{sf0001}/store_sales_daily.parquet").limit(10).write.mode("append").parquet(f"{base}/store_sales_daily.parquet")
+    assert stages.weekly_stage(spark, base, work, report=False) != first
