@@ -1,18 +1,13 @@
 """Bounded-memory quantiles and distinct counts.
 
 ``approx_nearest_rank`` answers nearest-rank quantiles (the value at
-zero-based position ``floor((n-1)*q + 0.5)``) with two bounded passes:
-
-1. per group, the exact count and Spark's ``percentile_approx`` sketch
-   (Greenwald-Khanna, rank error at most ``n / accuracy``);
-2. per group, how many values lie below and at the sketch's answer, and the
-   nearest observed values on either side of it.
-
-The sketch answers a slightly different rank (``ceil(q*n)``), at most one
-position from the nearest-rank one; the second pass moves to the
-neighbouring observed value when the target position lies outside the
-answer's range of positions. Both passes are partial aggregates with
-constant state per group, so memory does not grow with the data.
+zero-based position ``floor((n-1)*q + 0.5)``) in one pass: Spark's
+``percentile_approx`` keeps a Greenwald-Khanna summary of constant size per
+group and reports the values at a fixed grid of 2,001 ranks. Once a group's
+count ``n`` is known, the grid point nearest to the wanted position is taken.
+Groups of up to 1,000 values are answered exactly, since the grid is finer
+than their ranks; in larger ones the rank is off by at most 0.025% of ``n``
+for the grid plus the summary's own error.
 """
 
 from __future__ import annotations
@@ -23,6 +18,8 @@ from pyspark.sql import functions as F
 from shelfwise.functions.stats import nearest_rank_position
 
 DEFAULT_ACCURACY = 10_000
+#: Steps between the smallest and the largest value at which a group's summary is read.
+GRID = 2_000
 HLL_LG_K = 16
 
 
@@ -33,44 +30,20 @@ def approx_nearest_rank(
     quantiles: dict[str, float],
     accuracy: int = DEFAULT_ACCURACY,
 ) -> DataFrame:
-    """Approximate nearest-rank quantiles per group; returns keys, n and one column per quantile."""
-    values = df.where(F.col(value).isNotNull())
-    names = list(quantiles)
-    sketch = values.groupBy(*keys).agg(
-        F.count("*").alias("n"),
-        F.percentile_approx(value, [quantiles[k] for k in names], accuracy).alias("_approx"),
+    """Approximate nearest-rank quantiles per group; returns keys, n and one column per quantile.
+
+    Nulls are ignored; without keys, an input without values gives ``n = 0`` and nulls.
+    """
+    ranks = [i / GRID for i in range(GRID + 1)]
+    summary = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(
+        F.count("*").alias("n"), F.percentile_approx(value, ranks, accuracy).alias("_at")
     )
-    sketch = sketch.select(*keys, "n", *[F.col("_approx")[i].alias(f"_a_{k}") for i, k in enumerate(names)])
-    v = F.col(value)
-    probes = []
-    for k in names:
-        a = F.col(f"_a_{k}")
-        probes += [
-            F.count_if(v < a).alias(f"_lt_{k}"),
-            F.count_if(v <= a).alias(f"_le_{k}"),
-            F.max(F.when(v < a, v)).alias(f"_pred_{k}"),
-            F.min(F.when(v > a, v)).alias(f"_succ_{k}"),
-        ]
-    if keys:
-        joined = values.select(*keys, value).join(sketch, keys, "inner")
-    else:
-        # One group: the sketch is a single row, attached as a scalar.
-        row = sketch.select(F.struct(*sketch.columns).alias("s")).scalar()
-        joined = values.select(value, row.alias("_sketch")).select(
-            value, *[F.col(f"_sketch.{c}").alias(c) for c in sketch.columns]
-        )
-    probed = joined.groupBy(*keys, "n", *[f"_a_{k}" for k in names]).agg(*probes)
-    picks = []
-    for k, q in quantiles.items():
-        p = nearest_rank_position(F.col("n"), q)
-        lt, le = F.col(f"_lt_{k}"), F.col(f"_le_{k}")
-        pick = (
-            F.when(p < lt, F.coalesce(F.col(f"_pred_{k}"), F.col(f"_a_{k}")))
-            .when(p >= le, F.coalesce(F.col(f"_succ_{k}"), F.col(f"_a_{k}")))
-            .otherwise(F.col(f"_a_{k}"))
-        )
-        picks.append(pick.alias(k))
-    return probed.select(*keys, "n", *picks)
+
+    def pick(q: float) -> F.Column:
+        middle = (nearest_rank_position(F.col("n"), q) + F.lit(0.5)) / F.col("n")
+        return F.when(F.col("n") > 0, F.get("_at", F.round(middle * GRID).cast("int")))
+
+    return summary.select(*keys, "n", *[pick(q).alias(name) for name, q in quantiles.items()])
 
 
 def approx_distinct(col: F.Column, lg_config_k: int = HLL_LG_K) -> F.Column:

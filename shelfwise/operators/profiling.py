@@ -119,20 +119,26 @@ def distinct_pairs(sales: DataFrame) -> DataFrame:
 def repeated_sale_keys(sales: DataFrame) -> DataFrame:
     """Store-product-days reported more than once, exact repeats told from restatements.
 
-    Keys reported once are dropped first with a cheap three-column count, so
-    the detailed distinct counts run on repeated keys only.
+    One scan and one shuffle by key: each key keeps its different reports
+    (units, file and load time), of which a store-product-day has few.
     """
     keys = ["store_id", "sku_id", "sale_date"]
     valid = sales.where(F.col("store_id").isNotNull() & F.col("sku_id").isNotNull() & F.col("sale_date").isNotNull())
-    repeated = valid.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") > 1).drop("_n")
-    rows = valid.join(repeated, keys, "left_semi")
-    return rows.groupBy(*keys).agg(
+    reports = F.struct(*[c for c in sales.columns if c not in keys])
+    days = valid.groupBy(*keys).agg(
         F.count("*").alias("n_rows"),
-        distinct_with_null("units").alias("n_distinct_units"),
-        F.count_distinct("source_file").alias("n_files"),
-        (F.count("*") - distinct_with_null(*sales.columns)).alias("n_exact_repeats"),
+        F.collect_set(reports).alias("_reports"),
         F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("total_units"),
     )
+    different = lambda values: F.size(F.array_distinct(values)).cast("bigint")
+    return days.where("n_rows > 1").select(
+        *keys,
+        "n_rows",
+        different(F.col("_reports.units")).alias("n_distinct_units"),
+        different(F.array_compact(F.col("_reports.source_file"))).alias("n_files"),
+        (F.col("n_rows") - F.size("_reports")).alias("n_exact_repeats"),
+        "total_units",
+    )
 
 
 def stock_census(stock: DataFrame) -> DataFrame:

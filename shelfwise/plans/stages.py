@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ log = logging.getLogger("shelfwise")
 
 
 #: Raise a stage's version when its rule changes: outputs of older ones are then not reused.
-VERSIONS = {"weekly": 1, "clean": 1, "ledger": 1, "weekly_with_stock": 1, "weekly_from_text": 1, "quarantine": 1}
+VERSIONS = {"weekly": 1, "unit_counts": 1, "clean": 1, "ledger": 1, "weekly_with_stock": 1, "weekly_from_text": 1, "quarantine": 1}
 
 
 def stage_path(spark: SparkSession, root: str, name: str, inputs: list[str]) -> str:
@@ -45,6 +46,9 @@ def table_paths(base: str, *names: str) -> list[str]:
 
 SORT_KEYS = ["store_id", "sku_id", "week"]
 
+#: Caps of up to this many products (about 50 MB) are broadcast to the weekly rows.
+BROADCAST_CAPS = 1_000_000
+
 
 def _log_rows(reports: dict[str, DataFrame]) -> None:
     """Compute one-row reports as concurrent Spark jobs and log them in order."""
@@ -54,14 +58,19 @@ def _log_rows(reports: dict[str, DataFrame]) -> None:
             log.info("%s: %s", name, row.result().asDict())
 
 
-def _run(name: str, root: str, df: DataFrame, inputs: list[str], overwrite: bool) -> tuple[str, bool]:
-    # Rows sorted by pair and week inside each file compress better and give
-    # row groups tight min/max statistics for later filters on the keys.
-    df = df.sortWithinPartitions(*SORT_KEYS)
-    path = stage_path(df.sparkSession, root, name, inputs)
+def _run(
+    spark: SparkSession, name: str, root: str, rows: Callable[[], DataFrame], inputs: list[str], overwrite: bool
+) -> tuple[str, bool]:
+    """Store ``rows()``, which is called only if no complete output exists."""
+    path = stage_path(spark, root, name, inputs)
     started = time.time()
     log.info("stage %s start %s -> %s", name, time.strftime("%Y-%m-%d %H:%M:%S"), path)
-    output, written = sinks.write_once(df, path, overwrite)
+    output = None if overwrite else sinks.complete_attempt(spark, path)
+    written = output is None
+    if written:
+        # Rows sorted by pair and week inside each file compress better and give
+        # row groups tight min/max statistics for later filters on the keys.
+        output, _ = sinks.write_once(rows().sortWithinPartitions(*SORT_KEYS), path, overwrite=True)
     log.info(
         "stage %s end %s (%s, %.1fs)", name, time.strftime("%Y-%m-%d %H:%M:%S"),
         "written" if written else "skipped", time.time() - started,
@@ -73,8 +82,10 @@ def weekly_stage(
     spark: SparkSession, base: str, root: str, overwrite: bool = False, report: bool = True
 ) -> str:
     """Roll the daily log up to weeks, add catalog attributes, store it."""
-    table = weekly.weekly_table(tables.sales(spark, base), tables.products(spark, base), tables.stores(spark, base))
-    path, written = _run("weekly", root, table, table_paths(base, schemas.SALES, schemas.PRODUCTS, schemas.STORES), overwrite)
+    def rows() -> DataFrame:
+        return weekly.weekly_table(tables.sales(spark, base), tables.products(spark, base), tables.stores(spark, base))
+
+    path, written = _run(spark, "weekly", root, rows, table_paths(base, schemas.SALES, schemas.PRODUCTS, schemas.STORES), overwrite)
     if report and written:
         stored = spark.read.parquet(path)
         row = stored.agg(F.count("*").alias("n"), F.min("week").alias("first"), F.max("week").alias("last")).first()
@@ -82,25 +93,42 @@ def weekly_stage(
     return path
 
 
+def unit_counts(spark: SparkSession, weekly_path: str, root: str) -> DataFrame:
+    """Stored counts of weekly rows per product and weekly units: small, and read for caps and reports alike."""
+    path = stage_path(spark, root, "unit_counts", [weekly_path])
+    output = sinks.complete_attempt(spark, path)
+    if output is None:
+        output, _ = sinks.write_once(quality.units_histogram(spark.read.parquet(weekly_path)), path)
+    return spark.read.parquet(output)
+
+
+def capped(weekly_rows: DataFrame, caps: DataFrame) -> DataFrame:
+    """``weekly_rows`` winsorized without moving them: one product may hold a large share of all rows."""
+    return quality.winsorize(weekly_rows, F.broadcast(caps) if caps.count() <= BROADCAST_CAPS else caps)
+
+
 def clean_stage(
     spark: SparkSession, weekly_path: str, root: str, overwrite: bool = False, report: bool = True
 ) -> str:
     """Cap weekly units per product at the 0.995 nearest-rank quantile, store it."""
     sinks.require_complete(spark, weekly_path, "weekly")
     stored = spark.read.parquet(weekly_path)
-    caps = quality.sku_caps(stored)
-    clean = quality.winsorize(stored, caps)
-    path, written = _run("clean", root, clean, [weekly_path], overwrite)
+
+    def rows() -> DataFrame:
+        return capped(stored, quality.caps_from_histogram(unit_counts(spark, weekly_path, root)))
+
+    path, written = _run(spark, "clean", root, rows, [weekly_path], overwrite)
     if report and written:
-        hist = quality.units_histogram(stored)
-        cov = quality.pair_coverage(stored)
+        counts = unit_counts(spark, weekly_path, root)
+        coverage = quality.pair_coverage(stored).persist()
         _log_rows({
-            "weekly units": describe(stored, "weekly_units"),
+            "weekly units": describe(counts, "weekly_units", weight="_c"),
             "weekly overview": weekly_overview(stored),
-            "outliers": quality.outlier_summary(hist, quality.caps_from_histogram(hist)),
-            "coverage": quality.coverage_describe(cov),
-            "low coverage": quality.low_coverage_count(cov),
+            "outliers": quality.outlier_summary(counts, quality.caps_from_histogram(counts)),
+            "coverage": quality.coverage_describe(coverage),
+            "low coverage": quality.low_coverage_count(coverage),
         })
+        coverage.unpersist()
     return path
 
 
@@ -110,13 +138,16 @@ def ledger_stage(
     """Replay the ordering rule over the stored clean table, store the ledger."""
     sinks.require_complete(spark, clean_path, "clean")
     clean = spark.read.parquet(clean_path)
-    rows = ledger.fifo_ledger(
-        forecast.history(clean),
-        tables.products(spark, base, file_order=True),
-        tables.stock(spark, base, file_order=True),
-        weeks=ledger.horizon_array(forecast.history_rows(clean)),
-    )
-    path, written = _run("ledger", root, rows, [clean_path, *table_paths(base, schemas.PRODUCTS, schemas.STOCK)], overwrite)
+
+    def rows() -> DataFrame:
+        return ledger.fifo_ledger(
+            forecast.history(clean),
+            tables.products(spark, base, file_order=True),
+            tables.stock(spark, base, file_order=True),
+            weeks=ledger.horizon_array(forecast.history_rows(clean)),
+        )
+
+    path, written = _run(spark, "ledger", root, rows, [clean_path, *table_paths(base, schemas.PRODUCTS, schemas.STOCK)], overwrite)
     if report and written:
         log.info("policy totals: %s", ledger.policy_kpis(spark.read.parquet(path)).first().asDict())
     return path
