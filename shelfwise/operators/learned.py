@@ -78,14 +78,15 @@ def demand_features(hist: DataFrame, value: str = "weekly_units") -> DataFrame:
 
 
 def fit_and_forecast(
-    hist: DataFrame, holdout_from: Column, value: str = "weekly_units", reg: float = 0.01
+    feats: DataFrame, holdout_from: Column, value: str = "weekly_units", reg: float = 0.01
 ) -> DataFrame:
     """Fit on rows before ``holdout_from`` and forecast the rows from it on.
 
+    ``feats`` are rows of ``demand_features``, best stored, as they are read
+    for training and again for scoring.
     Returns store_id, sku_id, week, weekly_units, baseline_forecast,
     learned_forecast and full_window for every held-out row.
     """
-    feats = demand_features(hist, value)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     train = assembler.transform(feats.where((F.col("week") < holdout_from) & (F.col("n_prior") > 0)))
     # Fitting reads the training rows twice (statistics, then the normal

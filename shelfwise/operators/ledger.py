@@ -32,7 +32,7 @@ from shelfwise.sources.tables import latest_by_key
 HORIZON_WEEKS = 12
 
 LEDGER_ROW = (
-    "struct<week:date,forecast:double,order_qty:bigint,demand:double,sold:double,"
+    "struct<week:date,forecast:double,stock_before:double,order_qty:bigint,demand:double,sold:double,"
     "waste:double,closing_stock:double,profit:double>"
 )
 
@@ -87,53 +87,68 @@ def opening_stock(stock: DataFrame) -> DataFrame:
     return last.select("store_id", "sku_id", F.coalesce("opening_stock", F.lit(0.0)).alias("opening_stock"))
 
 
-def pair_series(
+def pair_arrays(
     hist: DataFrame,
     horizon: Column,
-    windows: tuple[int, ...] = (FORECAST_WINDOW,),
-    offset: float = FORECAST_OFFSET,
+    values: dict[str, tuple[Column, float | None]],
+    latest: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Per history pair: horizon weeks with forecasts and demand as arrays.
+    """Per history pair: ``weeks`` (the horizon) and an array over them for each of ``values``.
 
-    Returns store_id, sku_id, weeks, demands and one ``forecasts_<w>`` array
-    per forecast window. A horizon week without a history row gets forecast
-    1.0 and demand 0, whatever the pair's history.
+    ``values`` maps a name to its value in a history row and the one for
+    weeks without a row; ``latest`` maps a name to a value of the pair's last row.
     """
-    fc = {w: rolling_forecast(F.col("weekly_units"), w, offset) for w in windows}
+    latest = latest or {}
     tagged = hist.select(
         "store_id",
         "sku_id",
+        "week",
         F.array_position(horizon, F.col("week")).cast("int").alias("_idx"),
-        F.col("weekly_units").alias("_d"),
-        *[fc[w].alias(f"_f{w}") for w in windows],
-    )
-    entry = F.when(
-        F.col("_idx") > 0,
-        F.struct(F.col("_idx"), F.struct("_d", *[f"_f{w}" for w in windows])),
+        F.struct(*[of_row.alias(name) for name, (of_row, _) in values.items()]).alias("_values"),
+        *[of_row.alias(name) for name, of_row in latest.items()],
     )
+    entry = F.when(F.col("_idx") > 0, F.struct("_idx", "_values"))
     per_pair = tagged.groupBy("store_id", "sku_id").agg(
-        F.map_from_entries(F.collect_list(entry)).alias("_obs")
+        F.map_from_entries(F.collect_list(entry)).alias("_obs"),
+        *[F.max_by(name, "week").alias(name) for name in latest],
     )
-    with_h = per_pair.select("store_id", "sku_id", "_obs", horizon.alias("weeks"))
+    with_h = per_pair.withColumn("weeks", horizon)
     idx = F.sequence(F.lit(1), F.size("weeks"))
 
-    def column_of(field: str, default: float) -> Column:
+    def over_weeks(name: str, missing: float | None) -> Column:
         return F.transform(
-            idx, lambda i: F.coalesce(F.try_element_at(F.col("_obs"), i)[field], F.lit(default))
+            idx, lambda i: F.coalesce(F.try_element_at(F.col("_obs"), i)[name], F.lit(missing).cast("double"))
         )
 
-    return with_h.select(
-        "store_id",
-        "sku_id",
-        "weeks",
-        column_of("_d", 0.0).alias("demands"),
-        *[column_of(f"_f{w}", 1.0).alias(f"forecasts_{w}") for w in windows],
+    return with_h.where(F.size("weeks") > 0).select(
+        "store_id", "sku_id", "weeks", *[over_weeks(name, missing).alias(name) for name, (_, missing) in values.items()], *latest
     )
 
 
-def attach_parameters(series: DataFrame, params: DataFrame, stock: DataFrame) -> DataFrame:
-    """Add product parameters (defaults for unlisted products) and opening stock."""
-    joined = series.join(params, "sku_id", "left").join(stock, ["store_id", "sku_id"], "left")
+def pair_series(
+    hist: DataFrame,
+    horizon: Column,
+    windows: tuple[int, ...] = (FORECAST_WINDOW,),
+    offset: float = FORECAST_OFFSET,
+) -> DataFrame:
+    """Per history pair: horizon weeks with forecasts and demand as arrays.
+
+    Returns store_id, sku_id, weeks, demands and one ``forecasts_<w>`` array
+    per forecast window. A horizon week without a history row gets forecast
+    1.0 and demand 0, whatever the pair's history.
+    """
+    units = F.col("weekly_units")
+    forecasts = {f"forecasts_{w}": (rolling_forecast(units, w, offset), 1.0) for w in windows}
+    return pair_arrays(hist, horizon, {"demands": (units, 0.0), **forecasts})
+
+
+def attach_parameters(series: DataFrame, params: DataFrame, stock: DataFrame | None = None) -> DataFrame:
+    """Add product parameters (defaults for unlisted products) and opening stock (by default none)."""
+    joined = series.join(params, "sku_id", "left")
+    if stock is None:
+        joined = joined.withColumn("opening_stock", F.lit(0.0))
+    else:
+        joined = joined.join(stock, ["store_id", "sku_id"], "left")
     days = F.coalesce(F.col("shelf_life_days"), F.lit(ordering.DEFAULT_SHELF_LIFE_DAYS))
     return joined.select(
         *[c for c in series.columns],
@@ -150,12 +165,14 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def replay(forecasts: str = f"forecasts_{FORECAST_WINDOW}") -> Column:
+def replay(forecasts: str = f"forecasts_{FORECAST_WINDOW}", rounded: bool = True) -> Column:
     """The fold: an ``array<struct>`` of ledger rows for one pair's horizon.
 
     Evaluated on rows made by ``attach_parameters``; ``forecasts`` names the
-    forecast array to order against.
+    forecast array to order against. Forecasts and profits are ``rounded`` to
+    two decimals, unless they are to be summed or carried on.
     """
+    shown = (lambda c: F.bround(c, 2)) if rounded else (lambda c: c)
     weeks = F.col("weeks")
     demands = F.col("demands")
     fcs = F.col(forecasts)
@@ -190,13 +207,14 @@ def replay(forecasts: str = f"forecasts_{FORECAST_WINDOW}") -> Column:
                     g_t = prev_g + sold + w
                     row = F.struct(
                         F.element_at(weeks, i).alias("week"),
-                        F.bround(f, 2).alias("forecast"),
+                        shown(f).alias("forecast"),
+                        (prev_c - prev_g).alias("stock_before"),
                         o.alias("order_qty"),
                         d.alias("demand"),
                         sold.alias("sold"),
                         w.alias("waste"),
                         (c_t - g_t).alias("closing_stock"),
-                        F.bround(ordering.weekly_profit(sold, w, price, cost), 2).alias("profit"),
+                        shown(ordering.weekly_profit(sold, w, price, cost)).alias("profit"),
                     )
                     return F.struct(
                         c_hist.alias("c"),
@@ -215,11 +233,9 @@ def replay(forecasts: str = f"forecasts_{FORECAST_WINDOW}") -> Column:
     return F.aggregate(steps, init, step, lambda acc: acc["rows"])
 
 
-def ledger_rows(pairs: DataFrame, forecasts: str = f"forecasts_{FORECAST_WINDOW}") -> DataFrame:
+def ledger_rows(pairs: DataFrame, forecasts: str = f"forecasts_{FORECAST_WINDOW}", rounded: bool = True) -> DataFrame:
     """Explode the per-pair fold into one ledger row per pair and horizon week."""
-    return pairs.where(F.size("weeks") > 0).select(
-        "store_id", "sku_id", F.inline(replay(forecasts))
-    )
+    return pairs.select("store_id", "sku_id", F.inline(replay(forecasts, rounded)))
 
 
 def fifo_ledger(
@@ -239,7 +255,7 @@ def fifo_ledger(
     """
     series = pair_series(hist, weeks if weeks is not None else horizon_array(hist, horizon), (window,))
     pairs = attach_parameters(series, product_parameters(products), opening_stock(stock))
-    return ledger_rows(pairs, f"forecasts_{window}")
+    return ledger_rows(pairs, f"forecasts_{window}").drop("stock_before")
 
 
 def planning_grid(

@@ -17,7 +17,7 @@ from shelfwise import schemas
 from shelfwise.functions.dates import PRIOR_SUNDAY
 from shelfwise.functions.ordering import fill_rate_pct, money_total
 from shelfwise.functions.stats import describe
-from shelfwise.operators import approx, catalogs, forecast, learned, ledger, planning, profiling, quality, series, weekly
+from shelfwise.operators import approx, catalogs, daily, forecast, ledger, planning, profiling, quality, series, weekly
 from shelfwise.plans import stages
 from shelfwise.sources import sinks, tables, text, workbooks
 from shelfwise.streaming import weekly as streaming
@@ -295,7 +295,7 @@ def forecast_window_sweep(
     runs = F.explode(
         F.array(*[F.struct(F.lit(w).alias("window"), ledger.replay(f"forecasts_{w}").alias("rows")) for w in windows])
     )
-    exploded = pairs.where(F.size("weeks") > 0).select(runs.alias("run")).select(
+    exploded = pairs.select(runs.alias("run")).select(
         F.col("run.window").alias("window"), F.inline("run.rows")
     )
     sums = exploded.groupBy("window").agg(
@@ -522,15 +522,75 @@ def approx_distinct_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def learned_demand_forecast(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """Learned and baseline forecasts for the held-out latest 12 weeks of every pair."""
+    return stages.learned_forecast(spark, _stored(spark, base, work_dir), _work_root(spark, base, work_dir))
+
+
+def learned_policy_kpis(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    """Business totals of the ordering rule with the baseline and with the learned forecast."""
     hist = clean_history(spark, base, work_dir)
-    first_held_out = F.array_min(horizon(spark, base, work_dir))
-    return learned.fit_and_forecast(hist, first_held_out)
+    learned_rows = learned_demand_forecast(spark, base, work_dir).select("store_id", "sku_id", "week", "learned_forecast")
+    units = F.col("weekly_units")
+    both = hist.join(learned_rows, ["store_id", "sku_id", "week"], "left").select(
+        *hist.columns, "learned_forecast", forecast.rolling_forecast(units).alias("baseline_forecast"),
+        forecast.has_full_window(units).alias("full_window"),
+    )
+    policies = ("baseline", "learned")
+    pairs = ledger.attach_parameters(
+        ledger.pair_arrays(both, horizon(spark, base, work_dir), {
+            "demands": (units, 0.0), **{p: (F.col(f"{p}_forecast"), 1.0) for p in policies}
+        }),
+        ledger.product_parameters(tables.products(spark, base, file_order=True)),
+        ledger.opening_stock(tables.stock(spark, base, file_order=True)),
+    )
+    runs = F.explode(F.array(*[F.struct(F.lit(p).alias("policy"), ledger.replay(p).alias("rows")) for p in policies]))
+    rows = pairs.select(runs.alias("run")).select("run.policy", F.inline("run.rows"))
+    orders = rows.groupBy("policy").agg(F.sum("order_qty").cast("bigint").alias("orders"))
+    # Only rows of the horizon have a learned forecast.
+    errors = both.where("full_window and learned_forecast is not null").agg(
+        *[F.avg(F.abs(F.col(f"{p}_forecast") - units)).alias(p) for p in policies]
+    ).select(F.struct(*policies)).scalar()
+    mae = F.when(F.col("policy") == "learned", errors["learned"]).otherwise(errors["baseline"])
+    return ledger.totals(rows, ["policy"]).join(orders, "policy").select(
+        "policy", "orders", "demand", "sold", "waste", "profit", "fill_rate_pct", mae.alias("mae")
+    )
+
+
+def _parameters(spark: SparkSession, base: str) -> DataFrame:
+    return ledger.product_parameters(tables.products(spark, base, file_order=True))
 
 
 def ideal_inventory_plan(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """Ideal stock per store and product on each of the next twelve Mondays."""
-    params = ledger.product_parameters(tables.products(spark, base, file_order=True))
-    return planning.ideal_inventory_plan(clean_history(spark, base, work_dir), params)
+    return planning.ideal_inventory_plan(clean_history(spark, base, work_dir), _parameters(spark, base))
+
+
+def ideal_vs_replayed_stock(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    """Stock held by the replayed rule against the ideal in hindsight, per pair and past week."""
+    rows = stored_ledger(spark, base, work_dir)
+    listed = _parameters(spark, base)
+    return planning.ideal_vs_replayed_stock(rows, listed)
+
+
+def forward_order_plan(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    """Orders, expected sales, waste, stock and profit for the twelve Mondays after the last sales week."""
+    stock = ledger.opening_stock(tables.stock(spark, base, file_order=True))
+    hist = clean_history(spark, base, work_dir)
+    return planning.forward_order_plan(hist, _parameters(spark, base), stock, horizon(spark, base, work_dir))
+
+
+def tuned_order_margins(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    """Per product, the safety margin that earned most before the replay, against the standard one in the replay."""
+    hist = clean_history(spark, base, work_dir)
+    weeks = horizon(spark, base, work_dir)
+    rows = forecast.history_rows(spark.read.parquet(_stored(spark, base, work_dir)["clean"]))
+    tuning_weeks = ledger.horizon_array(rows.where(F.col("week") < F.array_min(weeks)))
+    stock = ledger.opening_stock(tables.stock(spark, base, file_order=True))
+    return planning.tuned_order_margins(hist, _parameters(spark, base), stock, tuning_weeks, weeks)
+
+
+def corrected_daily_sales(spark: SparkSession, base: str) -> DataFrame:
+    """One row per store, product and day, with corrections applied and catalog values added."""
+    return daily.corrected_daily_sales(tables.sales(spark, base), tables.products(spark, base, file_order=True))
 
 
 # ---------------------------------------------------------------- further reports

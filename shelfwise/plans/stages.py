@@ -19,12 +19,12 @@ import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise import schemas
 from shelfwise.functions.stats import describe
-from shelfwise.operators import forecast, ledger, quality, weekly
+from shelfwise.operators import forecast, learned, ledger, quality, weekly
 from shelfwise.operators.profiling import weekly_overview
 from shelfwise.sources import sinks, tables
 
@@ -32,7 +32,10 @@ log = logging.getLogger("shelfwise")
 
 
 #: Raise a stage's version when its rule changes: outputs of older ones are then not reused.
-VERSIONS = {"weekly": 1, "unit_counts": 1, "clean": 1, "ledger": 1, "weekly_with_stock": 1, "weekly_from_text": 1, "quarantine": 1}
+VERSIONS = {
+    "weekly": 1, "unit_counts": 1, "early_unit_counts": 1, "clean": 1, "demand_features": 1, "learned_forecast": 1,
+    "ledger": 1, "weekly_with_stock": 1, "weekly_from_text": 1, "quarantine": 1,
+}
 
 
 def stage_path(spark: SparkSession, root: str, name: str, inputs: list[str]) -> str:
@@ -93,12 +96,31 @@ def weekly_stage(
     return path
 
 
-def unit_counts(spark: SparkSession, weekly_path: str, root: str) -> DataFrame:
-    """Stored counts of weekly rows per product and weekly units: small, and read for caps and reports alike."""
-    path = stage_path(spark, root, "unit_counts", [weekly_path])
+def unit_counts(spark: SparkSession, weekly_path: str, root: str, before: Column | None = None) -> DataFrame:
+    """Stored counts of weekly rows per product and weekly units: small, and read for caps and reports alike.
+
+    ``before`` leaves out the replay horizon, for caps that haven't seen it.
+    """
+    path = stage_path(spark, root, "unit_counts" if before is None else "early_unit_counts", [weekly_path])
     output = sinks.complete_attempt(spark, path)
     if output is None:
-        output, _ = sinks.write_once(quality.units_histogram(spark.read.parquet(weekly_path)), path)
+        rows = spark.read.parquet(weekly_path)
+        output, _ = sinks.write_once(quality.units_histogram(rows if before is None else rows.where(F.col("week") < before)), path)
+    return spark.read.parquet(output)
+
+
+def learned_forecast(spark: SparkSession, paths: dict[str, str], root: str) -> DataFrame:
+    """Learned forecasts of the horizon's history rows, from caps and a model that haven't seen the horizon."""
+    path = stage_path(spark, root, "learned_forecast", [paths["clean"]])
+    output = sinks.complete_attempt(spark, path)
+    if output is None:
+        first = F.array_min(ledger.horizon_array(forecast.history_rows(spark.read.parquet(paths["clean"]))))
+        caps = quality.caps_from_histogram(unit_counts(spark, paths["weekly"], root, before=first))
+        hist = forecast.history(capped(spark.read.parquet(paths["weekly"]), caps))
+        features, _ = _run(
+            spark, "demand_features", root, lambda: learned.demand_features(hist), [paths["clean"]], overwrite=False
+        )
+        output, _ = sinks.write_once(learned.fit_and_forecast(spark.read.parquet(features), first), path)
     return spark.read.parquet(output)
 
 
