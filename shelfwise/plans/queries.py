@@ -438,6 +438,16 @@ def weekly_sales_from_text(spark: SparkSession, base: str, work_dir: str | None
     return spark.read.parquet(path).select(*schemas.WEEKLY_COLUMNS)
 
 
+def ledger_from_raw_files(
+    spark: SparkSession, sales_files: str, workbook_table: str, work_dir: str | None = None
+) -> DataFrame:
+    """The ledger from pipe-delimited sales extracts of any size and a table of catalog workbooks."""
+    root = sinks.work_folder(spark, "raw_files", f"{sales_files}|{workbook_table}", work_dir)
+    imported = stages.imported_tables(spark, sales_files, workbook_table, root)
+    paths = stages.replenishment_chain(spark, imported, root)
+    return spark.read.parquet(paths["ledger"]).select(*schemas.LEDGER_COLUMNS)
+
+
 # ---------------------------------------------------------------- catalog workbooks
 
 

@@ -26,7 +26,7 @@ from shelfwise import schemas
 from shelfwise.functions.stats import describe
 from shelfwise.operators import forecast, learned, ledger, quality, weekly
 from shelfwise.operators.profiling import weekly_overview
-from shelfwise.sources import sinks, tables
+from shelfwise.sources import sinks, tables, text, workbooks
 
 log = logging.getLogger("shelfwise")
 
@@ -35,6 +35,7 @@ log = logging.getLogger("shelfwise")
 VERSIONS = {
     "weekly": 1, "unit_counts": 1, "early_unit_counts": 1, "clean": 1, "demand_features": 1, "learned_forecast": 1,
     "ledger": 1, "weekly_with_stock": 1, "weekly_from_text": 1, "quarantine": 1,
+    "imported": 1, "parsed": 1, "cells": 1,
 }
 
 
@@ -43,6 +44,42 @@ def stage_path(spark: SparkSession, root: str, name: str, inputs: list[str]) ->
     return f"{root.rstrip('/')}/{name}-{sinks.input_digest(spark, inputs, VERSIONS[name])}"
 
 
+def imported_tables(spark: SparkSession, sales_files: str, workbook_table: str, root: str) -> str:
+    """Store the tables that the chain reads, made from text extracts and catalog workbooks; return their folder.
+
+    ``sales_files`` is a file or folder of pipe-delimited
+    extracts. Rejected lines are stored beside them as ``rejected_lines``.
+    """
+    inputs = [sales_files, workbook_table]
+    path = stage_path(spark, root, "imported", inputs)
+    names = [schemas.SALES, schemas.PRODUCTS, schemas.STORES, schemas.STOCK, "rejected_lines"]
+    for attempt in reversed(sinks.list_folders(spark, path, "attempt-")):
+        if all(sinks.is_complete(spark, p) for p in table_paths(f"{path}/{attempt}", *names)):
+            log.info("skip import: complete tables in %s/%s", path, attempt)
+            return f"{path}/{attempt}"
+    folder = f"{path}/{sinks.new_version_name('attempt-')}"
+    parsed_path, _ = sinks.write_once(text.parse_sales_files(spark, sales_files), stage_path(spark, root, "parsed", inputs[:1]))
+    parsed = spark.read.parquet(parsed_path)
+    sales = parsed.where("reason is null").select(
+        "store_id", "sku_id", "sale_date", "units",
+        F.col("file_name").alias("source_file"), F.lit(None).cast("timestamp_ntz").alias("loaded_at"),
+    )
+    cells_path, _ = sinks.write_once(
+        workbooks.workbook_cells(spark.read.parquet(workbook_table)), stage_path(spark, root, "cells", inputs[1:])
+    )
+    cells = spark.read.parquet(cells_path)
+    made = [
+        sales,
+        workbooks.last_listed(workbooks.workbook_products(cells), ["sku_id"]),
+        workbooks.last_listed(workbooks.workbook_stores(cells), ["store_id"]),
+        workbooks.last_listed(workbooks.workbook_inventory(cells), schemas.PAIR),
+        text.numbered_rejects(parsed),
+    ]
+    for table, df in zip(table_paths(folder, *names), made):
+        sinks.write_parquet(df, table, "errorifexists")
+    return folder
+
+
 def table_paths(base: str, *names: str) -> list[str]:
     return [tables.table_path(base, name) for name in names]
 

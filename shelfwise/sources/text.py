@@ -15,13 +15,16 @@ its file's header on ``file_name``; the header side has one row per file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 FIELDS = {"store_id": "Loc", "sku_id": "Sku", "sale_date": "Fecha", "units": "Uni"}
 INTEGER = r"^-?[0-9]+$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
+#: Headers of up to this many files are broadcast to their lines.
+BROADCAST_FILES = 100_000
+
 # Quarantine reasons, in the order they are checked.
 REASONS = ["bad_header", "field_count", "bad_store", "bad_sku", "bad_date", "bad_units"]
 
@@ -31,20 +34,13 @@ def _text(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every non-blank data line with its typed fields and its first failing check.
+def _fields(header: Column) -> Column:
+    return F.transform(F.split(_text(header), r"\|", -1), lambda h: F.trim(h))
 
-    Returns file_name, line_no, line, store_id, sku_id, sale_date, units and
-    ``reason`` (null for a valid line). Header lines and blank lines are left
-    out.
-    """
-    text = lines.select("file_name", "line_no", "line", _text(F.col("line")).alias("_text"))
-    headers = text.where(F.col("line_no") == 1).select(
-        "file_name", F.transform(F.split("_text", r"\|", -1), lambda h: F.trim(h)).alias("_header")
-    )
-    data = text.where((F.col("line_no") != 1) & (F.trim(F.col("_text")) != ""))
-    joined = data.join(headers, "file_name", "left").withColumn("_fields", F.split("_text", r"\|", -1))
 
+def _typed(lines: DataFrame, place: list[str]) -> DataFrame:
+    """Typed fields and ``reason`` (the first failing check) of ``lines``, which carry their file's ``_header``."""
+    joined = lines.withColumn("_fields", F.split(_text(F.col("line")), r"\|", -1))
     pos = {k: F.coalesce(F.array_position("_header", name), F.lit(0)).cast("int") for k, name in FIELDS.items()}
 
     def raw(key: str) -> Column:
@@ -68,8 +64,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when((units != "") & units_v.isNull(), F.lit("bad_units"))
     )
     return joined.select(
-        "file_name",
-        F.col("line_no").cast("int").alias("line_no"),
+        *place,
         "line",
         store_v.alias("store_id"),
         sku_v.alias("sku_id"),
@@ -79,6 +74,18 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Every non-blank data line with its typed fields and its first failing check.
+
+    Returns file_name, line_no, line, store_id, sku_id, sale_date, units and
+    ``reason`` (null for a valid line). Header lines and blank lines are left
+    out.
+    """
+    headers = lines.where(F.col("line_no") == 1).select("file_name", _fields(F.col("line")).alias("_header"))
+    data = lines.where((F.col("line_no") != 1) & (F.trim(_text(F.col("line"))) != ""))
+    return _typed(data.join(headers, "file_name", "left"), ["file_name", "line_no"])
+
+
 def scan_sales_text(lines: DataFrame) -> DataFrame:
     """Valid extract lines as typed daily sales rows (repeated lines kept)."""
     return classify_lines(lines).where(F.col("reason").isNull()).select(
@@ -93,28 +100,65 @@ def quarantine(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_text_files(spark, path: str) -> DataFrame:
-    """Read raw extract files into (file_name, line_no, line) rows.
+def _same_file(name: Column) -> Column:
+    """File names differ in the slashes after their scheme, depending on who reports them."""
+    return F.regexp_replace(name, "^([A-Za-z0-9]+):/+", "$1:/")
+
+
+def first_lines(spark: SparkSession, files: list[str]) -> DataFrame:
+    """``_file`` (see ``_same_file``) and first ``line`` of each file; nothing else of it is read."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for name in files:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+        stream = path.getFileSystem(conf).open(path)
+        try:
+            found.append((name, jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()))
+        finally:
+            stream.close()
+    return spark.createDataFrame(found, "_file string, line string").withColumn("_file", _same_file(F.col("_file")))
 
-    Each file is read whole by one task (``wholetext``) so that line numbers
-    are exact; a file cannot be split without losing them. The split into
-    lines runs as column expressions. A final newline adds no empty line.
+
+def parse_sales_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of pipe-delimited extract files, typed where valid, for storing.
+
+    Files of any size are read in splits, by as many tasks as they need, and
+    each file's own header decides which field is which. ``split_start`` and
+    ``line_id`` tell a line's place once the result is stored (see
+    ``numbered_rejects``); ``line`` is kept for rejected lines only, and
+    headers and blank lines have the reasons ``header`` and ``blank``.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.split(F.col("value"), "\n", -1).alias("_lines"),
+    files = spark.read.option("lineSep", "\n").text(path)
+    names = files.inputFiles()
+    headers = first_lines(spark, names).select(
+        "_file", F.col("line").alias("_header_line"), _fields(F.col("line")).alias("_header")
     )
-    exploded = files.select("file_name", F.size("_lines").alias("_n"), F.posexplode("_lines").alias("_pos", "line"))
-    trailing = (F.col("line") == "") & (F.col("_pos") == F.col("_n") - 1)
-    return exploded.where(~trailing).select(
-        "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line"
+    lines = files.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("value").alias("line"),
+    ).withColumn("_file", _same_file(F.col("file_name")))
+    lines = lines.join(F.broadcast(headers) if len(names) <= BROADCAST_FILES else headers, "_file", "left")
+    place = ["file_name", "split_start", "line_id"]
+    blank = F.trim(_text(F.col("line"))) == ""
+    is_header = (F.col("split_start") == 0) & (_text(F.col("line")) == _text(F.col("_header_line")))
+    special = F.when(blank, F.lit("blank")).when(is_header, F.lit("header"))
+    typed = _typed(lines.withColumn("_special", special), [*place, "_special"])
+    reason = F.coalesce("_special", "reason")
+    return typed.select(
+        *place, "store_id", "sku_id", "sale_date", "units", reason.alias("reason"), F.when(reason.isNotNull(), F.col("line")).alias("line")
     )
 
 
-def scan_sales_files(spark, path: str) -> DataFrame:
-    """Typed daily sales rows from a folder (or glob) of pipe-delimited extract files.
-
-    Each file's own header decides which field is which, so files with
-    different field orders or extra fields read correctly together.
-    """
-    return scan_sales_text(read_text_files(spark, path))
+def numbered_rejects(parsed: DataFrame) -> DataFrame:
+    """Rejected lines of a stored ``parse_sales_files``: file_name, line_no (from 1), reason and line."""
+    splits = parsed.groupBy("file_name", "split_start").agg(F.count("*").alias("_n"), F.min("line_id").alias("_first"))
+    earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    before = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    rejected = parsed.where("reason is not null and reason <> 'blank'").join(before, ["file_name", "split_start"])
+    numbered = rejected.withColumn("line_no", F.col("_before") + F.col("line_id") - F.col("_first") + 1)
+    # A header repeated further down is a data line without a store.
+    reason = F.when(F.col("reason") == "header", F.lit("bad_store")).otherwise(F.col("reason"))
+    return numbered.where("line_no > 1").select("file_name", "line_no", reason.alias("reason"), "line")

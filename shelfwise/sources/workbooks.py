@@ -195,3 +195,11 @@ def workbook_stores(cells: DataFrame) -> DataFrame:
 
 def workbook_inventory(cells: DataFrame) -> DataFrame:
     return sheet_table(cells, *STOCK_SHEET)
+
+
+def last_listed(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per complete key: the last by workbook name and row, so that joins never multiply rows."""
+    values = [c for c in rows.columns if c not in (*keys, "file_name", "row_no")]
+    complete = rows.dropna(subset=keys)
+    picked = F.max_by(F.struct(*values), F.struct("file_name", "row_no")).alias("_last")
+    return complete.groupBy(*keys).agg(picked).select(*keys, "_last.*")

@@ -1,11 +1,12 @@
 import datetime
 import io
 import os
+import pathlib
 import subprocess
 import sys
 import zipfile
 
-from shelfwise.plans import stages
+from shelfwise.plans import queries, stages
 from shelfwise.sources import sinks, text, workbooks
 
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -123,22 +124,49 @@ def test_text_scan_binds_by_header(spark):
     }
 
 
-def test_read_text_files_numbers_lines(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "x.txt")
-    with open(path, "w") as f:
-        f.write("Loc|Sku|Fecha|Uni\n1|2|2019-05-06|3\n\n4|5|2019-05-07|1\n")
-    rows = [(r.line_no, r.line) for r in text.read_text_files(spark, path).orderBy("line_no").collect()]
-    assert rows == [(1, "Loc|Sku|Fecha|Uni"), (2, "1|2|2019-05-06|3"), (3, ""), (4, "4|5|2019-05-07|1")]
-
-
-def test_scan_sales_files_with_different_field_orders(spark, scratch_dir):
+def test_large_files_are_read_in_splits_and_rejects_keep_their_place(spark, scratch_dir):
     # Made-up extract files for the test.
-    with open(os.path.join(scratch_dir, "a.txt"), "w") as f:
-        f.write("Loc|Sku|Fecha|Uni\n1|10|2019-05-06|3\n1|10|2019-05-06|x\n")
-    with open(os.path.join(scratch_dir, "b.txt"), "w") as f:
+    folder = os.path.join(scratch_dir, "new files")
+    os.mkdir(folder)
+    good = [f"1|10|2019-05-06|{i}\n" for i in range(300)]
+    with open(os.path.join(folder, "a.txt"), "w") as f:
+        f.write("Loc|Sku|Fecha|Uni\n" + "".join(good[:200]) + "1|10|2019-05-06|x\n\n" + "".join(good[200:]) + "1||2019-05-06|1\nLoc|Sku|Fecha|Uni\n")
+    with open(os.path.join(folder, "b.txt"), "w") as f:
         f.write("Fecha|Uni|Canal|Sku|Loc\r\n2019-05-07|4|web|10|1\r\n")
-    rows = sorted((r.store_id, r.sku_id, r.sale_date, r.units) for r in text.scan_sales_files(spark, scratch_dir).collect())
-    assert rows == [(1, 10, datetime.date(2019, 5, 6), 3), (1, 10, datetime.date(2019, 5, 7), 4)]
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for key in before:
+            spark.conf.set(key, "1000")
+        text.parse_sales_files(spark, folder).write.parquet(f"{scratch_dir}/parsed")
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    parsed = spark.read.parquet(f"{scratch_dir}/parsed")
+    assert parsed.select("file_name", "split_start").distinct().count() > 4
+    valid = parsed.where("reason is null")
+    assert sorted(r.units for r in valid.where("sale_date = '2019-05-06'").collect()) == list(range(300))
+    other = valid.where("sale_date = '2019-05-07'").first()
+    assert (other.store_id, other.sku_id, other.units) == (1, 10, 4)
+    rejected = sorted((r.line_no, r.reason, r.line) for r in text.numbered_rejects(parsed).collect())
+    assert rejected == [
+        (202, "bad_units", "1|10|2019-05-06|x"),
+        (304, "bad_sku", "1||2019-05-06|1"),
+        (305, "bad_store", "Loc|Sku|Fecha|Uni"),
+    ]
+
+
+def test_ledger_from_text_and_workbooks(spark, scratch_dir):
+    # Made-up sales: four units in each of five weeks; the workbook lists the product at 13, its stock below zero.
+    with open(f"{scratch_dir}/sales.txt", "w") as f:
+        f.write("Fecha|Uni|Sku|Loc\n" + "".join(f"2019-05-{d:02d}|4|101|7\n" for d in (6, 13, 20, 27)) + "2019-06-03|4|101|7\n|4|101|7\n")
+    books = spark.createDataFrame([("book.xlsx", bytearray(make_workbook()))], "file_name string, content binary")
+    books.write.parquet(f"{scratch_dir}/books")
+    run = lambda: queries.ledger_from_raw_files(spark, f"{scratch_dir}/sales.txt", f"{scratch_dir}/books", f"{scratch_dir}/work")
+    rows = run().orderBy("week").collect()
+    assert [(r.order_qty, r.sold, r.profit) for r in rows] == [(1, 1.0, 13.0)] * 4 + [(5, 4.0, 52.0)]
+    files = sorted(str(p) for p in pathlib.Path(f"{scratch_dir}/work").rglob("*.parquet"))
+    assert run().count() == 5
+    assert files == sorted(str(p) for p in pathlib.Path(f"{scratch_dir}/work").rglob("*.parquet"))
 
 
 def test_write_once_skips_complete_and_redoes_interrupted(spark, scratch_dir):
