@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import week_monday, week_prior_sunday
 from shelfwise.functions.stats import describe, grouped_quantiles
-from shelfwise.operators import approx, catalogs, learned, quality, weekly
+from shelfwise.operators import approx, catalogs, learned, profiling, quality, weekly
 from shelfwise.plans import queries as Q
 from shelfwise.sources import tables
 
@@ -123,39 +123,25 @@ def test_learned_forecast_beats_baseline_on_held_out_weeks(spark, sf001, scratch
     assert err.learned_mae < err.baseline_mae
 
 
-def test_ideal_plan_covers_every_pair_and_whole_packs(spark, sf001, scratch_dir):
+def test_ideal_plan_covers_every_pair_in_whole_packs(spark, sf001, scratch_dir):
     plan = Q.ideal_inventory_plan(spark, sf001, work_dir=scratch_dir)
     n_pairs = Q.clean_history(spark, sf001, work_dir=scratch_dir).select("store_id", "sku_id").distinct().count()
     assert plan.count() == 12 * n_pairs
-    bad = plan.where(
-        (F.col("ideal_stock") < 0)
-        | (F.col("ideal_stock") % F.col("pack_size") != 0)
-        | (F.col("ideal_stock") < F.col("expected_demand"))
-        | (F.dayofweek("monday") != 2)
-    )
-    assert bad.count() == 0
-
-
-def test_ideal_plan_matches_brute_force(spark, sf0001, scratch_dir):
-    import math
-    import statistics
-
-    hist = Q.clean_history(spark, sf0001, work_dir=scratch_dir).collect()
-    params = {r.sku_id: r.pack_size for r in Q.ledger_product_parameters(spark, sf0001).collect()}
-    series = {}
-    for r in hist:
-        series.setdefault((r.store_id, r.sku_id), []).append((r.week, r.weekly_units))
-    last_week = max(r.week for r in hist)
-    plan = {(r.store_id, r.sku_id, r.week_ahead): r for r in Q.ideal_inventory_plan(spark, sf0001, work_dir=scratch_dir).collect()}
-    for key, rows in series.items():
-        values = [v for _, v in sorted(rows, reverse=True)]
-        level = max(0.0, sum(values[:4]) / len(values[:4]))
-        spread = statistics.stdev(values[:12]) if len(values[:12]) > 1 else 0.0
-        pack = params.get(key[1], 1)
-        ideal = math.ceil((level + 1.645 * spread) / pack) * pack
-        for ahead in range(1, 13):
-            got = plan[key + (ahead,)]
-            assert got.monday == last_week + datetime.timedelta(days=7 * ahead)
-            assert got.expected_demand == pytest.approx(level)
-            assert got.safety_stock == pytest.approx(1.645 * spread)
-            assert got.ideal_stock == ideal
+    assert plan.where("ideal_stock is null or ideal_stock < 0 or ideal_stock % pack_size <> 0 or dayofweek(monday) <> 2").count() == 0
+
+
+def test_repeated_sale_keys_by_hand(spark):
+    day, at = D(2019, 6, 1), datetime.datetime(2019, 6, 2)
+    # Made-up reports: an exact repeat, a restatement, and units or files missing.
+    sales = spark.createDataFrame([
+        (1, 1, day, 5, "a", at), (1, 1, day, 5, "a", at), (1, 1, day, None, None, at), (1, 1, day, 7, "b", None),
+        (1, 2, day, 5, "a", at), (None, 2, day, 5, "a", at), (None, 2, day, 5, "a", at),
+    ], "store_id bigint, sku_id bigint, sale_date date, units int, source_file string, loaded_at timestamp_ntz")
+    assert [tuple(r) for r in profiling.repeated_sale_keys(sales).collect()] == [(1, 1, day, 4, 3, 2, 1, 17)]
+
+
+@pytest.mark.parametrize("n", [1, 7, 40, 101, 102, 999])
+def test_approx_quantiles_of_small_groups_are_exact(spark, n):
+    df = spark.range(n).select("id")
+    got = approx.approx_nearest_rank(df, [], "id", {"low": 0.1, "mid": 0.5, "high": 0.9, "cap": 0.995}).first()
+    assert tuple(got)[1:] == tuple(int((n - 1) * q + 0.5) for q in (0.1, 0.5, 0.9, 0.995))

@@ -2,8 +2,9 @@
 
 import re
 
-from shelfwise.operators import forecast, weekly
+from shelfwise.operators import forecast, quality, weekly
 from shelfwise.plans import queries as Q
+from shelfwise.plans import stages
 from shelfwise.sources import tables
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas")
@@ -42,3 +43,16 @@ def test_weekly_units_reads_only_needed_columns(spark, sf001):
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert "source_file" not in schema and "loaded_at" not in schema
     assert all(c in schema for c in ("store_id", "sku_id", "sale_date", "units"))
+
+
+def test_caps_join_leaves_weekly_rows_where_they_are(spark, sf001, scratch_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    root = f"{scratch_dir}/stages"
+    stored = stages.weekly_stage(spark, sf001, root)
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        caps = quality.caps_from_histogram(stages.unit_counts(spark, stored, root))
+        plan = _plan(stages.capped(spark.read.parquet(stored), caps))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan, plan
