@@ -28,9 +28,10 @@ concurrently.
 
 from __future__ import annotations
 
+import datetime
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import week_monday
@@ -46,9 +47,10 @@ SALES_STREAM_SCHEMA = (
 )
 
 _STORED = ["kind", "store_id", "sku_id", "weekly_units", "source_file", "loaded_at", "part", "week"]
-_EMPTY_SCHEMA = (
+#: What the files hold; the week is in their folder's name.
+_FILE_SCHEMA = (
     "kind string, store_id bigint, sku_id bigint, weekly_units bigint, "
-    "source_file string, loaded_at timestamp_ntz, part string, week date"
+    "source_file string, loaded_at timestamp_ntz, part string"
 )
 
 
@@ -78,10 +80,10 @@ def _read_current(
         wanted = {f"week={w}" for w in weeks}
         paths = [p for p in paths if p.rsplit("/", 1)[1] in wanted]
     if not paths:
-        return spark.createDataFrame([], _EMPTY_SCHEMA)
+        return spark.createDataFrame([], f"{_FILE_SCHEMA}, week date")
     label = F.regexp_extract(F.col("_metadata.file_path"), r"/week=([^/]+)/", 1)
     week = F.when(label != NULL_WEEK, label).cast("date")
-    return spark.read.parquet(*paths).select(*_STORED[:-1], week.alias("week"))
+    return spark.read.schema(_FILE_SCHEMA).parquet(*paths).select(*_STORED[:-1], week.alias("week"))
 
 
 def read_weekly(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -93,8 +95,19 @@ def read_weekly(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
-def _labels(weeks: list) -> list[str]:
-    return [NULL_WEEK if w is None else w.isoformat() for w in weeks]
+def _label(week: datetime.date | None) -> str:
+    return NULL_WEEK if week is None else week.isoformat()
+
+
+def _fingerprint() -> Column:
+    """Number of rows and the sum of their codes, whatever their order.
+
+    Halves of the codes are summed as integers, which takes far less time than decimals.
+    """
+    code = F.xxhash64("store_id", "sku_id", "sale_date", "units")
+    high, low = F.sum(F.shiftright(code, 32)), F.sum(code.bitwiseAND(F.lit((1 << 32) - 1)))
+    total = high.cast("decimal(20,0)") * F.lit(1 << 32).cast("decimal(10,0)") + low.cast("decimal(20,0)")
+    return F.concat_ws(":", F.count("*"), total)
 
 
 def merge_weekly(
@@ -114,36 +127,39 @@ def merge_weekly(
         "sale_date", "units", "source_file", "loaded_at",
     )
     load = ["week", "source_file", "loaded_at"]
-    row_code = F.xxhash64("store_id", "sku_id", "sale_date", "units").cast("decimal(38,0)")
-    loads = daily.groupBy(*load).agg(F.concat_ws(":", F.count("*"), F.sum(row_code)).alias("part")).persist()
+    # Loads in each week; one entry a week, so bounded by the calendar, not by the data.
+    per_week = lambda df: {_label(r["week"]): r["n"] for r in df.groupBy("week").agg(F.count("*").alias("n")).collect()}
+    loads = daily.groupBy(*load).agg(_fingerprint().alias("part")).persist()
     try:
-        # Distinct weeks of one batch: bounded by the calendar, not by the data.
-        labels = _labels([r.week for r in loads.select("week").distinct().collect()])
+        sent = touched = per_week(loads)
         fresh, marks = daily, loads
-        if stream is None and labels:
-            known = _read_current(spark, table_dir, labels, manifest).where(F.col("kind") == MARK)
+        if stream is None and not sent.keys().isdisjoint(manifest["weeks"]):
+            known = _read_current(spark, table_dir, list(sent), manifest).where(F.col("kind") == MARK)
             known = known.select(*[F.col(c).alias(f"_{c}") for c in [*load, "part"]])
-            same = lambda df, columns: [df[c].eqNullSafe(known[f"_{c}"]) for c in columns]
-            marks = loads.join(known, same(loads, [*load, "part"]), "left_anti")
-            new = marks.select(*[F.col(c).alias(f"_{c}") for c in load])
-            fresh = daily.join(new, [daily[c].eqNullSafe(new[f"_{c}"]) for c in load], "left_semi")
-            labels = _labels([r.week for r in marks.select("week").distinct().collect()])
-        if not labels:
+            marks = loads.join(known, [loads[c].eqNullSafe(known[f"_{c}"]) for c in [*load, "part"]], "left_anti")
+            touched = per_week(marks)
+            if touched != sent:
+                new = marks.select(*[F.col(c).alias(f"_{c}") for c in load])
+                fresh = daily.join(new, [daily[c].eqNullSafe(new[f"_{c}"]) for c in load], "left_semi")
+        if not touched:
             return 0
-        units = fresh.groupBy("store_id", "sku_id", "week").agg(
-            F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("weekly_units")
+        current = _read_current(spark, table_dir, list(touched), manifest)
+        # Daily rows and the stored sums are added up in one shuffle.
+        units = (
+            fresh.select("store_id", "sku_id", "week", F.col("units").cast("bigint").alias("weekly_units"))
+            .unionByName(current.where(F.col("kind") == UNITS).select("store_id", "sku_id", "week", "weekly_units"))
+            .groupBy("store_id", "sku_id", "week")
+            .agg(F.coalesce(F.sum("weekly_units"), F.lit(0)).cast("bigint").alias("weekly_units"))
         )
-        combined = (
-            _read_current(spark, table_dir, labels, manifest)
-            .unionByName(units.withColumn("kind", F.lit(UNITS)), allowMissingColumns=True)
+        merged = (
+            units.withColumn("kind", F.lit(UNITS))
             .unionByName(marks.withColumn("kind", F.lit(MARK)), allowMissingColumns=True)
+            .select(*_STORED)
+            .unionByName(current.where(F.col("kind") == MARK))
         )
-        merged = combined.groupBy("kind", "week", "store_id", "sku_id", "source_file", "loaded_at", "part").agg(
-            F.sum("weekly_units").cast("bigint").alias("weekly_units")
-        ).select(*_STORED)
         merge = sinks.new_version_name("merge-")
         target = f"{table_dir.rstrip('/')}/{merge}"
-        manifest["weeks"].update({label: merge for label in labels})
+        manifest["weeks"].update({label: merge for label in touched})
         if stream is not None:
             manifest["streams"][stream] = batch
         sinks.write_small_text(spark, f"{target}/manifest.json", json.dumps(manifest, sort_keys=True))
@@ -157,7 +173,7 @@ def merge_weekly(
             .partitionBy("week")
             .parquet(f"{target}/data")
         )
-        return len(labels)
+        return len(touched)
     finally:
         loads.unpersist()
 
