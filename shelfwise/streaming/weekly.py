@@ -3,8 +3,9 @@
 The stored table lives in ``table_dir``. Each merge writes one new folder
 ``merge-<sequence>/`` holding, under ``data/`` partitioned by ``week``, the
 complete new content of every week it touches: the weekly rows (``kind =
-'units'``) and one marker row for each load merged into that week (``kind =
-'mark'``): a source file, a load time and a fingerprint of the rows. Its
+'units'``) and one marker row for each part of a source file merged into that
+week (``kind = 'mark'``): the file, its first and last load time and a
+fingerprint of the rows. Markers grow with files and merges, not with rows. Its
 ``manifest.json`` names, for every week of the table, the merge folder
 holding that week's current version (one entry per calendar week), and the
 last batch merged from each stream, so reading the current table opens one
@@ -14,14 +15,16 @@ merge is simply ignored and redone.
 
 A merge
 1. leaves out what was merged before: of a stream, a batch whose number was
-   already merged; otherwise the loads whose marker has the same fingerprint;
+   already merged; otherwise rows of a file that, within the load times of a
+   marker, have the marker's fingerprint;
 2. sums what is left per (store, product, week);
 3. adds the current rows and markers of the touched weeks and writes the
    result as the touched weeks' new version.
 
-The rows of one file and load time may come in several merges, in any order;
-each part counts. Without a stream, sending a part again must send the same
-rows, and two parts of a load must differ. Late rows, even weeks after their
+The rows of one file may come in several merges, in any order, even with equal
+load times; each part counts. Without a stream, sending rows again must send
+the same parts or all that came of the file, and parts with equal load times
+must differ. Late rows, even weeks after their
 sale day, simply touch an older week. Merges into one table must not run
 concurrently.
 """
@@ -40,17 +43,19 @@ from shelfwise.sources import sinks
 UNITS = "units"
 MARK = "mark"
 NULL_WEEK = "__HIVE_DEFAULT_PARTITION__"
+#: Load time of rows that have none.
+NO_TIME = "0001-01-01"
 
 SALES_STREAM_SCHEMA = (
     "store_id bigint, sku_id bigint, sale_date date, units int, "
     "source_file string, loaded_at timestamp_ntz"
 )
 
-_STORED = ["kind", "store_id", "sku_id", "weekly_units", "source_file", "loaded_at", "part", "week"]
+_STORED = ["kind", "store_id", "sku_id", "weekly_units", "source_file", "loaded_at", "loaded_to", "part", "week"]
 #: What the files hold; the week is in their folder's name.
 _FILE_SCHEMA = (
     "kind string, store_id bigint, sku_id bigint, weekly_units bigint, "
-    "source_file string, loaded_at timestamp_ntz, part string"
+    "source_file string, loaded_at timestamp_ntz, loaded_to timestamp_ntz, part string"
 )
 
 
@@ -110,6 +115,31 @@ def _fingerprint() -> Column:
     return F.concat_ws(":", F.count("*"), total)
 
 
+def _parts(daily: DataFrame) -> DataFrame:
+    """Markers of ``daily`` rows: one for each file and week."""
+    return daily.groupBy("week", "source_file").agg(
+        F.min("loaded_at").alias("loaded_at"), F.max("loaded_at").alias("loaded_to"), _fingerprint().alias("part")
+    )
+
+
+def _merged_before(daily: DataFrame, parts: DataFrame, known: DataFrame) -> DataFrame | None:
+    """Markers in ``known`` whose rows ``daily`` holds again, if any; ``parts`` are the markers of ``daily``.
+
+    Fingerprints add up, so a file that came in parts is also known as a whole.
+    """
+    count, code = (F.split("part", ":")[i].cast("decimal(38,0)") for i in (0, 1))
+    whole = known.groupBy("week", "source_file").agg(
+        F.min("loaded_at"), F.max("loaded_to"), F.concat_ws(":", F.sum(count), F.sum(code))
+    )
+    marks = known.union(whole).distinct().toDF("_week", "_file", "_from", "_to", "_part")
+    of_file = F.col("week").eqNullSafe(F.col("_week")) & F.col("source_file").eqNullSafe(F.col("_file"))
+    marks = marks.join(parts, of_file & (F.col("loaded_at") <= F.col("_to")) & (F.col("loaded_to") >= F.col("_from")), "left_semi")
+    if marks.isEmpty():
+        return None
+    again = daily.join(marks, of_file & F.col("loaded_at").between(F.col("_from"), F.col("_to")))
+    return again.groupBy(*marks.columns).agg(_fingerprint().alias("_found")).where("_found = _part").drop("_found")
+
+
 def merge_weekly(
     spark: SparkSession, table_dir: str, rows: DataFrame, stream: str | None = None, batch: int = 0
 ) -> int:
@@ -124,26 +154,27 @@ def merge_weekly(
         return 0
     daily = rows.select(
         "store_id", "sku_id", week_monday(F.col("sale_date")).alias("week"),
-        "sale_date", "units", "source_file", "loaded_at",
+        "sale_date", "units", "source_file", F.coalesce("loaded_at", F.lit(NO_TIME).cast("timestamp_ntz")).alias("loaded_at"),
     )
-    load = ["week", "source_file", "loaded_at"]
-    # Loads in each week; one entry a week, so bounded by the calendar, not by the data.
-    per_week = lambda df: {_label(r["week"]): r["n"] for r in df.groupBy("week").agg(F.count("*").alias("n")).collect()}
-    loads = daily.groupBy(*load).agg(_fingerprint().alias("part")).persist()
+    # One entry a week: bounded by the calendar, not by the data.
+    weeks_of = lambda df: [_label(r["week"]) for r in df.select("week").distinct().collect()]
+    marks = parts = _parts(daily).persist()
     try:
-        sent = touched = per_week(loads)
-        fresh, marks = daily, loads
-        if stream is None and not sent.keys().isdisjoint(manifest["weeks"]):
-            known = _read_current(spark, table_dir, list(sent), manifest).where(F.col("kind") == MARK)
-            known = known.select(*[F.col(c).alias(f"_{c}") for c in [*load, "part"]])
-            marks = loads.join(known, [loads[c].eqNullSafe(known[f"_{c}"]) for c in [*load, "part"]], "left_anti")
-            touched = per_week(marks)
-            if touched != sent:
-                new = marks.select(*[F.col(c).alias(f"_{c}") for c in load])
-                fresh = daily.join(new, [daily[c].eqNullSafe(new[f"_{c}"]) for c in load], "left_semi")
+        fresh, touched = daily, weeks_of(parts)
+        if stream is None and not manifest["weeks"].keys().isdisjoint(touched):
+            known = _read_current(spark, table_dir, touched, manifest).where(F.col("kind") == MARK)
+            known = known.select("week", "source_file", "loaded_at", F.coalesce("loaded_to", "loaded_at"), "part")
+            known = known.toDF("week", "source_file", "loaded_at", "loaded_to", "part")
+            merged_before = _merged_before(daily, parts, known)
+            if merged_before is not None:
+                repeats = F.col("week").eqNullSafe(F.col("_week")) & F.col("source_file").eqNullSafe(F.col("_file"))
+                repeats &= F.col("loaded_at").between(F.col("_from"), F.col("_to"))
+                fresh = daily.join(merged_before, repeats, "left_anti")
+                marks = _parts(fresh)
+                touched = weeks_of(marks)
         if not touched:
             return 0
-        current = _read_current(spark, table_dir, list(touched), manifest)
+        current = _read_current(spark, table_dir, touched, manifest)
         # Daily rows and the stored sums are added up in one shuffle.
         units = (
             fresh.select("store_id", "sku_id", "week", F.col("units").cast("bigint").alias("weekly_units"))
@@ -175,7 +206,7 @@ def merge_weekly(
         )
         return len(touched)
     finally:
-        loads.unpersist()
+        parts.unpersist()
 
 
 def stream_weekly_units(

@@ -56,6 +56,19 @@ def test_parts_of_a_file_with_one_load_time_all_count_and_repeats_do_not(spark,
     assert W.read_weekly(spark, table).first().weekly_units == 8
 
 
+def test_file_sent_whole_after_its_parts_is_not_counted_again(spark, scratch_dir):
+    table = f"{scratch_dir}/weekly"
+    rows = [(1, 10, D(2019, 5, 6), 1 + s, "f1", T(2019, 5, 7, 2, 0, s)) for s in range(6)]
+    rows += [(1, 10, D(2019, 5, 6), 50, "f1", None)]
+    # Parts whose load times interleave, the whole file, then the file with one more row.
+    W.merge_weekly(spark, table, _rows(spark, rows[::2]))
+    W.merge_weekly(spark, table, _rows(spark, rows[1::2]))
+    assert W.merge_weekly(spark, table, _rows(spark, rows)) == 0
+    assert W.merge_weekly(spark, table, _rows(spark, rows[::2])) == 0
+    W.merge_weekly(spark, table, _rows(spark, [*rows, (1, 10, D(2019, 5, 6), 100, "f1", T(2019, 5, 8))]))
+    assert W.read_weekly(spark, table).first().weekly_units == 171
+
+
 def test_equal_stream_batches_count_and_a_repeated_batch_does_not(spark, scratch_dir):
     table = f"{scratch_dir}/weekly"
     rows = _rows(spark, [(1, 10, D(2019, 5, 6), 3, "f1", T(2019, 5, 7, 2))])
