@@ -18,6 +18,8 @@ from shelfwise.llm.staging import staged
 ROW_BYTES = 8
 #: Ranges cut for each shard: shard sizes differ by about one range.
 RANGES_PER_SHARD = 64
+#: Ranges hold about this many bytes at most, as one task orders the documents of a range.
+RANGE_BYTES = 1 << 30
 #: Keys sampled for each range.
 SAMPLES_PER_RANGE = 40
 
@@ -35,7 +37,7 @@ def _ranges(spark: SparkSession, splitters: list[int]) -> DataFrame:
     return ranges.withColumn("_lead", F.explode(F.sequence(F.shiftright("_low", 52), F.shiftright("_high", 52))))
 
 
-def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Put every document (doc_id, text) into one of ``shards`` shards of near-equal bytes.
 
     Returns the rows of ``docs`` with ``size`` (bytes of the text in UTF-8,
@@ -54,7 +56,7 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     )
     sizes = staged(keyed.select("doc_id", "size", "_key"), "shard-sizes")
     total = sizes.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    n_ranges = shards * RANGES_PER_SHARD
+    n_ranges = max(shards * RANGES_PER_SHARD, -(-total // range_bytes))
     share = max(1.0, total / n_ranges)
 
     # A key is drawn with probability size / (share / samples), several times if above one.
@@ -88,7 +90,7 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
         .withColumn("first", before("n", Window.partitionBy("shard").orderBy("_range", "_part").rowsBetween(Window.unboundedPreceding, -1)))
         .select("_range", "_part", "shard", "first")
     )
-    # At most about two cells for each range, whatever the number of documents.
+    # At most about two cells for each range: some 200,000 for 100 TB.
     cells = F.broadcast(staged(cells, "shard-cells"))
     in_cell = Window.partitionBy("_range", "_part").orderBy("_key", "doc_id")
     return (

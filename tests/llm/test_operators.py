@@ -107,10 +107,11 @@ def test_nearest_vectors_equal_a_full_scan(spark):
     assert dict(got) == plain.nearest(whole, queries, 5)
 
 
-def test_shards_hold_every_row_once_and_near_equal_bytes(spark):
+@pytest.mark.parametrize("range_bytes", [1 << 30, 400])
+def test_shards_hold_every_row_once_and_near_equal_bytes(spark, range_bytes):
     rng = random.Random(5)
     texts = {i: "the same text" * 20 if i % 3 == 0 else _sentence(rng, rng.randint(0, 60)) for i in range(6000)} | {7000: None}
-    rows = assign_shards(_docs(spark, texts), 8).collect()
+    rows = assign_shards(_docs(spark, texts), 8, range_bytes).collect()
     sizes, slots = Counter(), defaultdict(list)
     for r in rows:
         data = (texts[r.doc_id] or "").encode()
