@@ -63,9 +63,17 @@ def assign_shards(docs: DataFrame, shards: int, range_bytes: int = RANGE_BYTES)
     draws = F.col("size") * SAMPLES_PER_RANGE / share
     luck = F.pmod(F.xxhash64("doc_id", "_key", F.lit("sample")), F.lit(1 << 20)) / float(1 << 20)
     drawn = sizes.select("_key", F.floor(draws + luck).cast("long").alias("times")).filter("times > 0")
-    points = [i / n_ranges for i in range(1, n_ranges)]
-    found = drawn.agg(F.percentile("_key", points, F.col("times")).alias("at")).first()["at"]
-    splitters = sorted({int(at) for at in found or []})
+    # Keys at which the drawn ones pass another n-th of their number. The sample grows with the ranges alone.
+    by_key = Window.orderBy("_key")
+    passed = lambda times: F.floor(times * n_ranges / F.col("all"))
+    found = (
+        drawn.groupBy("_key").agg(F.sum("times").alias("times"))
+        .withColumn("upto", F.sum("times").over(by_key))
+        .withColumn("all", F.sum("times").over(by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+        .filter((F.col("upto") < F.col("all")) & (passed(F.col("upto")) > passed(F.col("upto") - F.col("times"))))
+        .select("_key").collect()
+    )
+    splitters = sorted(r["_key"] for r in found)
 
     ranges = F.broadcast(_ranges(docs.sparkSession, splitters))
 
