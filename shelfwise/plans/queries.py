@@ -219,16 +219,12 @@ def ledger_kpis_by_sku(spark: SparkSession, base: str, work_dir: str | None = No
 
 
 def ledger_kpis_by_region(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
-    rows = stored_ledger(spark, base, work_dir)
+    """Ledger totals per store region; regions are joined to one row a store, not to the ledger."""
+    units = [F.sum(c).alias(c) for c in ("demand", "sold", "waste")]
+    totals = [*units, money_total(F.col("profit")).alias("profit")]
+    stores = stored_ledger(spark, base, work_dir).groupBy("store_id").agg(*totals)
     regions = catalogs.store_regions(tables.stores(spark, base))
-    tagged = rows.join(regions, "store_id", "left")
-    sums = tagged.groupBy("region").agg(
-        F.count_distinct("store_id").alias("n_stores"),
-        F.sum("demand").alias("demand"),
-        F.sum("sold").alias("sold"),
-        F.sum("waste").alias("waste"),
-        money_total(F.col("profit")).alias("profit"),
-    )
+    sums = stores.join(regions, "store_id", "left").groupBy("region").agg(F.count("*").alias("n_stores"), *totals)
     return sums.withColumn("fill_rate_pct", fill_rate_pct(F.col("sold"), F.col("demand")))
 
 
