@@ -31,6 +31,14 @@ _BLOCKS = frozenset(
     "td textarea tfoot th thead tr ul".split()
 )
 _HIDDEN = frozenset("head iframe noscript script style svg template title".split())
+#: What a head can hold; anything else ends it, as its end tag may be left out.
+_IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
+#: Elements that end an unclosed drawing, except within the parts of it that hold HTML.
+_ENDS_SVG = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr "
+    "ol p pre ruby s small span strike strong sub sup table tt u ul var".split()
+)
+_HTML_IN_SVG = ("desc", "foreignobject", "title")
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that an element of the same kind closes.
 _SIBLINGS = frozenset("dd dt li option p td th tr".split())
@@ -68,6 +76,10 @@ class _Blocks(HTMLParser):
         return j
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1][0] == "head" and tag not in _IN_HEAD:
+            self._close("head")
+        while self.count.get("svg") and tag in _ENDS_SVG and not any(map(self.count.get, _HTML_IN_SVG)):
+            self._close("svg")
         if tag == "br" and self.block:
             self.block.parts.append(" ")
         if tag in _BLOCKS:
@@ -90,7 +102,9 @@ class _Blocks(HTMLParser):
         self.hidden += tag in _HIDDEN
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
+        # A drawing can close itself; in the tags of HTML elements the slash means nothing.
+        if tag != "svg":
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -107,6 +121,8 @@ class _Blocks(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self._close("head")
         if self.hidden:
             return
         if self.block is None:
@@ -232,7 +248,9 @@ def main_text(pages: DataFrame, labelled: DataFrame, most: int = MOST_PAGES) ->
     ``labelled`` has pages (html) whose elements carry ``data-label="main"`` or
     ``"other"``; at most ``most`` of them train the model. Pages are read
     whole. A null or empty page, or one without main text, gives an empty
-    text; unclosed or stray tags do no harm; repeated rows are all returned.
+    text; stray tags and end tags left out do no harm, except that what
+    browsers hide up to its end tag, such as a script, stays hidden to the end
+    of the page without one; repeated rows are all returned.
     A column ``text`` is replaced.
     """
     model = pages.sparkSession.sparkContext.broadcast(train([r[0] for r in labelled.select("html").limit(most).collect()]))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.decontamination import benchmark_hits, without_benchmark_text
 from shelfwise.llm.line_dedup import without_repeated_lines
-from shelfwise.llm.main_text import extract, main_text, train as train_blocks
+from shelfwise.llm.main_text import extract, main_text, page_blocks, train as train_blocks
 from shelfwise.llm.mixing import mixed_documents, source_targets, with_copies
 from shelfwise.llm.personal_data import mod_97, personal_data
 from shelfwise.llm.quality import quality_scores, train_on
@@ -185,6 +185,21 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert extract("<div>" * 3000 + "x", train_blocks([p for p, in labelled])) in ("", "x")
 
 
+@pytest.mark.parametrize("page, want", [
+    # Made-up pages.
+    ("<html><head><title>t</title><meta charset=utf-8><body><p>One<p>Two", ["One", "Two"]),
+    ("<head><title>t</title><style>s</style><article><p>One</article>", ["One"]),
+    ("<head><title>t</title>One <b>two</b>", ["One two"]),
+    ("<head><template><p>no</p></template><title>t</title></head><p>One", ["One"]),
+    ("<article><svg class=icon /><p>One</p><p>Two</p></article>", ["One", "Two"]),
+    ("<p>One <svg><svg/><path d=z /></svg>two</p>", ["One two"]),
+    ("<article><svg><path d=z><p>One</p></article>", ["One"]),
+    ("<svg><foreignObject><p>no</p></foreignObject><text>no</text></svg><p>One", ["One"]),
+])
+def test_hidden_elements_end_where_browsers_end_them(page, want):
+    assert [b.text() for b in page_blocks(page)] == want
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = _docs(spark).limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
