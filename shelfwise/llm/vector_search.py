@@ -39,7 +39,7 @@ def whole_vectors(ids: pa.Array, vectors: pa.Array) -> Iterator[tuple[np.ndarray
 
 
 class Best:
-    """The k best (score, id) so far for each query; equal scores rank by smaller id."""
+    """The k best (score, id) so far for each query, each id once; equal scores rank by smaller id."""
 
     def __init__(self, queries: int, k: int):
         self.k = k
@@ -50,8 +50,12 @@ class Best:
         enough = scores >= self.scores[query, -1]
         scores = np.concatenate((self.scores[query], scores[enough]))
         ids = np.concatenate((self.ids[query], ids[enough]))
-        first = np.lexsort((ids, -scores))[: self.k]
-        self.scores[query], self.ids[query] = scores[first], ids[first]
+        order = np.lexsort((ids, -scores))
+        first = order[: self.k]
+        if len(set(ids[first].tolist())) < len(first):
+            first = order[np.sort(np.unique(ids[order], return_index=True)[1])[: self.k]]
+            self.scores[query], self.ids[query] = -np.inf, np.iinfo(np.int64).max
+        self.scores[query, : len(first)], self.ids[query, : len(first)] = scores[first], ids[first]
 
 
 def search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, best: Best, chosen: np.ndarray) -> None:
@@ -82,34 +86,37 @@ def search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors:
 
 def _nearest(batches: Iterator[pa.RecordBatch], shared: Broadcast, k: int) -> Iterator[pa.RecordBatch]:
     groups = shared.value
-    best = {n: Best(len(ids), k) for n, (ids, _) in groups.items()}
+    best = {n: Best(len(ids), k) for n, (_, ids, _) in groups.items()}
     for batch in batches:
         for ids, vectors in whole_vectors(batch.column("vec_id"), batch.column("embedding")):
             if (n := vectors.shape[1]) in groups and len(vectors):
-                search(*groups[n], ids, vectors, best[n], np.arange(len(groups[n][0])))
+                search(*groups[n][1:], ids, vectors, best[n], np.arange(len(groups[n][0])))
     for n, found in best.items():
         real = np.isfinite(found.scores)
         yield pa.record_batch({
-            "query_id": pa.array(np.repeat(groups[n][0], real.sum(1))),
+            "query": pa.array(np.repeat(groups[n][0], real.sum(1))),
+            "query_id": pa.array(np.repeat(groups[n][1], real.sum(1))),
             "vec_id": pa.array(found.ids[real]),
             "score": pa.array(found.scores[real].astype(np.int64)),
         })
 
 
-def _portions(queries: DataFrame, size: int) -> Iterator[dict[int, tuple[np.ndarray, np.ndarray]]]:
-    rows = []
-    for row in queries.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).toLocalIterator():
+def _portions(queries: DataFrame, size: int) -> Iterator[dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    """Numbers, ids and vectors of up to ``size`` queries at a time, by number of components."""
+    rows, start = [], 0
+    for row in queries.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).distinct().toLocalIterator():
         rows.append(row)
         if len(rows) == size:
-            yield _by_length(rows)
-            rows = []
+            yield _by_length(rows, start)
+            rows, start = [], start + size
     if rows:
-        yield _by_length(rows)
+        yield _by_length(rows, start)
 
 
-def _by_length(rows: list) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    ids = pa.array([r[0] for r in rows], pa.int64())
-    return {v.shape[1]: (i, v) for i, v in whole_vectors(ids, pa.array([r[1] for r in rows], pa.list_(pa.float64())))}
+def _by_length(rows: list, start: int) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    ids = np.array([r[0] for r in rows], np.int64)
+    places = pa.array(range(len(rows)), pa.int64())
+    return {v.shape[1]: (start + i, ids[i], v) for i, v in whole_vectors(places, pa.array([r[1] for r in rows], pa.list_(pa.float64())))}
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int, scan_queries: int = SCAN_QUERIES) -> DataFrame:
@@ -123,12 +130,18 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int, scan_queries
     non-finite component takes no part, nor do rows without id, and vectors
     are compared only with queries of as many components. Scores are exact
     below 2**53. An empty table of either kind gives an empty result.
+
+    Repeated rows change nothing: equal queries are answered once, and a
+    ``vec_id`` is listed once for a query, with its highest score. Queries that
+    share an id but not their vector each have their own ranks under that id.
     """
     spark = vectors.sparkSession
     usable = lambda df: df.filter("vec_id is not null and embedding is not null").select("vec_id", "embedding")
-    found = spark.createDataFrame([], "query_id long, vec_id long, score long")
+    found = spark.createDataFrame([], "query long, query_id long, vec_id long, score long")
     for portion in _portions(usable(queries), scan_queries):
         shared = spark.sparkContext.broadcast(portion)
         found = found.union(usable(vectors).mapInArrow(lambda it, b=shared: _nearest(it, b, k), found.schema))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    # Dealt out by query once, for both the highest scores and the ranks.
+    found = found.repartition("query").groupBy("query", "query_id", "vec_id").agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -107,6 +107,24 @@ def test_nearest_vectors_equal_a_full_scan(spark):
     assert dict(got) == plain.nearest(whole, queries, 5)
 
 
+def test_repeated_vectors_and_queries_hide_no_neighbours(spark):
+    rng = random.Random(4)
+    vectors = {i: [float(rng.randint(-9, 9)) for _ in range(4)] for i in range(60)}
+    once = spark.createDataFrame([*vectors.items()], "vec_id long, embedding array<float>")
+    table = once.union(once).union(once.filter("vec_id < 30")).repartition(3)
+    whole = {i: [int(256 * x) for x in v] for i, v in vectors.items()}
+    for k in (5, 100):
+        got = defaultdict(list)
+        for r in nearest_vectors(table, table.filter("vec_id % 20 = 0"), k, scan_queries=2).orderBy("query_id", "rank").collect():
+            got[r.query_id].append((r.vec_id, r.score))
+        assert dict(got) == plain.nearest(whole, [0, 20, 40], k)
+    # Two queries of one id, with opposite vectors.
+    queries = spark.createDataFrame([(-1, [1.0, 0.0, 0.0, 0.0]), (-1, [-1.0, 0.0, 0.0, 0.0])], table.schema)
+    got = Counter((r["rank"], r.vec_id) for r in nearest_vectors(table, queries, 3).collect())
+    want = [sorted(vectors, key=lambda i: (sign * vectors[i][0], i))[:3] for sign in (-1, 1)]
+    assert got == Counter((rank, i) for ids in want for rank, i in enumerate(ids, 1))
+
+
 @pytest.mark.parametrize("range_bytes", [1 << 30, 400])
 def test_shards_hold_every_row_once_and_near_equal_bytes(spark, range_bytes):
     rng = random.Random(5)
