@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.staging import without_ids
+from shelfwise.llm.staging import ROW, numbered, without_ids
 from shelfwise.llm.text import ALPHANUMERIC, mixed, text_blocks, word_codes
 
 WINDOW = 13
@@ -111,7 +111,7 @@ def window_searches(texts: list[str | None], window: int = WINDOW) -> list[Windo
     ]
 
 
-_FOUND = "doc_id long, n_words long, hit_words array<int>, items array<string>"
+_FOUND = "doc_id long, _row long, n_words long, hit_words array<int>, items array<string>"
 
 
 def _scan(batches: Iterator[pa.RecordBatch], benchmark: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -141,6 +141,7 @@ def _scan(batches: Iterator[pa.RecordBatch], benchmark: Broadcast) -> Iterator[p
             ]
             yield pa.record_batch({
                 "doc_id": rows.column("doc_id"),
+                ROW: rows.column(ROW),
                 "n_words": pa.array(n_words, pa.int64()),
                 "hit_words": pa.array(hits, pa.list_(pa.int32())),
                 "items": pa.array(
@@ -179,23 +180,25 @@ def benchmark_hits(
     lower-cased. A null or empty text has no words and no hits; an item
     without words has no window; an item without id still marks words but is
     not listed; equal items are all listed. Documents are read whole, however
-    long, and never shuffled unless the benchmark needs several scans; then
-    ``doc_id`` must be unique.
+    long, and each row is answered by itself, also if its ``doc_id`` is null
+    or repeated. Texts are never shuffled; if the benchmark needs several
+    scans, they are stored once with row numbers, by which hits are merged.
     """
     spark = docs.sparkSession
-    scans = []
-    for names, texts in _benchmark_scans(benchmark, scan_words):
-        shared = spark.sparkContext.broadcast((names, window_searches(texts, window)))
-        scans.append(docs.select("doc_id", "text").mapInArrow(lambda it, b=shared: _scan(it, b), _FOUND))
-    if not scans:
-        nothing = spark.sparkContext.broadcast(([], []))
-        scans.append(docs.select("doc_id", "text").mapInArrow(lambda it: _scan(it, nothing), _FOUND))
+    portions = [
+        spark.sparkContext.broadcast((names, window_searches(texts, window)))
+        for names, texts in _benchmark_scans(benchmark, scan_words)
+    ] or [spark.sparkContext.broadcast(([], []))]
+    texts = docs.select("doc_id", "text")
+    rows = numbered(texts) if len(portions) > 1 else texts.withColumn(ROW, F.lit(None).cast("long"))
+    scans = [rows.mapInArrow(lambda it, b=shared: _scan(it, b), _FOUND) for shared in portions]
     found = scans[0]
     if len(scans) > 1:
         for more in scans[1:]:
             found = found.unionByName(more)
         merged = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
-        found = found.groupBy("doc_id", "n_words").agg(merged("hit_words"), merged("items"))
+        found = found.groupBy(ROW, "doc_id", "n_words").agg(merged("hit_words"), merged("items"))
+    found = found.drop(ROW)
     n_hit = F.size("hit_words")
     return found.withColumn("contaminated", (n_hit > 0) & (n_hit * F.lit(one_in).cast("long") >= F.col("n_words")))
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.session import checkpoint_root
 
+#: Column with the number that ``numbered`` gives each row.
+ROW = "_row"
 #: Id lists up to this many rows (16 MB of ids) are broadcast; longer ones are shuffled.
 BROADCAST_IDS = 2_000_000
 
@@ -27,6 +29,15 @@ def staged(df: DataFrame, what: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """A stored copy of ``rows`` with a number of its own for each row in ``_row``.
+
+    Steps that decide about rows can then tell apart those that are equal,
+    share an id or have none. A column ``_row`` is replaced.
+    """
+    return staged(rows.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def _listed(ids: DataFrame, column: str, what: str) -> DataFrame:
     stored = staged(ids.select(column).distinct(), what)
     return F.broadcast(stored) if stored.count() <= BROADCAST_IDS else stored

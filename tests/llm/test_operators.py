@@ -63,6 +63,15 @@ def test_benchmark_windows_are_found_wherever_they_stand(spark):
     assert {r.doc_id for r in clean.collect()} == {d for d, w in want.items() if not w[3]}
 
 
+@pytest.mark.parametrize("scan_words", [1_000_000, 5])
+def test_benchmark_hits_answer_each_row_by_itself(spark, scan_words):
+    items = [("a", "one two three four five"), ("b", "six seven eight nine ten")]
+    texts = [(1, items[0][1]), (1, items[0][1]), (1, "some other words stand here"), (None, items[1][1]), (None, "and here are some more")]
+    docs, benchmark = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id string, text string")
+    got = Counter((r.doc_id, *r["items"], r.contaminated) for r in benchmark_hits(docs, benchmark, scan_words=scan_words).collect())
+    assert got == Counter([(1, "a", True), (1, "a", True), (1, False), (None, "b", True), (None, False)])
+
+
 @pytest.mark.parametrize("width, percent", [(4, 85), (5, 80)])
 def test_near_duplicates_are_connected_as_by_comparing_all_pairs(spark, width, percent):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(_docs(spark), width, percent).collect()}
