@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.staging import staged
+from shelfwise.llm.staging import shared_folder, staged
 
 #: Shorter lines are never dropped (code points after stripping).
 LEAST_LENGTH = 20
@@ -117,6 +117,7 @@ def repeated_line_bitmaps(docs: DataFrame, least_length: int = LEAST_LENGTH, lea
     with the largest ``doc_id``, there as often as it stands. Returns
     ``doc_id`` and ``keep`` (see ``kept_lines``) for documents that lose a
     line; the bitmap ends with the last lost line, and lines beyond it stay.
+    A session without a checkpoint folder gets one in ``shared_folder``.
     Null and empty texts have one empty line, which is never repeated.
     """
     # Stored first: choosing the ranges and dealing the rows out both read them.
@@ -127,7 +128,10 @@ def repeated_line_bitmaps(docs: DataFrame, least_length: int = LEAST_LENGTH, lea
     )
     # Both columns set the ranges, so that a line of very many documents spans several.
     # The checkpoint fixes the ranges for the two looks at them below.
-    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = docs.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
         found.repartitionByRange(n, "line", F.desc("doc_id")).sortWithinPartitions("line", F.desc("doc_id")).checkpoint()
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.session import checkpoint_root
@@ -15,16 +15,20 @@ ROW = "_row"
 BROADCAST_IDS = 2_000_000
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """``spark.checkpoint.dir``, or the warehouse folder where that is unset."""
+    return (checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+
+
 def staged(df: DataFrame, what: str) -> DataFrame:
     """Write ``df`` to a new folder in the cluster's shared storage and read it back.
 
     The stored copy replaces the plan behind ``df``: later steps neither
-    repeat it nor depend on executors that have gone. The folder is
-    ``spark.checkpoint.dir``, or the warehouse folder where that is unset.
+    repeat it nor depend on executors that have gone. The folder is in
+    ``shared_folder``.
     """
     spark = df.sparkSession
-    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    path = f"{root.rstrip('/')}/{what}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/{what}-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -85,6 +85,18 @@ def test_repeated_lines_stay_in_the_last_document(spark):
     assert all(r.n_lines - r.n_dropped == len(want[r.doc_id]) and r.note == "kept" for r in rows)
 
 
+def test_repeated_lines_need_no_checkpoint_folder(spark):
+    context = spark.sparkContext
+    before = context.getCheckpointDir()
+    context.setCheckpointDir(None)
+    try:
+        assert not context.getCheckpointDir()
+        docs = _docs(spark, {i: "a line that all documents hold" for i in range(4)})
+        assert {r.doc_id: r.n_dropped for r in without_repeated_lines(docs).collect()} == {0: 1, 1: 1, 2: 1, 3: 0}
+    finally:
+        context.setCheckpointDir(before)
+
+
 def test_personal_data_is_found_as_the_patterns_say(spark):
     # Numbers and addresses are invented; the card numbers are public test numbers.
     texts = dict(enumerate([
