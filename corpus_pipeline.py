@@ -1,12 +1,14 @@
 """From raw documents to the shards of a training mix.
 
 ``run`` applies the stages in order. Each reads what the stage before it wrote,
-so a lost executor costs no more than the stage at work.
+so a lost executor costs no more than the stage at work. Stages that drop
+documents decide about each row, also if its ``doc_id`` is null or repeated.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.llm.decontamination import without_benchmark_text
 from shelfwise.llm.mixing import mixed_documents
@@ -14,18 +16,31 @@ from shelfwise.llm.quality import quality_scores, train_on
 from shelfwise.llm.queries import LEAST_QUALITY, SHARDS
 from shelfwise.llm.sharding import assign_shards
 from shelfwise.llm.similarity_join import near_duplicates
-from shelfwise.llm.staging import staged, without_ids
+from shelfwise.llm.staging import ROW, by_number, numbered, staged, without_numbers
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = train_on(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return without_ids(docs, quality_scores(docs, model).filter(f"score < {LEAST_QUALITY}"))
+    rows = numbered(docs)
+    return without_numbers(rows, quality_scores(by_number(rows), model).filter(f"score < {LEAST_QUALITY}"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near duplicates."""
-    return without_ids(docs, near_duplicates(docs).filter("component_id <> doc_id"))
+    """Keep one row, that with the smallest id, of each group of near duplicates.
+
+    Rows without id come last. Texts without words are no duplicates and stay.
+    """
+    rows = numbered(docs)
+    groups = near_duplicates(by_number(rows)).select(F.col("doc_id").alias(ROW), "component_id")
+    groups = staged(groups.join(rows.select(ROW, "doc_id"), ROW), "near-duplicate-groups")
+    # Groups go by their smallest row number; where another row has the smallest id, the two change places.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW))[ROW]
+    moved = groups.groupBy("component_id").agg(first.alias("first")).filter("first <> component_id")
+    moved = staged(moved, "first-documents")
+    dropped = groups.filter(F.col(ROW) != F.col("component_id")).select(F.col(ROW).alias("doc_id"))
+    dropped = dropped.join(moved.select(F.col("first").alias("doc_id")), "doc_id", "left_anti")
+    return without_numbers(rows, dropped.union(moved.select("component_id")))
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

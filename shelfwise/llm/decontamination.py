@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.staging import ROW, numbered, without_ids
+from shelfwise.llm.staging import ROW, by_number, numbered, without_numbers
 from shelfwise.llm.text import ALPHANUMERIC, mixed, text_blocks, word_codes
 
 WINDOW = 13
@@ -204,5 +204,6 @@ def benchmark_hits(
 
 
 def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """``docs`` without its contaminated documents (see ``benchmark_hits``), columns unchanged."""
-    return without_ids(docs, benchmark_hits(docs, benchmark, **options).filter("contaminated"))
+    """``docs`` without its contaminated rows (see ``benchmark_hits``), columns unchanged."""
+    rows = numbered(docs)
+    return without_numbers(rows, benchmark_hits(by_number(rows), benchmark, **options).filter("contaminated"))

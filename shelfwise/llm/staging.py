@@ -42,6 +42,11 @@ def numbered(rows: DataFrame) -> DataFrame:
     return staged(rows.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
 
 
+def by_number(rows: DataFrame) -> DataFrame:
+    """The texts of ``numbered`` rows, with the row's number as ``doc_id``."""
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
 def _listed(ids: DataFrame, column: str, what: str) -> DataFrame:
     stored = staged(ids.select(column).distinct(), what)
     return F.broadcast(stored) if stored.count() <= BROADCAST_IDS else stored
@@ -52,6 +57,11 @@ def without_ids(rows: DataFrame, ids: DataFrame, column: str = "doc_id") -> Data
     return rows.join(_listed(ids, column, "dropped-ids"), column, "left_anti").select(rows.columns)
 
 
+def without_numbers(rows: DataFrame, numbers: DataFrame) -> DataFrame:
+    """``numbered`` rows but for those whose number is a ``doc_id`` of ``numbers``; their numbers are dropped."""
+    return without_ids(rows, numbers.select(F.col("doc_id").alias(ROW)), ROW).drop(ROW)
+
+
 def with_ids(rows: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFrame:
     """Rows whose ``column`` is in ``ids``."""
     return rows.join(_listed(ids, column, "kept-ids"), column, "left_semi").select(rows.columns)

@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import corpus_pipeline
 import plain_answers as plain
 import pytest
 from pyspark.sql import functions as F
@@ -162,6 +163,23 @@ def test_shards_hold_every_row_once_and_near_equal_bytes(spark, range_bytes):
     assert max(sizes.values()) < 1.1 * min(sizes.values())
 
 
+def test_filtering_stages_decide_about_each_row(spark, tmp_path):
+    rng = random.Random(11)
+    good, bad = (lambda: _sentence(rng, 60)), (lambda: " ".join(w + "!!" for w in _sentence(rng, 60).upper().split()))
+    labelled = [(i, good() if i % 2 else bad()) for i in range(1000, 1200)]
+    spark.createDataFrame([(i, i % 2) for i, _ in labelled], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    leaked, one, two, three = good(), good(), good(), good()
+    spark.createDataFrame([("a", leaked)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    # Repeated rows, an id with several texts, rows without id, and a group whose smallest id comes last.
+    odd = [(1, one), (1, one), (1, leaked), (1, bad()), (None, bad()), (None, leaked), (None, two), (None, two), (9, three), (None, three), (5, three), (7, None)]
+    rows = spark.createDataFrame(odd + labelled, "doc_id long, text string").coalesce(1)
+    for stage in (corpus_pipeline.good_documents, corpus_pipeline.distinct_documents, corpus_pipeline.clean_documents):
+        rows = stage(spark, rows, str(tmp_path))
+        assert rows.columns == ["doc_id", "text"]
+    got = Counter((r.doc_id, r.text) for r in rows.collect() if (r.doc_id or 0) < 1000)
+    assert got == Counter([(1, one), (None, two), (5, three), (7, None)])
+
+
 def test_mix_shares_the_total_by_weight_up_to_the_cap(spark):
     assert source_targets({"a": 10, "b": 1000, "c": 1000, None: 0}) == pytest.approx({"a": 30, "b": 1320, "c": 660, None: 0})
     rng = random.Random(9)
