@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 from shelfwise.llm.decontamination import benchmark_hits
 from shelfwise.llm.line_dedup import without_repeated_lines
 from shelfwise.llm.mixing import with_copies
+from shelfwise.llm.packing import packed_sequences
 from shelfwise.llm.personal_data import CERTAIN, personal_data
 from shelfwise.llm.quality import quality_scores, train_on
+from shelfwise.llm.ranked_search import ranked_documents
 from shelfwise.llm.sharding import assign_shards
 from shelfwise.llm.similarity_join import near_duplicates
 from shelfwise.llm.token_counts import token_counts
 from shelfwise.llm.vector_search import nearest_vectors
 
 SHARDS = 24
+#: The token that ends each document in a packed sequence.
+END_TOKEN = 2
 #: Texts that score below are rejected.
 LEAST_QUALITY = 0.3
 
@@ -99,3 +103,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_scores(docs, train_on(docs, labels)).select(
         "doc_id", held_out, "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted")
     )
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that rank highest for each benchmark item."""
+    return ranked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), 20)
+
+
+def training_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each document's tokens stand in sequences of 4,096; the tokenizer defaults to one in the folder ``TOKENIZER_DIR``."""
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packed_sequences(_table(spark, folder, "documents"), path, END_TOKEN).select(
+        "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

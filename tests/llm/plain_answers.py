@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -95,3 +96,31 @@ def base_personal_data(text: str | None) -> str:
 def nearest(vectors: dict, queries: list, k: int) -> dict:
     scores = lambda q: sorted((-sum(a * b for a, b in zip(vectors[q], v)), i) for i, v in vectors.items() if i != q)
     return {q: [(i, -s) for s, i in scores(q)[:k]] for q in queries}
+
+
+def ranked(docs: list, text: str | None, k: int) -> list:
+    """(rank, doc_id, score) of the k best of ``docs`` (id, text) for a query."""
+    words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", lower(t))
+    counts = [(doc, Counter(words(t))) for doc, t in docs]
+    with_words = [c for _, c in counts if c]
+    total, scores = sum(sum(c.values()) for c in with_words), []
+    for doc, own in counts:
+        score = 0
+        for word in words(text):
+            if tf := own[word]:
+                weight = int(1000 * math.log((2 * len(with_words) + 2) / (2 * sum(word in c for c in with_words) + 1)))
+                score += weight * (10**9 * tf // (1000 * tf + 12 * (75 + 25 * sum(own.values()) * len(with_words) // total)))
+        if score:
+            scores.append((-score, doc is None, doc))
+    return [(i + 1, doc, -score) for i, (score, _, doc) in enumerate(sorted(scores, key=lambda s: (s[0], s[1], s[2] or 0))[:k])]
+
+
+def hard_negatives(rows: list, anchors: set, positives: int, negatives: int) -> list:
+    """From ``rows`` (id, label, integer vector): anchor, positive, rank, negative and both scores."""
+    found = []
+    for anchor, label, vector in (r for r in rows if r[0] in anchors):
+        scored = sorted((-sum(a * b for a, b in zip(vector, v)), i, other) for i, other, v in rows if i != anchor and len(v) == len(vector))
+        for high, positive, _ in [s for s in scored if s[2] == label][:positives]:
+            near = [s for s in scored if s[2] != label and 30 * -high <= 100 * -s[0] <= 90 * -high][:negatives]
+            found += [(anchor, positive, i + 1, other, -high, -score) for i, (score, other, _) in enumerate(near)]
+    return sorted(found)
