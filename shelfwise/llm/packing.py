@@ -9,9 +9,10 @@ a document of any length soon finds one that it fills exactly.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,8 @@ _SEPARATORS = "\x1c\x1d\x1e\x1f"
 class WordTokens(dict):
     """Tokens, as bytes, of everything that stands between white space.
 
-    Holds for tokenizers that never join text across white space and drop it,
-    as ``tokenized`` makes sure.
+    Holds for tokenizers that drop white space and never join text across it, nor
+    letters and the punctuation after them.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -44,41 +45,62 @@ class WordTokens(dict):
         self.tokenizer = tokenizer
 
     def learn(self, words: set[str]) -> None:
+        """Add ``words``; those that differ in their last punctuation share the work."""
         if len(self) > MOST_WORDS:
             self.clear()
-        new = [w for w in words if w not in self]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        new, divided = set(), []
+        for word in words:
+            if word not in self:
+                stem = word.rstrip(punctuation)
+                if stem != word and stem[-1:].isalpha():
+                    divided.append((word, stem, word[len(stem) :]))
+                    new.update(divided[-1][1:])
+                else:
+                    new.add(word)
+        unknown = [word for word in new if word not in self]
+        for word, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
             self[word] = np.array(found.ids, _TOKEN).tobytes()
+        for word, stem, end in divided:
+            self[word] = self[stem] + self[end]
 
 
 @lru_cache(1)
 def _word_tokens(model: str) -> WordTokens | None:
-    """Kept between the tasks of a worker; null if the tokenizer's results depend on white space."""
+    """Kept between the tasks of a worker; null if words can't be tokenized one by one."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
     tokenizer = Tokenizer.from_str(model)
     ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-    apart = ids("ab cd, 'S\t\n12  Éf") == [i for w in ("ab", "cd,", "'S", "12", "Éf") for i in ids(w)]
+    apart = ids("ab cd, 'S\t\n12  Éf?!") == [i for w in ("ab", "cd", ",", "'S", "12", "Éf", "?!") for i in ids(w)]
     return WordTokens(tokenizer) if apart else None
 
 
-def tokenized(texts: list[str], model: str) -> Iterator[bytes]:
+def tokenized(texts: Iterable[str], model: str) -> Iterator[bytes]:
     """Tokens of each text as unsigned 32-bit little-endian numbers; ``model`` is a tokenizer's JSON."""
     known = _word_tokens(model)
+    tokenizer = known.tokenizer if known is not None else Tokenizer.from_str(model)
+    whole = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, _TOKEN).tobytes()
     if known is None:
-        tokenizer = Tokenizer.from_str(model)
-        for text in texts:
-            yield np.array(tokenizer.encode(text, add_special_tokens=False).ids, _TOKEN).tobytes()
+        yield from map(whole, texts)
         return
+    # Texts with these are tokenized as a whole.
+    special = [*_SEPARATORS, *[token.content for token in tokenizer.get_added_tokens_decoder().values()]]
+    for group in _groups(texts):
+        words = [None if any(s in text for s in special) else text.split() for text in group]
+        known.learn(set().union(*filter(None, words)))
+        for text, own in zip(group, words):
+            yield whole(text) if own is None else b"".join(map(known.__getitem__, own))
+
+
+def _groups(texts: Iterable[str]) -> Iterator[list[str]]:
+    """``texts`` in lists of about a million characters."""
+    group, size = [], 0
     for text in texts:
-        if any(c in text for c in _SEPARATORS):
-            yield np.array(known.tokenizer.encode(text, add_special_tokens=False).ids, _TOKEN).tobytes()
-            continue
-        words = text.split()
-        try:
-            yield b"".join(map(known.__getitem__, words))
-        except KeyError:
-            known.learn(set(words))
-            yield b"".join(map(known.__getitem__, words))
+        group.append(text)
+        size += len(text)
+        if size >= 1_000_000:
+            yield group
+            group, size = [], 0
+    yield group
 
 
 @dataclass
