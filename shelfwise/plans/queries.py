@@ -476,11 +476,12 @@ def weekly_sales_incremental(
     """Store weekly units of rows loaded before ``cutoff``, then merge the later ones.
 
     Rerunning is safe: rows already merged are recognized by their source
-    file and load time and are not counted again.
+    file and load time and are not counted again. A log whose files have changed
+    gets a new table, as rows may be gone or different.
     """
     sales = tables.sales(spark, base)
     root = sinks.work_folder(spark, "incremental", f"{base}|{cutoff}", work_dir)
-    table_dir = f"{root}/weekly_units"
+    table_dir = stages.stage_path(spark, root, "incremental_units", stages.table_paths(base, schemas.SALES))
     at = F.lit(cutoff).cast("timestamp_ntz")
     streaming.merge_weekly(spark, table_dir, sales.where(F.col("loaded_at") < at))
     streaming.merge_weekly(spark, table_dir, sales.where(F.col("loaded_at") >= at))

@@ -3,6 +3,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from shelfwise.operators import weekly
+from shelfwise.plans import queries
 from shelfwise.sources import tables
 from shelfwise.streaming import weekly as W
 
@@ -87,3 +88,13 @@ def test_merged_table_equals_batch_for_any_cutoff(spark, sf0001, scratch_dir):
         W.merge_weekly(spark, table, sales.where(F.col("loaded_at") >= at))
         merged = W.read_weekly(spark, table)
         assert merged.exceptAll(batch).count() == 0 and batch.exceptAll(merged).count() == 0
+
+
+def test_incremental_units_follow_a_log_that_lost_and_changed_rows(spark, sf0001, scratch_dir):
+    sales = tables.sales(spark, sf0001)
+    changed = F.when(F.col("units") > 5, F.col("units") - 1).otherwise(F.col("units"))
+    for rows in (sales, sales.where("store_id % 2 = 0").withColumn("units", changed)):
+        rows.write.mode("overwrite").parquet(f"{scratch_dir}/store_sales_daily.parquet")
+        merged = queries.weekly_sales_incremental(spark, scratch_dir, work_dir=f"{scratch_dir}/work")
+        batch = weekly.weekly_units(rows)
+        assert merged.exceptAll(batch).count() == 0 and batch.exceptAll(merged).count() == 0
