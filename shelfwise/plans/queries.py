@@ -17,7 +17,7 @@ from shelfwise import schemas
 from shelfwise.functions.dates import PRIOR_SUNDAY
 from shelfwise.functions.ordering import fill_rate_pct, money_total
 from shelfwise.functions.stats import describe
-from shelfwise.operators import approx, catalogs, daily, forecast, ledger, planning, profiling, quality, series, weekly
+from shelfwise.operators import approx, catalogs, daily, forecast, hierarchy, ledger, planning, policy, profiling, quality, series, weekly
 from shelfwise.plans import stages
 from shelfwise.sources import sinks, tables, text, workbooks
 from shelfwise.streaming import weekly as streaming
@@ -595,6 +595,26 @@ def tuned_order_margins(spark: SparkSession, base: str, work_dir: str | None = N
     return planning.tuned_order_margins(hist, _parameters(spark, base), stock, tuning_weeks, weeks)
 
 
+def _weeks_before(spark: SparkSession, base: str, weeks: Column, n: int, work_dir: str | None) -> Column:
+    """The ``n`` latest distinct history weeks before ``weeks``."""
+    rows = forecast.history_rows(spark.read.parquet(_stored(spark, base, work_dir)["clean"]))
+    return ledger.horizon_array(rows.where(F.col("week") < F.array_min(weeks)), n)
+
+
+def optimal_order_policy(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    """Per store and product, the ordering policy with the highest expected profit, tried on the replay weeks."""
+    weeks = horizon(spark, base, work_dir)
+    past = _weeks_before(spark, base, weeks, policy.PAST_WEEKS, work_dir)
+    stock = ledger.opening_stock(tables.stock(spark, base, file_order=True))
+    return policy.optimal_order_policy(clean_history(spark, base, work_dir), _parameters(spark, base), stock, past, weeks)
+
+
+def reconciled_forecasts(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    """Next week's demand per store, region and product, with levels that add up."""
+    regions = catalogs.store_regions(tables.stores(spark, base))
+    return hierarchy.reconciled_forecasts(clean_history(spark, base, work_dir), regions)
+
+
 def corrected_daily_sales(spark: SparkSession, base: str) -> DataFrame:
     """One row per store, product and day, with corrections applied and catalog values added."""
     return daily.corrected_daily_sales(tables.sales(spark, base), tables.products(spark, base, file_order=True))
