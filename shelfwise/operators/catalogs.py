@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import ordering
@@ -74,15 +74,39 @@ def price_cost_issues(products: DataFrame) -> DataFrame:
     return products.select("sku_id", F.explode(issues).alias("issue"))
 
 
+def _settled(label: str) -> Column:
+    """The normalized ``label`` of a store's listings; null when they disagree or one has none."""
+    agree = (F.count_distinct(label) == 1) & (F.count_if(F.col(label).isNull()) == 0)
+    return F.when(agree, F.max(label)).alias(label)
+
+
 def store_regions(stores: DataFrame) -> DataFrame:
     """One normalized region per listed store; null when listings disagree.
 
     Region names are trimmed, case-folded and composed (NFC). A store whose
     listings normalize to different regions, or to null, gets region null.
     """
-    norm = stores.select("store_id", normalize_label(F.col("region")).alias("_r"))
-    return norm.groupBy("store_id").agg(
-        F.when(
-            (F.count_distinct("_r") == 1) & (F.count_if(F.col("_r").isNull()) == 0), F.max("_r")
-        ).alias("region")
-    )
+    return stores.select("store_id", normalize_label(F.col("region")).alias("region")).groupBy("store_id").agg(_settled("region"))
+
+
+def store_places(stores: DataFrame) -> DataFrame:
+    """One normalized region and market per listed store, each settled as in ``store_regions``."""
+    names = stores.select("store_id", *[normalize_label(F.col(c)).alias(c) for c in ("region", "market")])
+    return names.groupBy("store_id").agg(_settled("region"), _settled("market"))
+
+
+def unlisted_keys(sales: DataFrame, stock: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """Stores and products that sales or stock name but no catalog lists, with the units that lack a price or region.
+
+    Sales and stock are counted per store and product once, for both kinds.
+    """
+    sold = sales.groupBy("store_id", "sku_id").agg(F.count("*").alias("n_sales_rows"), F.sum("units").alias("units"))
+    held = stock.groupBy("store_id", "sku_id").agg(F.count("*").alias("n_stock_rows"))
+    named = sold.unionByName(held, allowMissingColumns=True)
+    counts = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_sales_rows", "units", "n_stock_rows")]
+
+    def missing(kind: str, key: str, catalog: DataFrame) -> DataFrame:
+        found = named.where(F.col(key).isNotNull()).groupBy(key).agg(*counts).join(catalog.select(key), key, "left_anti")
+        return found.select(F.lit(kind).alias("kind"), F.col(key).alias("id"), "n_sales_rows", "units", "n_stock_rows")
+
+    return missing("store", "store_id", stores).union(missing("product", "sku_id", products))

@@ -50,6 +50,35 @@ def weekly_units_by_region(sales: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
+def sales_totals_all_levels(sales: DataFrame, places: DataFrame) -> DataFrame:
+    """Units, rows and stores at every level: all stores, regions or markets, by product or not, by week or not.
+
+    ``places`` has one row per store (``store_id``, ``region``, ``market``). Columns that a
+    level doesn't split by are null, as are missing values; ``place_level``, ``by_sku`` and
+    ``by_week`` tell them apart. The log is summed per store first: a store is then one
+    row of each group it belongs to, so counting stores needs no distinct count.
+    """
+    keys = ["store_id", "sku_id", "week"]
+    per_store = (
+        store_week_units(sales)
+        .groupingSets([keys, ["store_id", "sku_id"], ["store_id", "week"], ["store_id"]], *keys)
+        .agg(
+            (F.grouping("sku_id") == 0).alias("by_sku"), (F.grouping("week") == 0).alias("by_week"),
+            F.sum("units").alias("units"), F.sum("n_rows").alias("n_rows"),
+        )
+    )
+    none = F.lit(None).cast("string")
+    levels = F.array(*[
+        F.struct(F.lit(level).alias("place_level"), region.alias("region"), market.alias("market"))
+        for level, region, market in (("all", none, none), ("region", F.col("region"), none), ("market", F.col("region"), F.col("market")))
+    ])
+    split = ["place_level", "by_sku", "by_week", "region", "market", "sku_id", "week"]
+    placed = per_store.join(places, "store_id", "left").withColumn("place", F.explode(levels)).drop("region", "market")
+    return placed.select("store_id", "by_sku", "by_week", "sku_id", "week", "units", "n_rows", "place.*").groupBy(*split).agg(
+        F.sum("units").cast("bigint").alias("units"), F.sum("n_rows").cast("bigint").alias("n_rows"), F.count("store_id").alias("n_stores")
+    )
+
+
 def pair_week_gaps(weekly: DataFrame) -> DataFrame:
     """Per pair: span of weeks, weeks observed, weeks missing and the longest gap.
 

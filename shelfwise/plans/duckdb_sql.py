@@ -573,3 +573,88 @@ def _window_totals(window: int) -> str:
 
 
 FORECAST_WINDOW_TOTALS = "\nUNION ALL\n".join(_window_totals(w) for w in (2, 4, 8, 12))
+
+WEEKLY_UNITS_STATES = """
+WITH loads AS (
+    SELECT DISTINCT store_id, sku_id, CAST(date_trunc('week', sale_date) AS DATE) AS week, loaded_at FROM store_sales_daily
+),
+sums AS (
+    SELECT l.store_id, l.sku_id, l.week, l.loaded_at, CAST(COALESCE(sum(s.units), 0) AS BIGINT) AS weekly_units
+    FROM loads l JOIN store_sales_daily s
+      ON s.store_id IS NOT DISTINCT FROM l.store_id AND s.sku_id IS NOT DISTINCT FROM l.sku_id
+     AND CAST(date_trunc('week', s.sale_date) AS DATE) IS NOT DISTINCT FROM l.week AND s.loaded_at <= l.loaded_at
+    GROUP BY ALL
+),
+states AS (
+    SELECT *, lag(weekly_units) OVER (PARTITION BY store_id, sku_id, week ORDER BY loaded_at) AS before FROM sums
+)
+SELECT store_id, sku_id, week, loaded_at AS valid_from,
+       lead(loaded_at) OVER (PARTITION BY store_id, sku_id, week ORDER BY loaded_at) AS valid_to, weekly_units
+FROM states WHERE before IS NULL OR before <> weekly_units
+"""
+
+_PLACES = """
+places AS (
+    SELECT store_id, CASE WHEN count(DISTINCT r) = 1 AND count(*) = count(r) THEN max(r) END AS region,
+           CASE WHEN count(DISTINCT m) = 1 AND count(*) = count(m) THEN max(m) END AS market
+    FROM (SELECT store_id, nfc_normalize(lower(trim(region))) AS r, nfc_normalize(lower(trim(market))) AS m FROM store_catalog)
+    GROUP BY store_id
+),
+placed AS (
+    SELECT s.*, CAST(date_trunc('week', sale_date) AS DATE) AS week, region, market
+    FROM store_sales_daily s LEFT JOIN places p ON s.store_id = p.store_id
+)"""
+
+
+def _level_totals(level: str, places: str, by_sku: bool, by_week: bool) -> str:
+    region, market = ("region" if places else "NULL::VARCHAR"), ("market" if "market" in places else "NULL::VARCHAR")
+    return f"""SELECT '{level}' AS place_level, {by_sku} AS by_sku, {by_week} AS by_week, {region} AS region, {market} AS market,
+       {"sku_id" if by_sku else "NULL::BIGINT"} AS sku_id, {"week" if by_week else "NULL::DATE"} AS week,
+       CAST(COALESCE(sum(units), 0) AS BIGINT) AS units, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT store_id) AS BIGINT) AS n_stores
+FROM placed GROUP BY ALL"""
+
+
+SALES_TOTALS_BY_LEVEL = "WITH" + _PLACES + "\n" + "\nUNION ALL\n".join(
+    _level_totals(level, places, by_sku, by_week)
+    for level, places in (("all", ""), ("region", "region"), ("market", "region, market"))
+    for by_sku in (False, True) for by_week in (False, True)
+)
+
+
+def _unlisted(kind: str, key: str, catalog: str) -> str:
+    return f"""SELECT '{kind}' AS kind, {key} AS id, CAST(sum(sold) AS BIGINT) AS n_sales_rows,
+       CAST(COALESCE(sum(units), 0) AS BIGINT) AS units, CAST(sum(1 - sold) AS BIGINT) AS n_stock_rows
+FROM (SELECT {key}, units, 1 AS sold FROM store_sales_daily UNION ALL SELECT {key}, NULL, 0 FROM store_stock)
+WHERE {key} IS NOT NULL AND {key} NOT IN (SELECT {key} FROM {catalog}) GROUP BY {key}"""
+
+
+UNLISTED_KEYS = _unlisted("store", "store_id", "store_catalog") + "\nUNION ALL\n" + _unlisted("product", "sku_id", "sku_catalog")
+
+RECONCILED_FORECASTS = "WITH" + _CLEAN + "," + _REGIONS + """,
+placed AS (SELECT h.*, r.region FROM history h LEFT JOIN store_regions r ON h.store_id = r.store_id),
+series AS (
+    SELECT 'store' AS level, sku_id, region, store_id, week, weekly_units FROM placed
+    UNION ALL SELECT 'region', sku_id, region, NULL, week, sum(weekly_units) FROM placed GROUP BY ALL
+    UNION ALL SELECT 'product', sku_id, NULL, NULL, week, sum(weekly_units) FROM placed GROUP BY ALL
+),
+base AS (
+    SELECT level, sku_id, region, store_id, CASE WHEN count(*) = 4 THEN avg(weekly_units) ELSE 0.0 END AS b
+    FROM (SELECT * FROM series QUALIFY row_number() OVER (PARTITION BY level, sku_id, region, store_id ORDER BY week DESC) <= 4)
+    GROUP BY ALL
+),
+-- Setting the derivative for each store to zero gives each region's forecast from the product's, and that from its sums.
+regions AS (
+    SELECT r.sku_id, r.region, r.b AS r, sum(s.b) AS total, count(*) AS n
+    FROM base r JOIN base s ON s.level = 'store' AND s.sku_id = r.sku_id AND s.region IS NOT DISTINCT FROM r.region
+    WHERE r.level = 'region' GROUP BY ALL
+),
+products AS (
+    SELECT p.sku_id, p.b AS p, (sum((total + n * r) / (1 + n)) + p.b * sum(n / (1 + n))) / (1 + sum(n / (1 + n))) AS x
+    FROM base p JOIN regions USING (sku_id) WHERE p.level = 'product' GROUP BY p.sku_id, p.b
+),
+region_forecasts AS (SELECT g.*, p, x, (total + n * r - n * (x - p)) / (1 + n) AS y FROM regions g JOIN products USING (sku_id))
+SELECT 'store' AS level, s.sku_id, s.region, s.store_id, s.b AS base_forecast, s.b - (y - r) - (x - p) AS forecast
+FROM base s JOIN region_forecasts g ON s.sku_id = g.sku_id AND s.region IS NOT DISTINCT FROM g.region WHERE s.level = 'store'
+UNION ALL SELECT 'region', sku_id, region, NULL, r, y FROM region_forecasts
+UNION ALL SELECT 'product', sku_id, NULL, NULL, p, x FROM products
+"""

@@ -17,7 +17,7 @@ from shelfwise import schemas
 from shelfwise.functions.dates import PRIOR_SUNDAY
 from shelfwise.functions.ordering import fill_rate_pct, money_total
 from shelfwise.functions.stats import describe
-from shelfwise.operators import approx, catalogs, daily, forecast, hierarchy, ledger, planning, policy, profiling, quality, series, weekly
+from shelfwise.operators import approx, catalogs, daily, forecast, hierarchy, ledger, levels, planning, policy, profiling, quality, series, versions, weekly
 from shelfwise.plans import stages
 from shelfwise.sources import sinks, tables, text, workbooks
 from shelfwise.streaming import weekly as streaming
@@ -406,6 +406,13 @@ def catalog_key_conflicts(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def unlisted_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Stores and products in sales or stock that no catalog lists."""
+    return catalogs.unlisted_keys(
+        tables.sales(spark, base), tables.stock(spark, base), tables.stores(spark, base), tables.products(spark, base)
+    )
+
+
 def price_cost_issues(spark: SparkSession, base: str) -> DataFrame:
     return catalogs.price_cost_issues(tables.products(spark, base))
 
@@ -500,6 +507,16 @@ def sku_weekly_units(spark: SparkSession, base: str) -> DataFrame:
     return series.sku_weekly_units(tables.sales(spark, base))
 
 
+def sales_totals_all_levels(spark: SparkSession, base: str) -> DataFrame:
+    """Totals for all stores, regions and markets, by product or not, by week or not."""
+    return series.sales_totals_all_levels(tables.sales(spark, base), catalogs.store_places(tables.stores(spark, base)))
+
+
+def weekly_units_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """Every state of the weekly units, with the time for which it was the latest known."""
+    return versions.weekly_units_as_of(tables.sales(spark, base))
+
+
 def pair_week_gaps(spark: SparkSession, base: str) -> DataFrame:
     return series.pair_week_gaps(_weekly_units(spark, base))
 
@@ -615,6 +632,11 @@ def reconciled_forecasts(spark: SparkSession, base: str, work_dir: str | None =
     return hierarchy.reconciled_forecasts(clean_history(spark, base, work_dir), regions)
 
 
+def demand_level_shifts(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    """Stretches of level demand per store and product, with the shift from one to the next."""
+    return levels.demand_level_shifts(clean_history(spark, base, work_dir))
+
+
 def corrected_daily_sales(spark: SparkSession, base: str) -> DataFrame:
     """One row per store, product and day, with corrections applied and catalog values added."""
     return daily.corrected_daily_sales(tables.sales(spark, base), tables.products(spark, base, file_order=True))
