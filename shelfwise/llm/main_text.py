@@ -42,6 +42,8 @@ _HTML_IN_SVG = ("desc", "foreignobject", "title")
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that an element of the same kind closes.
 _SIBLINGS = frozenset("dd dt li option p td th tr".split())
+#: Blocks that hold text rather than parts of a page.
+_TEXT = frozenset("blockquote br button caption dd dl dt figcaption h1 h2 h3 h4 h5 h6 hr label legend li ol option p pre td th tr ul".split())
 _NAME = re.compile(r"[a-z]+")
 _STEPS = (1, 3, 6, 12, 25, 50, 100)
 
@@ -97,6 +99,10 @@ class _Blocks(HTMLParser):
                 given.update(f"named {word}" for word in _NAME.findall(value.lower()))
             elif name == LABEL:
                 label = value
+        if given and not tag in _TEXT:
+            # Of nested parts, the innermost says most.
+            around = frozenset(f for f in around if not f.startswith("closest"))
+            given |= {f"closest {f}" for f in given}
         self.open.append((tag, around if given <= around else around | given, label))
         self.count[tag] = self.count.get(tag, 0) + 1
         self.hidden += tag in _HIDDEN
@@ -144,9 +150,11 @@ def page_blocks(html: str | None) -> list[Block]:
     return parser.done
 
 
-def text_features(block: Block, text: str) -> list[str]:
+def text_features(block: Block, text: str, near: int) -> list[str]:
+    """``near``: the words of the longer neighbour."""
     words = text.count(" ") + 1
     found = [f"words {sum(words >= s for s in _STEPS)}", f"linked {round(3 * block.linked / max(1, len(text)))}"]
+    found.append(f"words near {sum(near >= s for s in _STEPS)}")
     if text[-1:] in ".!?":
         found.append("ends a sentence")
     if "©" in text:
@@ -154,6 +162,13 @@ def text_features(block: Block, text: str) -> list[str]:
     return found
 
 
+def page_texts(html: str | None) -> list[tuple[Block, str, int]]:
+    """The page's blocks with their text and the words of their longer neighbour."""
+    blocks = [(b, text) for b in page_blocks(html) if (text := b.text())]
+    words = [0, *[text.count(" ") + 1 for _, text in blocks], 0]
+    return [(*block, max(pair)) for block, pair in zip(blocks, zip(words, words[2:]))]
+
+
 @dataclass
 class BlockModel:
     """Weights of each feature, and of each pair of neighbouring labels, for the labels other (0) and main (1)."""
@@ -167,28 +182,29 @@ class BlockModel:
         found = [self.weights[f] for f in features if f in self.weights]
         return sum(w[0] for w in found), sum(w[1] for w in found)
 
-    def score(self, block: Block, text: str) -> tuple[float, float]:
+    def score(self, block: Block, text: str, near: int) -> tuple[float, float]:
         """What the block itself adds to each label."""
         if block.around not in self.around:
             if len(self.around) > 10_000:
                 self.around.clear()
             self.around[block.around] = self._sum(block.around)
-        a, b = self.around[block.around], self._sum(text_features(block, text))
+        a, b = self.around[block.around], self._sum(text_features(block, text, near))
         return a[0] + b[0], a[1] + b[1]
 
     def best_labels(self, scores: list[tuple[float, float]]) -> list[int]:
         """Viterbi's algorithm: the labels with the highest total score."""
+        if not scores:
+            return []
         (stay0, to1), (to0, stay1) = self.steps
         back = []
-        zero, one = 0.0, 0.0
-        for s0, s1 in scores:
+        zero, one = scores[0]
+        for s0, s1 in scores[1:]:
             from0, from1 = zero + stay0 < one + to0, zero + to1 < one + stay1
             back.append((int(from0), int(from1)))
             zero, one = max(zero + stay0, one + to0) + s0, max(zero + to1, one + stay1) + s1
-        label, labels = int(one > zero), []
+        labels = [int(one > zero)]
         for choice in reversed(back):
-            labels.append(label)
-            label = choice[label]
+            labels.append(choice[labels[-1]])
         return labels[::-1]
 
 
@@ -211,12 +227,9 @@ def train(pages: list[str | None], seed: int = 0) -> BlockModel:
     rows: dict[str, int] = {}
     examples = []
     for html in pages:
-        blocks = [(b, text) for b in page_blocks(html) if (text := b.text())]
-        if blocks:
-            features = [
-                [rows.setdefault(f, len(rows)) for f in [*sorted(b.around), *text_features(b, text)]] for b, text in blocks
-            ]
-            examples.append((features, np.array([b.label == "main" for b, _ in blocks], int)))
+        if blocks := page_texts(html):
+            features = [[rows.setdefault(f, len(rows)) for f in [*sorted(b.around), *text_features(b, *rest)]] for b, *rest in blocks]
+            examples.append((features, np.array([b.label == "main" for b, *_ in blocks], int)))
     weights, steps = np.zeros((len(rows), 2)), np.zeros((2, 2))
     rng = np.random.default_rng(seed)
     for epoch in range(EPOCHS):
@@ -235,11 +248,9 @@ def train(pages: list[str | None], seed: int = 0) -> BlockModel:
 
 def extract(html: str | None, model: BlockModel) -> str:
     """The main blocks of a page, white space reduced to single spaces."""
-    blocks = [(b, text) for b in page_blocks(html) if (text := b.text())]
-    if not blocks:
-        return ""
+    blocks = page_texts(html)
     labels = model.best_labels([model.score(*b) for b in blocks])
-    return " ".join(text for (_, text), label in zip(blocks, labels) if label)
+    return " ".join(text for (_, text, _), label in zip(blocks, labels) if label)
 
 
 def main_text(pages: DataFrame, labelled: DataFrame, most: int = MOST_PAGES) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.decontamination import benchmark_hits
+from shelfwise.llm.labelled_pages import labelled_page
 from shelfwise.llm.line_dedup import without_repeated_lines
+from shelfwise.llm.main_text import main_text
 from shelfwise.llm.mixing import with_copies
 from shelfwise.llm.packing import packed_sequences
 from shelfwise.llm.personal_data import CERTAIN, personal_data
@@ -24,6 +26,8 @@ from shelfwise.llm.token_counts import token_counts
 from shelfwise.llm.vector_search import nearest_vectors
 
 SHARDS = 24
+#: Composed pages that train the model of main text.
+TRAINING_PAGES = 600
 #: The token that ends each document in a packed sequence.
 END_TOKEN = 2
 #: Texts that score below are rejected.
@@ -95,6 +99,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page, by a model trained on composed pages."""
+    labelled = spark.createDataFrame([(labelled_page(seed),) for seed in range(TRAINING_PAGES)], "html string")
+    found = main_text(_table(spark, folder, "pages"), labelled)
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of each document, learned from four fifths of the labelled ones."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out")
