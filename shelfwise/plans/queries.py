@@ -17,7 +17,7 @@ from shelfwise import schemas
 from shelfwise.functions.dates import PRIOR_SUNDAY
 from shelfwise.functions.ordering import fill_rate_pct, money_total
 from shelfwise.functions.stats import describe
-from shelfwise.operators import approx, catalogs, daily, forecast, hierarchy, ledger, levels, planning, policy, profiling, quality, series, versions, weekly
+from shelfwise.operators import approx, baskets, catalogs, daily, forecast, hierarchy, ledger, levels, planning, policy, profiling, quality, series, sketches, versions, weekly
 from shelfwise.plans import stages
 from shelfwise.sources import sinks, tables, text, workbooks
 from shelfwise.streaming import weekly as streaming
@@ -525,9 +525,13 @@ def pair_week_gaps(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_sku_caps(spark: SparkSession, base: str) -> DataFrame:
-    rows = _weekly_table(spark, base).where(F.col("sku_id").isNotNull())
-    caps = approx.approx_nearest_rank(rows, ["sku_id"], "weekly_units", {"cap": quality.CAP_QUANTILE})
-    return caps.select("sku_id", F.col("n").alias("n_rows"), F.col("cap").cast("bigint").alias("cap"))
+    """Caps from one sketch per product over the compact weekly rows, each counted as often as catalogs repeat it."""
+    weighted = quality.catalog_multiplicity(_weekly_units(spark, base), tables.products(spark, base), tables.stores(spark, base))
+    rows = weighted.where("sku_id is not null").withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("_mult").cast("int"))))
+    sketched = rows.groupBy("sku_id").agg(
+        F.count("*").alias("n_rows"), F.kll_sketch_agg_bigint("weekly_units", sketches.CAPS_K).alias("units")
+    )
+    return sketched.select("sku_id", "n_rows", sketches.nearest_rank("units", F.col("n_rows"), quality.CAP_QUANTILE).alias("cap"))
 
 
 def approx_units_quantiles(spark: SparkSession, base: str) -> DataFrame:
@@ -541,9 +545,27 @@ def approx_distinct_counts(spark: SparkSession, base: str) -> DataFrame:
     return approx.approx_distinct_counts(tables.sales(spark, base))
 
 
+def weekly_sales_sketches(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    """Rows, active pairs and typical daily units of the 13 weeks up to each week, from stored weekly summaries."""
+    return sketches.trailing_summaries(stored_sketches(spark, base, work_dir))
+
+
+def stored_sketches(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    """The stored summary of each week, made once for the log's present files; see ``sketches.span_summary``."""
+    path = stages.stage_path(spark, _work_root(spark, base, work_dir), "weekly_sketches", stages.table_paths(base, schemas.SALES))
+    if sinks.complete_attempt(spark, path) is None:
+        sinks.write_once(sketches.weekly_sketches(tables.sales(spark, base)), path)
+    return spark.read.parquet(sinks.complete_attempt(spark, path))
+
+
 # ---------------------------------------------------------------- beyond the baseline
 
 
+def products_sold_together(spark: SparkSession, base: str) -> DataFrame:
+    """Sets of products that at least 2 % of all store-days sell together."""
+    return baskets.products_sold_together(tables.sales(spark, base))
+
+
 def learned_demand_forecast(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """Learned and baseline forecasts for the held-out latest 12 weeks of every pair."""
     return stages.learned_forecast(spark, _stored(spark, base, work_dir), _work_root(spark, base, work_dir))
