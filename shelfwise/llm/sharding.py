@@ -2,8 +2,9 @@
 
 Documents are ordered by a hash of their text, so equal texts lie together.
 A sample of the keys, drawn in proportion to document size, gives boundaries
-of about equal bytes; ranges that still hold too much (many copies of one
-text) are subdivided by document id. Whole ranges then fill the shards.
+of about equal bytes. Ranges that still hold too much are subdivided by text, and
+only a text whose copies alone are too much is divided by document id. Whole
+ranges then fill the shards.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from shelfwise.llm.staging import staged
+from shelfwise.llm.staging import set_aside, staged
 
 #: Bytes a document takes in a shard besides its text.
 ROW_BYTES = 8
@@ -45,11 +46,13 @@ def assign_shards(docs: DataFrame, shards: int, range_bytes: int = RANGE_BYTES)
     in the shard, from 0, without gaps); columns of these names are replaced.
     Every row is placed, repeated ones too; with fewer rows than shards, some
     shards stay empty. Sizes differ by about a sixty-fourth of a shard, or by
-    the largest document.
+    the largest document. Equal texts share a shard unless they alone would take
+    more than about a thirty-second of one.
     """
     kept = [c for c in docs.columns if c not in ("size", "text_crc32", "shard", "slot")]
+    aside, back = set_aside(kept)
     keyed = docs.select(
-        *kept,
+        *aside, "doc_id",
         (F.octet_length(_text()) + ROW_BYTES).cast("long").alias("size"),
         F.crc32(_text()).alias("text_crc32"),
         F.xxhash64(_text()).alias("_key"),
@@ -81,29 +84,38 @@ def assign_shards(docs: DataFrame, shards: int, range_bytes: int = RANGE_BYTES)
         here = (F.shiftright("_key", 52) == F.col("_lead")) & F.col("_key").between(F.col("_low"), F.col("_high"))
         return rows.join(ranges, here).drop("_low", "_high", "_lead")
 
-    def in_cells(rows: DataFrame) -> DataFrame:
-        part = F.pmod(F.xxhash64("doc_id"), F.col("_parts")).cast("int")
-        return in_ranges(rows).join(F.broadcast(parts), "_range").withColumn("_part", part).drop("_parts")
+    too_much = F.greatest(F.lit(1), F.ceil(F.sum("size") / (2 * share)))
+    parts = staged(in_ranges(sizes).groupBy("_range").agg(too_much.alias("_parts")), "shard-ranges")
+    # Texts that overfill a range by themselves: fewer than there are ranges.
+    crowded = in_ranges(sizes).join(F.broadcast(parts.filter("_parts > 1")), "_range")
+    copied = staged(crowded.groupBy("_key").agg(too_much.alias("_copies")).filter("_copies > 1"), "shard-copied-texts")
 
-    overfull = F.greatest(F.lit(1), F.ceil(F.sum("size") / (2 * share))).alias("_parts")
-    parts = staged(in_ranges(sizes).groupBy("_range").agg(overfull), "shard-ranges")
-    in_order = Window.orderBy("_range", "_part").rowsBetween(Window.unboundedPreceding, -1)
+    def in_cells(rows: DataFrame) -> DataFrame:
+        found = in_ranges(rows).join(F.broadcast(parts), "_range").join(F.broadcast(copied), "_key", "left")
+        by_text = F.pmod(F.xxhash64("_key"), F.col("_parts"))
+        return found.withColumns({
+            "_alone": F.when(F.col("_copies").isNotNull(), F.col("_key")).otherwise(F.lit(0)),
+            "_part": F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("_copies")), by_text).cast("int"),
+        }).drop("_parts", "_copies")
+
+    cell = ["_range", "_alone", "_part"]
+    in_order = Window.orderBy(*cell).rowsBetween(Window.unboundedPreceding, -1)
     before = lambda c, w: F.coalesce(F.sum(c).over(w), F.lit(0))
     cells = (
         in_cells(sizes)
-        .groupBy("_range", "_part")
+        .groupBy(*cell)
         .agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
         .withColumn("middle", before("bytes", in_order) + F.col("bytes") / 2)
         .withColumn("shard", F.least(F.lit(shards - 1), F.floor(F.col("middle") * shards / max(1, total))).cast("int"))
-        .withColumn("first", before("n", Window.partitionBy("shard").orderBy("_range", "_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .select("_range", "_part", "shard", "first")
+        .withColumn("first", before("n", Window.partitionBy("shard").orderBy(*cell).rowsBetween(Window.unboundedPreceding, -1)))
+        .select(*cell, "shard", "first")
     )
-    # At most about two cells for each range: some 200,000 for 100 TB.
+    # At most about three cells for each range: some 200,000 for 100 TB.
     cells = F.broadcast(staged(cells, "shard-cells"))
-    in_cell = Window.partitionBy("_range", "_part").orderBy("_key", "doc_id")
+    in_cell = Window.partitionBy(*cell).orderBy("_key", "doc_id")
     return (
         in_cells(keyed)
         .withColumn("_place", F.row_number().over(in_cell))
-        .join(cells, ["_range", "_part"])
-        .select(*kept, "size", "text_crc32", "shard", (F.col("first") + F.col("_place") - 1).cast("long").alias("slot"))
+        .join(cells, cell)
+        .select(*back, "size", "text_crc32", "shard", (F.col("first") + F.col("_place") - 1).cast("long").alias("slot"))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.session import checkpoint_root
@@ -42,6 +42,12 @@ def numbered(rows: DataFrame) -> DataFrame:
     return staged(rows.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
 
 
+def set_aside(columns: list[str]) -> tuple[list[Column], list[Column]]:
+    """``columns`` under names that no step adds itself, and the way back to their own."""
+    aside = [f"kept_{i}" for i in range(len(columns))]
+    return [F.col(f"`{c}`").alias(a) for c, a in zip(columns, aside)], [F.col(a).alias(c) for c, a in zip(columns, aside)]
+
+
 def by_number(rows: DataFrame) -> DataFrame:
     """The texts of ``numbered`` rows, with the row's number as ``doc_id``."""
     return rows.select(F.col(ROW).alias("doc_id"), "text")

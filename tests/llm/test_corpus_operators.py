@@ -196,6 +196,35 @@ def test_mix_shares_the_total_by_weight_up_to_the_cap(spark):
     assert copies == Counter({r.doc_id: r.copies for r in rows if r.copies})
 
 
+def test_small_sources_come_near_their_targets(spark):
+    rng = random.Random(3)
+    rows = [(i if i % 9 else None, _sentence(rng, int(rng.paretovariate(0.8) * 20) % 3000), f"s{i % 5}") for i in range(250)]
+    taken, target = Counter(), {}
+    for r in with_copies(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect():
+        taken[r.source] += r.copies * r["size"]
+        target[r.source] = r.target
+    assert len(target) == 5 and all(abs(taken[s] - t) < 0.02 * t for s, t in target.items())
+
+
+def test_equal_texts_share_a_shard_unless_they_alone_are_too_much(spark):
+    rng = random.Random(8)
+    texts = [_sentence(rng, rng.randint(1, 60)) for _ in range(1500)]
+    rows = [(i, text) for i, text in enumerate(texts + texts + texts[:700] + ["one text of many copies"] * 4000)]
+    places = defaultdict(set)
+    for r in assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 6).collect():
+        places[r.text].add(r.shard)
+    many = places.pop("one text of many copies")
+    assert len(many) > 1 and all(len(shards) == 1 for shards in places.values())
+
+
+def test_stages_keep_columns_named_like_their_own(spark):
+    names = ["_key", "_range", "_part", "_rate", "_source", "_copy", "rate", "kept_0", "of_source", "draw", "row"]
+    docs = spark.createDataFrame([(i, f"text {i}", "s", *range(len(names))) for i in range(20)], ["doc_id", "text", "source", *names])
+    for rows, added in ((mixed_documents(docs), 0), (assign_shards(docs, 2), 4)):
+        assert rows.columns == docs.columns + rows.columns[len(docs.columns) :] and len(rows.columns) == len(docs.columns) + added
+        assert {tuple(r)[3 : 3 + len(names)] for r in rows.collect()} == {tuple(range(len(names)))}
+
+
 def test_token_counts_are_those_of_the_best_segmentation(spark, tmp_path):
     import base64
 
