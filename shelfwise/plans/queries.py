@@ -17,7 +17,7 @@ from shelfwise import schemas
 from shelfwise.functions.dates import PRIOR_SUNDAY
 from shelfwise.functions.ordering import fill_rate_pct, money_total
 from shelfwise.functions.stats import describe
-from shelfwise.operators import approx, baskets, catalogs, daily, forecast, hierarchy, ledger, levels, planning, policy, profiling, quality, series, sketches, versions, weekly
+from shelfwise.operators import approx, baskets, catalogs, daily, forecast, hierarchy, ledger, levels, planning, policy, profiling, quality, risk, series, similar, sketches, versions, weekly
 from shelfwise.plans import stages
 from shelfwise.sources import sinks, tables, text, workbooks
 from shelfwise.streaming import weekly as streaming
@@ -624,6 +624,25 @@ def forward_order_plan(spark: SparkSession, base: str, work_dir: str | None = No
     return planning.forward_order_plan(hist, _parameters(spark, base), stock, horizon(spark, base, work_dir))
 
 
+def _latest_weeks(spark: SparkSession, base: str, n: int, work_dir: str | None) -> Column:
+    """The ``n`` latest distinct history weeks."""
+    return ledger.horizon_array(forecast.history_rows(spark.read.parquet(_stored(spark, base, work_dir)["clean"])), n)
+
+
+def plan_profit_risk(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    """How far the profit of the coming twelve weeks may stray from the plan, per product and in total."""
+    stock = ledger.opening_stock(tables.stock(spark, base, file_order=True))
+    past = _latest_weeks(spark, base, policy.PAST_WEEKS, work_dir)
+    hist = clean_history(spark, base, work_dir)
+    return risk.plan_profit_risk(hist, _parameters(spark, base), stock, horizon(spark, base, work_dir), past)
+
+
+def similar_demand_series(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    """Pairs of stores whose sales of a product rise and fall together."""
+    every_week = _latest_weeks(spark, base, 100_000, work_dir)
+    return similar.similar_demand_series(clean_history(spark, base, work_dir), every_week)
+
+
 def tuned_order_margins(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """Per product, the safety margin that earned most before the replay, against the standard one in the replay."""
     hist = clean_history(spark, base, work_dir)
