@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from shelfwise.llm.staging import staged, with_ids
+from shelfwise.llm.staging import ROW, by_number, numbered, staged, with_ids
 from shelfwise.llm.text import SPACED, mixed, shingle_codes, shingle_sets, text_blocks, word_codes
 
 #: Sizes of the table that counts n-grams by hash: it sets their order, not the result.
@@ -177,6 +177,15 @@ def connected(links: DataFrame) -> DataFrame:
         state = now
 
 
+def _near_duplicate_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``near_duplicates`` where some rows have no id: they are told apart by number."""
+    rows = numbered(docs.select("doc_id", "text"))
+    groups = near_duplicates(by_number(rows), width, percent).withColumnsRenamed({"doc_id": ROW, "component_id": "group"})
+    groups = staged(groups.join(rows.select(ROW, "doc_id"), ROW), "groups-of-rows")
+    smallest = groups.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return groups.join(smallest, "group").select("doc_id", "n_shingles", "component_id")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents (doc_id, text) connected by similar texts.
 
@@ -185,9 +194,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     white space, A-Z lower-cased; a text of fewer words is one n-gram, and one
     without words is linked with nothing. Returns one row per document:
     ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id``
-    reachable by links, its own included. Repeated rows are all returned.
+    reachable by links, its own included. Repeated rows are all returned. Rows
+    without id are linked like others; a group in which none has an id has a null
+    ``component_id``.
     """
     members = staged(set_keys(docs, width), "set-keys")
+    if not members.filter("doc_id is null").isEmpty():
+        return _near_duplicate_rows(docs, width, percent)
     # Rows of an n-gram come with the most typical set that has it first: the one with the fewest rarer ones.
     meeting = Window.partitionBy("shingle").orderBy("place", "size", "key")
     shared = (

@@ -196,6 +196,15 @@ def test_mix_shares_the_total_by_weight_up_to_the_cap(spark):
     assert copies == Counter({r.doc_id: r.copies for r in rows if r.copies})
 
 
+def test_rows_without_id_are_linked_like_others(spark):
+    rng = random.Random(21)
+    texts = [_sentence(rng, 80).split() for _ in range(3)]
+    near = lambda i: " ".join([*texts[i][:-1], "changed"])
+    rows = [(7, " ".join(texts[0])), (None, near(0)), (None, " ".join(texts[1])), (None, near(1)), (3, " ".join(texts[2])), (None, None)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.component_id) for r in got) == Counter({(7, 7): 1, (None, 7): 1, (None, None): 3, (3, 3): 1})
+
+
 def test_small_sources_come_near_their_targets(spark):
     rng = random.Random(3)
     rows = [(i if i % 9 else None, _sentence(rng, int(rng.paretovariate(0.8) * 20) % 3000), f"s{i % 5}") for i in range(250)]
