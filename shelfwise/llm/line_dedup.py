@@ -150,7 +150,11 @@ def repeated_line_bitmaps(docs: DataFrame, least_length: int = LEAST_LENGTH, lea
 
 
 def without_repeated_lines(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with the kept lines as ``text``, and ``n_lines`` and ``n_dropped`` added."""
+    """``docs`` with the kept lines as ``text``, and ``n_lines`` and ``n_dropped`` added.
+
+    ``doc_id`` must tell documents apart: of different texts that share one, each
+    also loses the lines dropped from the others. Rows without id keep all lines.
+    """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
