@@ -10,6 +10,8 @@ lazy DataFrame; nothing is collected. Jobs that store tables write under
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from shelfwise.functions.ordering import fill_rate_pct, money_total
 from shelfwise.functions.stats import describe
 from shelfwise.operators import approx, baskets, catalogs, daily, forecast, hierarchy, ledger, levels, planning, policy, profiling, quality, risk, series, similar, sketches, versions, weekly
 from shelfwise.plans import stages
-from shelfwise.sources import sinks, tables, text, workbooks
+from shelfwise.sources import sinks, tables, text, workbook_files, workbooks
 from shelfwise.streaming import weekly as streaming
 
 
@@ -624,6 +626,27 @@ def forward_order_plan(spark: SparkSession, base: str, work_dir: str | None = No
     return planning.forward_order_plan(hist, _parameters(spark, base), stock, horizon(spark, base, work_dir))
 
 
+def stock_plan_workbooks(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    """The twelve-week stock plan, delivered as one spreadsheet per region and read back from these files.
+
+    The files lie in the newest ``stock_plan_workbooks-*/attempt-*`` folder of
+    the work folder and are written again only if an input table has changed.
+    """
+    names = [schemas.SALES, schemas.PRODUCTS, schemas.STORES, schemas.STOCK]
+    path = stages.stage_path(spark, _work_root(spark, base, work_dir), "stock_plan_workbooks", stages.table_paths(base, *names))
+    last = spark.range(1).select(F.array_max(horizon(spark, base, work_dir))).first()[0]
+    mondays = [last + datetime.timedelta(weeks=i) for i in range(1, planning.WEEKS_AHEAD + 1)] if last else []
+    folder = sinks.complete_attempt(spark, path)
+    if folder is None:
+        folder = f"{path}/{sinks.new_version_name('attempt-')}"
+        regions = catalogs.store_regions(tables.stores(spark, base))
+        plan = planning.stock_by_monday(forward_order_plan(spark, base, work_dir), regions, mondays)
+        workbook_files.write_workbooks(plan, folder, "region", schemas.PAIR)
+    weeks = {str(monday): (f"week_{i}", "double") for i, monday in enumerate(mondays, 1)}
+    columns = {"region": ("region", "string"), **{c: (c, "bigint") for c in schemas.PAIR}, **weeks}
+    return workbook_files.read_table(spark, folder, columns).drop(*workbook_files.PLACE.names)
+
+
 def _latest_weeks(spark: SparkSession, base: str, n: int, work_dir: str | None) -> Column:
     """The ``n`` latest distinct history weeks."""
     return ledger.horizon_array(forecast.history_rows(spark.read.parquet(_stored(spark, base, work_dir)["clean"])), n)

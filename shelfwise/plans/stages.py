@@ -36,6 +36,7 @@ VERSIONS = {
     "weekly": 1, "unit_counts": 1, "early_unit_counts": 1, "clean": 1, "demand_features": 1, "learned_forecast": 1,
     "ledger": 1, "weekly_with_stock": 1, "weekly_from_text": 1, "quarantine": 1,
     "imported": 1, "parsed": 1, "cells": 1, "incremental_units": 1, "weekly_sketches": 1,
+    "stock_plan_workbooks": 1,
 }
 
 

@@ -19,6 +19,7 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -74,20 +75,23 @@ def _sheet_paths(book: zipfile.ZipFile) -> list[tuple[str, str]]:
     return out
 
 
-def decode_workbook(content: bytes) -> Iterator[tuple[str, int, int, str]]:
-    """Yield (sheet, row_no, col_no, value) for every cell holding a value."""
-    book = zipfile.ZipFile(io.BytesIO(content))
+def decode_workbook(file: BinaryIO, only: str | None = None) -> Iterator[tuple[str, int, int, str]]:
+    """Yield (sheet, row_no, col_no, value) for every cell holding a value, of all sheets or of the one named ``only``."""
+    book = zipfile.ZipFile(file)
     names = set(book.namelist())
     shared: list[str] = []
     if "xl/sharedStrings.xml" in names:
         sst = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
         shared = [_text_of(si) for si in sst.iter(f"{MAIN}si")]
     for sheet, path in _sheet_paths(book):
-        if path not in names:
+        if path not in names or only not in (None, sheet):
             continue
         with book.open(path) as part:
-            row_no = 0
-            for _, elem in ElementTree.iterparse(part, events=("end",)):
+            row_no, rows = 0, None
+            for event, elem in ElementTree.iterparse(part, events=("start", "end")):
+                if event == "start":
+                    rows = elem if elem.tag == f"{MAIN}sheetData" else rows
+                    continue
                 if elem.tag != f"{MAIN}row":
                     continue
                 row_no = int(elem.get("r") or row_no + 1)
@@ -107,14 +111,14 @@ def decode_workbook(content: bytes) -> Iterator[tuple[str, int, int, str]]:
                         value = v.text
                     if value != "":
                         yield sheet, row_no, col_no, value
-                elem.clear()
+                rows.clear()  # rows read are freed, however long the sheet
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for file_name, content in zip(batch["file_name"], batch["content"]):
-            for sheet, r, c, value in decode_workbook(bytes(content)):
+            for sheet, r, c, value in decode_workbook(io.BytesIO(content)):
                 rows.append((file_name, sheet, r, c, value))
         yield pd.DataFrame(rows, columns=["file_name", "sheet", "row_no", "col_no", "value"])
 
@@ -129,7 +133,7 @@ def workbook_cells(workbooks: DataFrame) -> DataFrame:
     return spread.mapInPandas(_decode_batches, CELL_SCHEMA)
 
 
-def _number(value: Column, kind: str) -> Column:
+def number(value: Column, kind: str) -> Column:
     as_double = value.try_cast("double")
     if kind == "double":
         return as_double
@@ -160,7 +164,7 @@ def sheet_table(cells: DataFrame, sheet: str, columns: dict[str, tuple[str, str]
     ]
     rows = with_header.groupBy("file_name", "row_no").agg(*picked)
     typed = [
-        F.col(name) if kind == "string" else _number(F.col(name), kind).alias(name)
+        F.col(name) if kind == "string" else number(F.col(name), kind).alias(name)
         for name, kind in columns.values()
     ]
     return rows.select("file_name", F.col("row_no").cast("int"), *typed)
