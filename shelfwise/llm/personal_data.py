@@ -9,14 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Kinds of spans; spans that start together are listed in this order.
-KINDS = ("email", "ip", "card", "phone", "iban", "ssn")
+KINDS = ("email", "ip", "card", "phone", "iban", "ssn", "key")
 #: Kinds that count wherever their pattern and checks hold, whatever the score.
 CERTAIN = KINDS[:4]
 #: Other kinds count from this score on.
 LEAST_SCORE = 0.5
 
 #: Score of a span that passes its checks, without context.
-BASE_SCORE = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.9, "ssn": 0.3}
+BASE_SCORE = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.7, "ssn": 0.3, "key": 0.2}
 #: Words that make a kind likelier when they stand near, and words that speak against it.
 CONTEXT = {
     "email": ("mail contact write correo courriel", "example"),
@@ -25,6 +25,7 @@ CONTEXT = {
     "phone": ("phone call tel mobile fax whatsapp telefon", "score result"),
     "iban": ("iban bank account transfer konto cuenta compte", "example"),
     "ssn": ("ssn social security taxpayer", "part model serial"),
+    "key": ("key secret token password passwd credential credentials bearer", "example checksum hash md5 sha commit uuid"),
 }
 #: Characters looked at on both sides of a span.
 NEAR = 60
@@ -37,6 +38,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 _SSN = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
+_KEY = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,128}+(?![A-Za-z0-9_-])")
 _DIGIT = re.compile(r"[0-9]")
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -110,7 +112,14 @@ def social_security_numbers(text: str) -> Iterator[Span]:
             yield m.span()
 
 
-_FINDERS = {"ip": addresses, "card": cards, "phone": phones, "iban": accounts, "ssn": social_security_numbers}
+def access_keys(text: str) -> Iterator[Span]:
+    """Long runs that mix letters and digits, as passwords of programs do."""
+    for m in _KEY.finditer(text):
+        if _DIGIT.search(m[0]) and _WORD.search(m[0]):
+            yield m.span()
+
+
+_FINDERS = {"ip": addresses, "card": cards, "phone": phones, "iban": accounts, "ssn": social_security_numbers, "key": access_keys}
 
 
 def score(kind: str, text: str, span: Span) -> float:
@@ -119,7 +128,7 @@ def score(kind: str, text: str, span: Span) -> float:
     near = {w.lower() for w in _WORD.findall(text[max(0, start - NEAR) : start] + " " + text[end : end + NEAR])}
     helpful, harmful = CONTEXT[kind]
     found = BASE_SCORE[kind] + 0.4 * (not near.isdisjoint(helpful.split())) - 0.3 * (not near.isdisjoint(harmful.split()))
-    return min(1.0, max(0.0, found))
+    return round(min(1.0, max(0.0, found)), 2)
 
 
 def personal_spans(text: str | None) -> list[tuple[int, int, str, float]]:
@@ -140,8 +149,9 @@ def personal_data(docs: DataFrame) -> DataFrame:
     kind. Null and empty texts have none; every row is answered by itself.
 
     E-mail addresses, IPv4 addresses, payment cards (Luhn) and phone numbers
-    count wherever they are well-formed. Account numbers (mod 97) and social
-    security numbers also need a sufficient score.
+    count wherever they are well-formed. The other kinds also need a sufficient
+    score: account numbers (mod 97) unless the words around them speak against
+    it, social security numbers and access keys only where words speak for it.
     """
     schema = "doc_id long, found array<struct<kind:string,start:int,end:int,score:double>>"
     spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))

@@ -81,7 +81,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     certain = F.filter("found", lambda s: s.kind.isin(*CERTAIN))
     of = lambda kind: F.size(F.filter("found", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
     return personal_data(_table(spark, folder, "documents")).select(
-        "doc_id", *map(of, CERTAIN), F.sha2(joined(certain), 256).alias("base_sha256"), joined("found").alias("spans")
+        "doc_id", *map(of, CERTAIN), F.sha2(joined(certain), 256).alias("base_sha256"), joined("found").alias("spans"),
+        F.col("found.score").alias("scores"),
     )
 
 

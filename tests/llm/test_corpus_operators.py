@@ -108,13 +108,28 @@ def test_personal_data_is_found_as_the_patterns_say(spark):
     ]))
     rows = personal_data(_docs(spark, texts)).collect()
     spans = {r.doc_id: [(s.kind, s.start, s.end) for s in r.found] for r in rows}
-    base = {d: ",".join(f"{k}:{s}:{e}" for k, s, e in found if k not in ("iban", "ssn")) for d, found in spans.items()}
+    base = {d: ",".join(f"{k}:{s}:{e}" for k, s, e in found if k not in ("iban", "ssn", "key")) for d, found in spans.items()}
     assert base == {d: plain.base_personal_data(t) for d, t in texts.items()}
     kinds = {d: [k for k, _, _ in found] for d, found in spans.items()}
     assert kinds[10].count("iban") == 1 and "ssn" in kinds[11] and "ssn" not in kinds[12]
     assert mod_97("GB82WEST12345698765432") and not mod_97("GB82WEST12345698765431")
 
 
+def test_words_nearby_decide_about_uncertain_spans(spark):
+    # Account numbers and access keys are invented for the test.
+    account, key = "GB82 WEST 1234 5698 7654 32", "q7" * 16
+    texts = {
+        1: f"pay to {account}", 2: f"for example {account}", 3: f"for example the bank account {account}",
+        4: f'token = "{key}"', 5: f"see {key}", 6: f"hash of the token {key}", 7: f"{account} " + "so " * 30 + "example",
+        8: "secret " + "x" * 40, 9: "key " + "ab1-" * 40_000, 10: "123-45-6789", 11: "social security 123-45-6789",
+    }
+    rows = {r.doc_id: [(s.kind, s.score) for s in r.found] for r in personal_data(_docs(spark, texts)).collect()}
+    assert rows == {
+        1: [("iban", 0.7)], 2: [], 3: [("iban", 0.8)], 4: [("key", 0.6)], 5: [], 6: [], 7: [("iban", 0.7)],
+        8: [], 9: [], 10: [], 11: [("ssn", 0.7)],
+    }
+
+
 def test_nearest_vectors_equal_a_full_scan(spark):
     rng = random.Random(3)
     vectors = {i: [rng.choice([-0.5, 0.0, rng.gauss(0, 1)]) for _ in range(6)] for i in range(300)}
