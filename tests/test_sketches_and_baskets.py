@@ -81,5 +81,15 @@ def test_frequent_sets_equal_counting_all_sets(spark):
         assert found == pytest.approx(want[products])
 
 
+def test_more_frequent_products_than_fit_a_word(spark):
+    """Five products sell everywhere and 80 in one of 40 stores each. The sales are made up for this test."""
+    day = datetime.date(2019, 1, 7)
+    rows = [(store, sku, day, 1) for store in range(40) for sku in [*range(100, 105), store, store + 40]]
+    got = {tuple(r.products): tuple(r)[1:] for r in products_sold_together(spark.createDataFrame(rows, SALES)).collect()}
+    always = {s for k in range(2, 6) for s in itertools.combinations(range(100, 105), k)}
+    assert {s for s, found in got.items() if found == (40, 100.0, 1.0)} == always
+    assert got[0, 40, 104] == pytest.approx((1, 2.5, 40.0)) and (0, 41) not in got
+
+
 def test_no_baskets(spark):
     assert not products_sold_together(spark.createDataFrame([(1, 1, None, 1)], SALES)).collect()
