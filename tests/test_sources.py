@@ -228,3 +228,15 @@ def test_a_second_process_writes_nothing_and_a_changed_log_is_read_anew(spark, s
 
     spark.read.parquet(f"{sf0001}/store_sales_daily.parquet").limit(10).write.mode("append").parquet(f"{base}/store_sales_daily.parquet")
     assert stages.weekly_stage(spark, base, work, report=False) != first
+
+
+def test_single_text_file_is_written_by_several_tasks(spark, scratch_dir):
+    rows = spark.range(0, 1000, 1, 7).selectExpr("id Loc", "nullif(id % 3, 0) Uni")
+    seen = spark.sparkContext.accumulator(0)
+    many = spark.createDataFrame(rows.rdd.mapPartitions(lambda part: (seen.add(1), part)[1]), rows.schema)
+    sinks.write_single_csv(many, f"{scratch_dir}/extract", "|", nullValue="")
+    assert seen.value == 7 and sinks.is_complete(spark, f"{scratch_dir}/extract")
+    (file,) = pathlib.Path(scratch_dir, "extract").glob("part-*")
+    header, *lines = file.read_text().splitlines()
+    assert header == "Loc|Uni" and sorted(lines) == sorted(f"{i}|{i % 3 or ''}" for i in range(1000))
+    assert [p.name for p in pathlib.Path(scratch_dir).iterdir()] == ["extract"]
