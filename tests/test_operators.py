@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import week_monday, week_prior_sunday
+from shelfwise.functions.partitions import by_pair
 from shelfwise.functions.stats import describe, grouped_quantiles
 from shelfwise.operators import approx, catalogs, learned, profiling, quality, weekly
 from shelfwise.plans import queries as Q
@@ -145,3 +146,11 @@ def test_approx_quantiles_of_small_groups_are_exact(spark, n):
     df = spark.range(n).select("id")
     got = approx.approx_nearest_rank(df, [], "id", {"low": 0.1, "mid": 0.5, "high": 0.9, "cap": 0.995}).first()
     assert tuple(got)[1:] == tuple(int((n - 1) * q + 0.5) for q in (0.1, 0.5, 0.9, 0.995))
+
+
+def test_larger_tables_are_dealt_to_more_tasks(spark):
+    rows = spark.range(1000).selectExpr("id % 50 store_id", "id % 7 sku_id", "date'2019-01-07' week", "id weekly_units")
+    dealt = by_pair(rows, rows_per_task=10)
+    assert dealt.rdd.getNumPartitions() == 100 and dealt.count() == 1000
+    placed = dealt.select("store_id", "sku_id", F.spark_partition_id().alias("part")).distinct()
+    assert placed.count() == rows.select("store_id", "sku_id").distinct().count()
