@@ -160,3 +160,27 @@ def test_waste_by_shelf_life_adds_up(spark, sf001, scratch_dir):
     assert sum(r.waste for r in parts) == pytest.approx(kpi.waste)
     assert sum(r.profit for r in parts) == pytest.approx(kpi.profit)
     assert all(r.life_weeks >= 1 for r in parts)
+
+
+def test_many_pairs_replayed_at_once_equal_the_ledgers_fold(spark):
+    import datetime
+    import random
+
+    from shelfwise.operators import replay
+
+    rng = random.Random(3)
+    weeks = [datetime.date(2019, 1, 7) + datetime.timedelta(7 * i) for i in range(6)]
+    rows = [
+        (weeks, [float(rng.randint(-2, 15)) for _ in weeks], *([rng.randint(4, 60) / 4 for _ in weeks] for _ in range(2)),
+         rng.choice([1, 6]), life, 5.25, 2.125, rng.choice([-3.0, 0.0, 7.5, 40.0]))
+        for life in (1, 2, 3, 9) for _ in range(5)
+    ]
+    pairs = spark.createDataFrame(rows, (
+        "weeks array<date>, demands array<double>, short array<double>, long array<double>, "
+        "pack_size int, life_weeks int, price double, unit_cost double, opening_stock double"
+    ))
+    columns = ["order_qty", "demand", "sold", "waste", "profit"]
+    got = replay.replay_runs(pairs, {1: "short", 2: "long"})
+    for run, name in ((1, "short"), (2, "long")):
+        want = pairs.select(F.inline(ledger.replay(name))).select(*columns).collect()
+        assert len(want) == 120 and sorted(got.where(F.col("run") == run).select(*columns).collect()) == sorted(want)
