@@ -240,3 +240,11 @@ def test_single_text_file_is_written_by_several_tasks(spark, scratch_dir):
     header, *lines = file.read_text().splitlines()
     assert header == "Loc|Uni" and sorted(lines) == sorted(f"{i}|{i % 3 or ''}" for i in range(1000))
     assert [p.name for p in pathlib.Path(scratch_dir).iterdir()] == ["extract"]
+
+
+def test_stored_tables_lie_in_files_of_few_rows(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "FILE_ROWS", 10)
+    sinks.write_parquet(spark.range(35).coalesce(1), f"{scratch_dir}/t")
+    stored = spark.read.parquet(f"{scratch_dir}/t")
+    sizes = [r["count"] for r in stored.groupBy("_metadata.file_path").count().collect()]
+    assert sorted(sizes) == [5, 10, 10, 10] and stored.distinct().count() == 35
