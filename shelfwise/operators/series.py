@@ -7,10 +7,13 @@ holding a large share of the log is combined map-side before any shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import mondays_between, week_monday
+from shelfwise.functions.partitions import by_pair
 from shelfwise.schemas import PAIR
 
 
@@ -56,27 +59,36 @@ def sales_totals_all_levels(sales: DataFrame, places: DataFrame) -> DataFrame:
     ``places`` has one row per store (``store_id``, ``region``, ``market``). Columns that a
     level doesn't split by are null, as are missing values; ``place_level``, ``by_sku`` and
     ``by_week`` tell them apart. The log is summed per store first: a store is then one
-    row of each group it belongs to, so counting stores needs no distinct count.
+    row of each group it belongs to, so counting stores needs no distinct count. Dealt out
+    by store and product, sums that keep both move no rows. Regions are summed
+    from their markets.
     """
-    keys = ["store_id", "sku_id", "week"]
-    per_store = (
-        store_week_units(sales)
-        .groupingSets([keys, ["store_id", "sku_id"], ["store_id", "week"], ["store_id"]], *keys)
-        .agg(
-            (F.grouping("sku_id") == 0).alias("by_sku"), (F.grouping("week") == 0).alias("by_week"),
-            F.sum("units").alias("units"), F.sum("n_rows").alias("n_rows"),
+    weekly = store_week_units(by_pair(sales))
+    sums = lambda *more: [F.sum(c).cast("bigint").alias(c) for c in ("units", "n_rows", *more)]
+    by_week = weekly.groupBy("store_id", "week").agg(*sums())
+    of_stores = {
+        (True, True): weekly, (True, False): weekly.groupBy(*PAIR).agg(*sums()),
+        (False, True): by_week, (False, False): by_week.groupBy("store_id").agg(*sums()),
+    }
+    rows = [
+        part.select(
+            "store_id", F.lit(sku).alias("by_sku"), F.lit(week).alias("by_week"),
+            (F.col("sku_id") if sku else F.lit(None).cast("bigint")).alias("sku_id"),
+            (F.col("week") if week else F.lit(None).cast("date")).alias("week"), "units", "n_rows",
         )
+        for (sku, week), part in of_stores.items()
+    ]
+    split = ["by_sku", "by_week", "region", "market", "sku_id", "week"]
+    markets = reduce(DataFrame.union, rows).join(places, "store_id", "left").groupBy(*split).agg(
+        *sums(), F.count("store_id").alias("n_stores")
     )
     none = F.lit(None).cast("string")
     levels = F.array(*[
         F.struct(F.lit(level).alias("place_level"), region.alias("region"), market.alias("market"))
         for level, region, market in (("all", none, none), ("region", F.col("region"), none), ("market", F.col("region"), F.col("market")))
     ])
-    split = ["place_level", "by_sku", "by_week", "region", "market", "sku_id", "week"]
-    placed = per_store.join(places, "store_id", "left").withColumn("place", F.explode(levels)).drop("region", "market")
-    return placed.select("store_id", "by_sku", "by_week", "sku_id", "week", "units", "n_rows", "place.*").groupBy(*split).agg(
-        F.sum("units").cast("bigint").alias("units"), F.sum("n_rows").cast("bigint").alias("n_rows"), F.count("store_id").alias("n_stores")
-    )
+    placed = markets.withColumn("place", F.explode(levels)).drop("region", "market").select("*", "place.*")
+    return placed.groupBy("place_level", *split).agg(*sums("n_stores"))
 
 
 def pair_week_gaps(weekly: DataFrame) -> DataFrame:

@@ -56,3 +56,9 @@ def test_caps_join_leaves_weekly_rows_where_they_are(spark, sf001, scratch_dir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan, plan
+
+
+def test_totals_of_all_levels_deal_out_the_log_by_rows(spark, sf001):
+    # Parts sized by shuffled bytes would be far too large in memory.
+    plan = _plan(Q.sales_totals_all_levels(spark, sf001))
+    assert re.search(r"hashpartitioning\(store_id#\d+L, sku_id#\d+L, \d+\), REPARTITION_BY_NUM", plan), plan
