@@ -6,6 +6,8 @@ import subprocess
 import sys
 import zipfile
 
+from pyspark.sql import functions as F
+
 from shelfwise.plans import queries, stages
 from shelfwise.sources import sinks, text, workbooks
 
@@ -248,3 +250,14 @@ def test_stored_tables_lie_in_files_of_few_rows(spark, scratch_dir, monkeypatch)
     stored = spark.read.parquet(f"{scratch_dir}/t")
     sizes = [r["count"] for r in stored.groupBy("_metadata.file_path").count().collect()]
     assert sorted(sizes) == [5, 10, 10, 10] and stored.distinct().count() == 35
+
+
+def test_large_tables_are_read_in_parts_of_few_rows(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "READ_ROWS", 1000)
+    table, setting = f"{scratch_dir}/t", "spark.sql.files.maxPartitionBytes"
+    spark.range(40_000).repartition(40).write.parquet(table)
+    before = spark.conf.get(setting)
+    with sinks.short_reads(spark, table):
+        parts = spark.read.parquet(table).groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in parts) <= 1100 and sum(r["count"] for r in parts) == 40_000
+    assert spark.conf.get(setting) == before
