@@ -27,6 +27,8 @@ LEAST_ROWS = 26
 LEAST_SIMILARITY = 0.7
 #: Stores of a product that are compared with as many others at a time.
 BLOCK = 1000
+#: Curves that a task compares on average. Each takes about a kilobyte in memory, but far less in a shuffle.
+CURVES_PER_TASK = 50_000
 
 
 def similar_demand_series(
@@ -51,6 +53,12 @@ def similar_demand_series(
         "sku_id", "store_id", "units", "part", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b")
     )
 
+    # Each curve is copied once for every part of its product, so copies grow faster than the history.
+    stores = hist.groupBy("sku_id").agg(F.approx_count_distinct("store_id").alias("n"))
+    copies = stores.agg(F.sum(F.col("n") * F.ceil(F.col("n") / block))).first()[0] or 0
+    tasks = max(hist.sparkSession.sparkContext.defaultParallelism, -(-copies // CURVES_PER_TASK))
+    cells = cells.repartition(tasks, "sku_id", "a", "b")
+
     def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         sku, a, b = key
         curves = np.stack(group["units"].to_numpy())

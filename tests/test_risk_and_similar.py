@@ -9,7 +9,7 @@ import pytest
 from fifo_reference import replay_pair
 from pyspark.sql import functions as F
 
-from shelfwise.operators import planning, risk
+from shelfwise.operators import planning, risk, similar
 from shelfwise.operators.similar import similar_demand_series
 
 HIST = "store_id long, sku_id long, week date, weekly_units double"
@@ -34,6 +34,15 @@ def test_similar_series_equal_comparing_all_pairs(spark, block):
     assert len(want) > 15 and got == pytest.approx(want)
 
 
+def test_curves_are_dealt_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(similar, "CURVES_PER_TASK", 2)
+    rows = [(store, sku, WEEK(i), float(i % 3)) for store in (1, 2) for sku in range(30) for i in range(6)]
+    weeks = F.array(*[F.lit(WEEK(i)) for i in range(6)])
+    found = similar_demand_series(spark.createDataFrame(rows, HIST), weeks, least_rows=6)
+    tasks = found.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 8 and sum(r["count"] for r in tasks) == 30
+
+
 @pytest.mark.parametrize("life", [1, 2, 5])
 def test_scenario_profits_equal_a_plain_replay(life):
     rng = np.random.default_rng(life)
